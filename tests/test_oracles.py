@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same
-from upliftkit.operators import effects, evaluation, holdout, profile
+from upliftkit.operators import binning, effects, evaluation, holdout, prepare, profile, scores
 from upliftkit.plans import analysis
 
 CASES = {
@@ -37,6 +37,16 @@ CASES = {
     "capture_share": (analysis.capture_share, evaluation.CAPTURE_SHARE_SQL),
     "auc_by_arm": (analysis.auc_by_arm, evaluation.AUC_BY_ARM_SQL),
     "roc_curve": (analysis.roc_curve, evaluation.ROC_CURVE_SQL),
+    "uplift_score": (analysis.uplift_score, scores.UPLIFT_SCORE_SQL),
+    "recommend_treatment": (analysis.recommend_treatment, scores.RECOMMEND_TREATMENT_SQL),
+    "segment_users": (analysis.segment_users, scores.SEGMENT_USERS_SQL),
+    "score_given_probabilities": (analysis.score_given_probabilities, scores.SCORE_GIVEN_PROBABILITIES_SQL),
+    "segment_mix": (analysis.segment_mix, scores.SEGMENT_MIX_SQL),
+    "select_features": (analysis.select_features, prepare.SELECT_FEATURES_SQL),
+    "validate_features": (analysis.validate_features, prepare.VALIDATE_FEATURES_SQL),
+    "balanced_weights": (analysis.balanced_weights, prepare.BALANCED_WEIGHTS_SQL),
+    "feature_bins": (analysis.feature_bins, binning.FEATURE_BINS_SQL),
+    "best_split": (analysis.best_split, binning.BEST_SPLIT_SQL),
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,9 +12,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Taken from the session (``SparkContext.setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting). Jobs never fall back to a
-    machine-local temporary folder: on a cluster every executor must see the
-    same files, so a missing setting is an error.
+    ``spark.checkpoint.dir`` setting). Only a local-mode session without the
+    setting gets a fresh private folder; on a cluster every executor must see
+    the same files, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -24,6 +25,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session (tests, notebooks): a private local folder
+        # is shared by the only executor there is.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="upliftkit-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir (or call "

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upliftkit.operators import effects, evaluation, profile
+from upliftkit.operators import binning, effects, evaluation, prepare, profile, scores
 from upliftkit.operators import holdout as holdout_ops
 from upliftkit.operators.holdout import DEFAULT_MODEL_TAG
 from upliftkit.plans import tables
@@ -141,3 +141,56 @@ def auc_by_arm(spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODE
 
 def roc_curve(spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODEL_TAG) -> DataFrame:
     return evaluation.roc_curve(scored_holdout(spark, data_dir, model_tag))
+
+
+# Decisions on stored scores.
+
+def uplift_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.uplift_score(tables.arm_scores(spark, data_dir))
+
+
+def recommend_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.recommend_treatment(tables.arm_scores(spark, data_dir))
+
+
+def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.segment_users(tables.arm_scores(spark, data_dir))
+
+
+def score_given_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.score_given_probabilities(tables.arm_scores(spark, data_dir))
+
+
+def segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.segment_mix(tables.arm_scores(spark, data_dir))
+
+
+# Training-set preparation.
+
+def read_trial_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.trial(spark, data_dir)
+
+
+def select_features(spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODEL_TAG) -> DataFrame:
+    order = prepare.model_feature_order(tables.model_features(spark, data_dir), model_tag)
+    return prepare.select_features(tables.trial(spark, data_dir), order)
+
+
+def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.validate_features(tables.trial(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.stratified_split(tables.trial(spark, data_dir))
+
+
+def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.balanced_weights(tables.trial(spark, data_dir))
+
+
+def feature_bins(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    return binning.feature_bins(tables.trial(spark, data_dir), n_bins)
+
+
+def best_split(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    return binning.best_split(binning.bin_counts(tables.trial(spark, data_dir), n_bins))
