@@ -16,7 +16,7 @@ _MAX_DOUBLE = 1.7976931348623157e308
 #: A plain ASCII decimal number: optional sign, digits with an optional
 #: fraction (or a bare fraction), optional exponent. No hex, no suffixes,
 #: no NaN or infinity words.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -41,7 +41,18 @@ def all_finite(cols) -> Column:
 
 def trim_blanks(c: str | Column) -> Column:
     """Strip spaces and tabs at both ends."""
-    return F.regexp_replace(col_of(c), r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(col_of(c), F.lit(" \t"))
+
+
+def trim_space(c: str | Column) -> Column:
+    """Strip white space (spaces, tabs, line breaks) at both ends."""
+    return F.regexp_replace(col_of(c), r"^\s+|\s+\z", "")
+
+
+def drop_one_cr(c: str | Column) -> Column:
+    """Drop one trailing carriage return, as left by files written with CRLF line ends."""
+    x = col_of(c)
+    return F.when(x.endswith("\r"), x.substr(F.lit(1), F.length(x) - 1)).otherwise(x)
 
 
 def decimal_value(text: str | Column) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upliftkit.operators import binning, effects, evaluation, prepare, profile, scores
+from upliftkit.operators import binning, effects, evaluation, prepare, profile, projection, scores
 from upliftkit.operators import holdout as holdout_ops
 from upliftkit.operators.holdout import DEFAULT_MODEL_TAG
 from upliftkit.plans import tables
@@ -194,3 +194,13 @@ def feature_bins(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFr
 
 def best_split(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
     return binning.best_split(binning.bin_counts(tables.trial(spark, data_dir), n_bins))
+
+
+# Projection.
+
+def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projection.pca_projection(tables.trial(spark, data_dir))
+
+
+def projection_sample(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
+    return projection.projection_sample(tables.trial(spark, data_dir), n)
