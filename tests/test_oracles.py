@@ -7,7 +7,8 @@ import pytest
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 from upliftkit.operators import binning, effects, evaluation, holdout, prepare, profile, scores
-from upliftkit.plans import analysis
+from upliftkit.plans import analysis, ingest
+from upliftkit.sources import csv_export
 
 CASES = {
     "visit_rate": (analysis.visit_rate, effects.VISIT_RATE_SQL),
@@ -47,6 +48,8 @@ CASES = {
     "balanced_weights": (analysis.balanced_weights, prepare.BALANCED_WEIGHTS_SQL),
     "feature_bins": (analysis.feature_bins, binning.FEATURE_BINS_SQL),
     "best_split": (analysis.best_split, binning.BEST_SPLIT_SQL),
+    "ingest_trial_csv": (ingest.ingest_trial_csv, csv_export.INGEST_TRIAL_CSV_SQL),
+    "csv_load_summary": (ingest.csv_load_summary, csv_export.CSV_LOAD_SUMMARY_SQL),
 }
 
 

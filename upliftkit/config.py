@@ -46,3 +46,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """Path for reading table ``name`` as a file stream.
+
+    The streaming file source watches folders; written as a glob that matches
+    exactly the table's own path (``name.parque[t]``), it also accepts a table
+    stored as a single file.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

@@ -467,3 +467,32 @@ SELECT CAST(treatment AS INTEGER) AS treatment, s AS threshold,
        CASE WHEN tp > 0 THEN cp / CAST(tp AS DOUBLE) END AS tpr
 FROM e
 """
+
+
+def model_version_summary(scored: DataFrame, group_cols=("model_tag",), num_partitions=None) -> DataFrame:
+    """``(model_tag, users, auc_treated, auc_control, q_total, q_top10, qini_coefficient)``.
+
+    All versions are evaluated together: one ordering by ``(model_tag,
+    score desc, unit_id)`` serves every version's cutoffs.
+    """
+    group_cols = list(group_cols)
+    qs = q_at_cutoffs(scored, {"qini": (QINI_PCTS, qini_cut), "top": ((10,), policy_cut)}, group_cols, num_partitions)
+    t = _pivot_total(qs, group_cols)
+    qini = t.where(F.col("kind") == "qini").select(
+        *group_cols,
+        F.col("pct").cast("int").alias("top_pct"),
+        F.col("q").alias("incremental_conversions"),
+        (F.col("q") - F.col("q_total") * F.col("pct") / F.lit(100.0)).alias("qini_over_random"),
+    )
+    coef = qini_coefficient(qini, group_cols).select(*group_cols, F.col("normalized").alias("qini_coefficient"))
+    heads = t.groupBy(*group_cols).agg(
+        F.max("q_total").alias("q_total"),
+        F.max(F.when(F.col("kind") == "top", F.col("q"))).alias("q_top10"),
+    )
+    sizes = scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("users"))
+    auc = auc_by_arm(scored, group_cols, num_partitions).groupBy(*group_cols).agg(
+        F.max(F.when(F.col("treatment") == 1, F.col("auc"))).alias("auc_treated"),
+        F.max(F.when(F.col("treatment") == 0, F.col("auc"))).alias("auc_control"),
+    )
+    out = sizes.join(auc, group_cols, "left").join(heads, group_cols, "left").join(coef, group_cols, "left")
+    return out.select(*group_cols, "users", "auc_treated", "auc_control", "q_total", "q_top10", "qini_coefficient")

@@ -204,3 +204,43 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projection_sample(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
     return projection.projection_sample(tables.trial(spark, data_dir), n)
+
+
+def evaluate_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-version holdout summary of every stored model version."""
+    return evaluation.model_version_summary(scored_holdout(spark, data_dir, None))
+
+
+def build_report_bundle(
+    spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODEL_TAG, n: int = 5000, out_dir: str | None = None
+) -> DataFrame:
+    """Compute the eight report tables, write them as one bundle, and return ``(table_name, n_rows)``.
+
+    The counts are read back from the written files, so they also show that
+    the bundle loads.
+    """
+    from pyspark.sql import functions as F
+
+    from upliftkit.config import scratch_path
+    from upliftkit.sources import report_store
+
+    trial = tables.trial(spark, data_dir)
+    scored = scored_holdout(spark, data_dir, model_tag)
+    bundle = {
+        "visit_rate": effects.visit_rate(trial),
+        "conversion_rate": effects.conversion_rate(trial),
+        "conv_given_visit": effects.conversion_given_visit(trial),
+        "decile_table": evaluation.uplift_by_bin(scored),
+        "qini_table": evaluation.qini_table(scored),
+        "policy_table": evaluation.policy_table(scored),
+        "pca_df": projection.projection_sample(trial, n),
+        "corr": effects.correlation_matrix(trial),
+    }
+    folder = out_dir or scratch_path(spark, "report-bundle")
+    report_store.write_bundle(bundle, folder)
+    stored = report_store.read_bundle(spark, folder)
+    counts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") for name, df in stored.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -42,3 +42,13 @@ def load_report_bundle(
 
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.validate_score_requests(tables.score_requests(spark, data_dir))
+
+
+def request_error_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running per-client request counts over the request stream; returns the final counts."""
+    from upliftkit.config import stream_path
+    from upliftkit.streaming import requests as stream_jobs
+
+    base = out_dir or scratch_path(spark, "request-errors")
+    stream_jobs.request_error_counts(spark, stream_path(data_dir, "score_requests"), f"{base}/counts", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/counts")
