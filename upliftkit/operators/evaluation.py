@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upliftkit.operators.holdout import HOLDOUT_SQL_CTE
-from upliftkit.operators.ordering import broadcast_if_small, grouped_running, order_rows
+from upliftkit.operators.ordering import broadcast_if_small, grouped_running, order_rows, prefix_sums_at
 
 
 
@@ -62,7 +62,7 @@ def ranked_prefix(scored: DataFrame, group_cols=(), num_partitions: int | None =
 
 def rank_by_uplift(scored: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """``(unit_id, score, rank)``: 1..N by score descending, then ``unit_id``."""
-    ordered = order_rows(scored.select("unit_id", "score"), rank_order(), num_partitions=num_partitions)
+    ordered = order_rows(scored.select("unit_id", "score"), rank_order(), num_partitions)
     return ordered.with_rank("rank").select("unit_id", "score", "rank")
 
 
@@ -150,26 +150,25 @@ def q_at_cutoffs(scored: DataFrame, cuts: dict[str, tuple], group_cols=(), num_p
     """Q at named cutoffs: ``(group..., kind, pct, k, q)``.
 
     ``cuts`` maps a kind to ``(pcts, rule)`` where ``rule(p, N)`` is the cutoff
-    column. The kind ``total`` (k = N) is always added. The prefix rows are
-    matched to the cutoffs by an equi-join on ``(group, rank)`` against the
-    small, size-checked cutoff table, so only the matched rows move.
+    column. The kind ``total`` (k = N) is always added.
     """
     group_cols = list(group_cols)
-    sizes = scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_N"))
-    parts = [sizes.select(*group_cols, F.lit("total").alias("kind"), F.lit(100).alias("pct"), F.col("_N").alias("rank"))]
-    for kind, (pcts, rule) in cuts.items():
-        for pct in pcts:
-            parts.append(
-                sizes.select(*group_cols, F.lit(kind).alias("kind"), F.lit(pct).alias("pct"), rule(pct, F.col("_N")).alias("rank"))
-            )
-    cut = parts[0]
-    for part in parts[1:]:
-        cut = cut.unionByName(part)
-    cut = cut.withColumn("rank", F.col("rank").cast("long"))
-    prefix = ranked_prefix(scored, group_cols, num_partitions)
-    hit = prefix.join(broadcast_if_small(cut), [*group_cols, "rank"], "right")
-    q = qini_value(*(F.coalesce(F.col(f"cum_{c}"), F.lit(0)) for c in _IND))
-    return hit.select(*group_cols, "kind", "pct", F.col("rank").alias("k"), F.when(F.col("rank") <= 0, F.lit(0.0)).otherwise(q).alias("q"))
+
+    def cut_table(sizes: DataFrame) -> DataFrame:
+        keys = [c for c in sizes.columns if c != "_size"]
+        n = F.col("_size")
+        parts = [sizes.select(*keys, F.lit("total").alias("kind"), F.lit(100).alias("pct"), n.alias("k"))]
+        for kind, (pcts, rule) in cuts.items():
+            for pct in pcts:
+                parts.append(sizes.select(*keys, F.lit(kind).alias("kind"), F.lit(pct).alias("pct"), rule(pct, n).alias("k")))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    sums = prefix_sums_at(_indicators(scored, group_cols), group_cols, rank_order(), _IND, cut_table, num_partitions)
+    q = qini_value(*(F.col(f"cum_{c}") for c in _IND))
+    return sums.select(*group_cols, "kind", "pct", "k", F.when(F.col("k") <= 0, F.lit(0.0)).otherwise(q).alias("q"))
 
 
 def _pivot_total(qs: DataFrame, group_cols) -> DataFrame:

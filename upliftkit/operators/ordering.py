@@ -6,22 +6,24 @@ unique tie-breaker, so even a score shared by a third of the rows is split
 across partitions), sorted within each partition, and checkpointed so that
 every later pass sees the same partitions. A rank is then the partition's
 offset (the row count of all earlier partitions, from a table with one row
-per partition, broadcast with a proven size bound) plus the row's position
-inside its partition. Running sums work the same way: a per-partition prefix
-sum plus the partition's offset.
+per partition, broadcast with a bound proven by construction) plus the row's
+position inside its partition. Running sums work the same way: a window
+*inside* each range partition plus the partition's offset.
+
+Prefix sums at a handful of cutoff ranks need no per-row running sums at
+all: each row is assigned the index of the cutoff interval it falls in,
+sums are aggregated per interval (partial aggregation, nothing but a few rows
+per task is shuffled) and accumulated over the small interval table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _PART = "_part"
-_POS = "_pos"
 _LOCAL = "_local"
 _MASK = (1 << 33) - 1
 
@@ -30,64 +32,89 @@ def default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast-hint ``df`` only after checking it holds at most ``max_rows`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def _exclusive(col: str, w: Window) -> Column:
+    return F.coalesce(F.sum(col).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
+
+
 @dataclass
 class Ordered:
-    """Rows in global order, checkpointed, with per-partition offsets.
-
-    ``rows`` carries ``_part`` (range partition) and ``_local`` (0-based
-    position inside it) plus any running sums; ``offsets`` has one row per
-    partition with the exclusive totals of all earlier partitions.
-    """
+    """Rows in global order, checkpointed, with ``_part`` and ``_local`` positions."""
 
     rows: DataFrame
-    offsets: DataFrame
-    sum_cols: tuple[str, ...]
+
+    def offsets(self, sum_cols=()) -> DataFrame:
+        """One row per range partition with the totals of all earlier partitions."""
+        totals = self.rows.groupBy(_PART).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.sum(c).cast("long").alias(f"_t_{c}") for c in sum_cols]
+        )
+        w = Window.orderBy(_PART)
+        return totals.select(
+            _PART,
+            "_n",
+            _exclusive("_n", w).alias("_off_n"),
+            *[_exclusive(f"_t_{c}", w).alias(f"_off_{c}") for c in sum_cols],
+        )
 
     def total_rows(self) -> int:
-        """Number of ordered rows (a sum over the per-partition table)."""
-        r = self.offsets.agg(F.coalesce(F.sum("_n"), F.lit(0))).collect()[0][0]
-        return int(r)
+        return int(self.rows.count())
 
     def with_rank(self, rank_col: str = "rank") -> DataFrame:
         """Rows with a 1-based global rank; helper columns dropped."""
-        joined = self.rows.join(F.broadcast(self.offsets.select(_PART, "_off_n")), _PART)
-        out = joined.withColumn(rank_col, F.col("_off_n") + F.col(_LOCAL) + F.lit(1))
+        off = F.broadcast(self.offsets().select(_PART, "_off_n"))
+        out = self.rows.join(off, _PART).withColumn(rank_col, F.col("_off_n") + F.col(_LOCAL) + F.lit(1))
         return out.drop(_PART, _LOCAL, "_off_n")
 
-    def with_running(self, rank_col: str = "rank", prefix: str = "cum_") -> DataFrame:
-        """Rows with global rank and inclusive running sums of ``sum_cols``."""
-        cols = [_PART, "_off_n"] + [f"_off_{c}" for c in self.sum_cols]
-        joined = self.rows.join(F.broadcast(self.offsets.select(*cols)), _PART)
-        out = joined.withColumn(rank_col, F.col("_off_n") + F.col(_LOCAL) + F.lit(1))
-        for c in self.sum_cols:
-            out = out.withColumn(f"{prefix}{c}", F.col(f"_off_{c}") + F.col(f"_run_{c}"))
-        drop = [_PART, _LOCAL, "_off_n"] + [f"_off_{c}" for c in self.sum_cols] + [
-            f"_run_{c}" for c in self.sum_cols
-        ]
+    def with_running(self, sum_cols, rank_col: str = "rank", prefix: str = "cum_") -> DataFrame:
+        """Rows with global rank and inclusive running sums of ``sum_cols``.
+
+        The window is partitioned by range partition, so each task sorts only
+        its own, already ordered, slice.
+        """
+        off = F.broadcast(self.offsets(sum_cols).drop("_n"))
+        inside = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = self.rows.select("*", *[F.sum(c).over(inside).alias(f"_run_{c}") for c in sum_cols])
+        out = out.join(off, _PART).withColumn(rank_col, F.col("_off_n") + F.col(_LOCAL) + F.lit(1))
+        for c in sum_cols:
+            out = out.withColumn(f"{prefix}{c}", (F.col(f"_off_{c}") + F.col(f"_run_{c}")).cast("long"))
+        drop = [_PART, _LOCAL, "_off_n"] + [f"_off_{c}" for c in sum_cols] + [f"_run_{c}" for c in sum_cols]
         return out.drop(*drop)
 
 
-def _running_sums(sum_cols: tuple[str, ...], schema: T.StructType):
-    """Per-partition prefix sums, carried across Arrow batches of one partition."""
+def order_rows(df: DataFrame, order_by: list[Column], num_partitions: int | None = None) -> Ordered:
+    """Order ``df`` globally by ``order_by``, which must be a total order.
 
-    def run(batches):
-        carry = {c: 0 for c in sum_cols}
-        for pdf in batches:
-            out = pdf.copy()
-            for c in sum_cols:
-                cs = pdf[c].astype("int64").cumsum() + carry[c]
-                out[f"_run_{c}"] = cs
-                if len(cs):
-                    carry[c] = int(cs.iloc[-1])
-            yield out
+    The ordered rows are checkpointed to the session's shared checkpoint
+    folder, so their partitions and positions stay fixed for every later use.
+    """
+    from upliftkit.config import checkpoint_root
 
-    return run
+    checkpoint_root(df.sparkSession)
+    n = num_partitions or default_partitions(df)
+    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    pos = F.monotonically_increasing_id()
+    ordered = ordered.withColumn("_pos", pos).select(
+        "*", F.shiftright(F.col("_pos"), 33).alias(_PART), F.col("_pos").bitwiseAND(F.lit(_MASK)).alias(_LOCAL)
+    ).drop("_pos")
+    return Ordered(ordered.checkpoint(eager=True))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def _group_starts(ordered: Ordered, group_cols, sum_cols) -> DataFrame:
+    groups = ordered.rows.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_g_n"), *[F.sum(c).cast("long").alias(f"_g_{c}") for c in sum_cols]
+    )
+    w = Window.orderBy(*[F.col(g).asc() for g in group_cols])
+    return groups.select(
+        *group_cols,
+        F.col("_g_n").alias("_size"),
+        _exclusive("_g_n", w).alias("_s_n"),
+        *[_exclusive(f"_g_{c}", w).alias(f"_s_{c}") for c in sum_cols],
+    )
 
 
 def grouped_running(
@@ -106,19 +133,11 @@ def grouped_running(
     is broadcast).
     """
     keys = [F.col(g).asc() for g in group_cols] + list(order_by)
-    ordered = order_rows(df, keys, sum_cols, num_partitions)
-    rows = ordered.with_running(rank_col, prefix)
+    ordered = order_rows(df, keys, num_partitions)
+    rows = ordered.with_running(sum_cols, rank_col, prefix) if sum_cols else ordered.with_rank(rank_col)
     if not group_cols:
         return rows
-    groups = ordered.rows.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_g_n"), *[F.sum(c).cast("long").alias(f"_g_{c}") for c in sum_cols]
-    )
-    w = Window.orderBy(*[F.col(g).asc() for g in group_cols]).rowsBetween(Window.unboundedPreceding, -1)
-    starts = groups.select(
-        *group_cols,
-        F.coalesce(F.sum("_g_n").over(w), F.lit(0)).alias("_s_n"),
-        *[F.coalesce(F.sum(f"_g_{c}").over(w), F.lit(0)).alias(f"_s_{c}") for c in sum_cols],
-    )
+    starts = _group_starts(ordered, group_cols, sum_cols).drop("_size")
     out = rows.join(broadcast_if_small(starts), group_cols)
     out = out.withColumn(rank_col, F.col(rank_col) - F.col("_s_n"))
     for c in sum_cols:
@@ -126,44 +145,59 @@ def grouped_running(
     return out.drop("_s_n", *[f"_s_{c}" for c in sum_cols])
 
 
-def order_rows(
+def prefix_sums_at(
     df: DataFrame,
+    group_cols: list[str],
     order_by: list[Column],
-    sum_cols: tuple[str, ...] = (),
+    sum_cols: tuple[str, ...],
+    cutoffs,
     num_partitions: int | None = None,
-) -> Ordered:
-    """Order ``df`` globally by ``order_by`` (which must be a total order).
-
-    ``sum_cols`` are integer columns whose running sums are wanted. The
-    ordered rows are checkpointed to the session's shared checkpoint folder.
+) -> DataFrame:
+    """Sums of ``sum_cols`` over the first ``k`` rows of each group, for chosen ``k``.
+
+    ``cutoffs(sizes)`` receives a DataFrame ``(group..., _size)`` and returns
+    ``(group..., kind, pct, k)``. Output: ``(group..., kind, pct, k, cum_<c>...)``;
+    a cutoff of 0 or less sums nothing. Each row is given the index of the
+    first cutoff interval it falls in (counting the group's sorted cutoffs
+    below its rank), sums are aggregated per interval and accumulated over
+    the interval table, so no row is shuffled.
     """
-    from upliftkit.config import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    n = num_partitions or default_partitions(df)
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    ordered = ordered.withColumn(_POS, F.monotonically_increasing_id())
-    if sum_cols:
-        schema = T.StructType(
-            ordered.schema.fields + [T.StructField(f"_run_{c}", T.LongType()) for c in sum_cols]
-        )
-        ordered = ordered.mapInPandas(_running_sums(tuple(sum_cols), schema), schema)
-    ordered = ordered.withColumn(_PART, F.shiftright(F.col(_POS), 33)).withColumn(
-        _LOCAL, F.col(_POS).bitwiseAND(F.lit(_MASK))
-    ).drop(_POS)
-    ordered = ordered.checkpoint(eager=True)
-
-    totals = ordered.groupBy(_PART).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).cast("long").alias(f"_t_{c}") for c in sum_cols]
+    given = list(group_cols)
+    if not given:
+        df = df.withColumn("_g", F.lit(0))
+    groups = given or ["_g"]
+    keys = [F.col(g).asc() for g in groups] + list(order_by)
+    ordered = order_rows(df, keys, num_partitions)
+    starts = _group_starts(ordered, groups, ())
+    sizes = starts.select(*groups, "_size")
+    ranked = ordered.with_rank("_rank").join(broadcast_if_small(starts.drop("_size")), groups)
+    ranked = ranked.withColumn("_rank", F.col("_rank") - F.col("_s_n")).drop("_s_n")
+    cut = cutoffs(sizes).withColumn("k", F.col("k").cast("long"))
+    arrays = broadcast_if_small(cut.groupBy(*groups).agg(F.array_sort(F.collect_set("k")).alias("_cuts")))
+    ranked = ranked.join(arrays, groups)
+    ranked = ranked.withColumn("_idx", F.size(F.filter("_cuts", lambda c: c < F.col("_rank"))))
+    per_interval = ranked.groupBy(*groups, "_idx").agg(*[F.sum(c).cast("long").alias(c) for c in sum_cols])
+    w = Window.partitionBy(*groups).orderBy("_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_interval.select(*groups, "_idx", *[F.sum(c).over(w).alias(f"cum_{c}") for c in sum_cols])
+    # Cutoff k_j (1-based position j among the sorted cutoffs) covers
+    # intervals 0..j-1; the last interval at or below that holding rows
+    # carries the prefix sum.
+    positioned = cut.join(arrays, groups).withColumn("_j", F.array_position("_cuts", F.col("k")) - F.lit(1)).drop("_cuts")
+    p, c = positioned.alias("p"), cum.alias("c")
+    cond = [F.col(f"p.{g}") == F.col(f"c.{g}") for g in groups] + [F.col("c._idx") <= F.col("p._j")]
+    cand = p.join(c, cond, "left").select(
+        *[F.col(f"p.{g}").alias(g) for g in groups], "p.kind", "p.pct", "p.k", "c._idx",
+        *[F.col(f"c.cum_{x}").alias(f"cum_{x}") for x in sum_cols],
     )
-    w = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        _PART,
-        "_n",
-        *[F.col(f"_t_{c}") for c in sum_cols],
-        F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off_n"),
-        *[F.coalesce(F.sum(f"_t_{c}").over(w), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+    best = Window.partitionBy(*groups, "kind", "pct").orderBy(F.col("_idx").desc_nulls_last())
+    picked = cand.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
+    return picked.select(
+        *given,
+        "kind",
+        "pct",
+        "k",
+        *[
+            F.when(F.col("k") <= 0, F.lit(0)).otherwise(F.coalesce(F.col(f"cum_{x}"), F.lit(0))).cast("long").alias(f"cum_{x}")
+            for x in sum_cols
+        ],
     )
-    # One row per partition: small enough to cache and broadcast.
-    offsets = offsets.cache()
-    return Ordered(ordered, offsets, tuple(sum_cols))
