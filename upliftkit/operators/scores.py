@@ -39,8 +39,12 @@ def score_given_probabilities(arm_scores: DataFrame) -> DataFrame:
 
 
 def segment_mix(arm_scores: DataFrame) -> DataFrame:
-    """``(model_tag, segment, users, recommended)``: segment sizes per model version."""
-    s = distinct_scores(arm_scores).where(F.col("p_treated").isNotNull() & F.col("p_control").isNotNull())
+    """``(model_tag, segment, users, recommended)``: segment sizes per model version.
+
+    Scores with a null (or NaN) probability are left out.
+    """
+    usable = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("p_treated", "p_control")]
+    s = distinct_scores(arm_scores).where(usable[0] & usable[1])
     return (
         s.select("model_tag", decisions.segment().alias("segment"), decisions.recommend().alias("_rec"))
         .groupBy("model_tag", "segment")
@@ -82,5 +86,5 @@ FROM s
 SEGMENT_MIX_SQL = _DISTINCT_SCORES + f"""
 SELECT model_tag, {_SEGMENT_SQL} AS segment, count(*) AS users,
        count(*) FILTER (WHERE p_treated - p_control > 0) AS recommended
-FROM s WHERE p_treated IS NOT NULL AND p_control IS NOT NULL GROUP BY ALL
+FROM s WHERE {_USABLE_SQL} GROUP BY ALL
 """
