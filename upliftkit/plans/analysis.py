@@ -244,3 +244,15 @@ def build_report_bundle(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def approx_auc_by_arm(spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODEL_TAG) -> DataFrame:
+    from upliftkit.operators import approximate
+
+    return approximate.approx_auc_by_arm(scored_holdout(spark, data_dir, model_tag))
+
+
+def approx_qini_table(spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODEL_TAG) -> DataFrame:
+    from upliftkit.operators import approximate
+
+    return approximate.approx_qini_table(scored_holdout(spark, data_dir, model_tag))
