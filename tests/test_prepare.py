@@ -65,3 +65,17 @@ def test_feature_order_of_model_versions(spark):
     assert prepare.model_feature_order(mf, "tl-2026-02-b")[:4] == ["f0", "f1", "f10", "f11"]
     with pytest.raises(prepare.UnknownModel):
         prepare.model_feature_order(mf, "no-such-model")
+
+
+@pytest.mark.parametrize("labels", [[1], [0, 1, 1], [0] * 7, [0, 0, 0, 0, 1], [1] * 3 + [0] * 11])
+def test_split_on_tiny_tables(spark, labels):
+    df = spark.createDataFrame([(i * 7 + 1, y) for i, y in enumerate(labels)], "unit_id long, conversion int")
+    rows = prepare.stratified_split(df).collect()
+    n = len(labels)
+    test = [r for r in rows if r.split == "test"]
+    assert len(rows) == n and len(test) == math.ceil(0.2 * n)
+    for c in set(labels):
+        n_c = labels.count(c)
+        share = len(test) * n_c / n
+        got = sum(1 for r in test if r.conversion == c)
+        assert math.floor(share) <= got <= math.ceil(share)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upliftkit.functions.numbers import is_finite
-from upliftkit.operators.ordering import broadcast_if_small, grouped_running
+from upliftkit.operators.ordering import broadcast_if_small
 from upliftkit.schema import DEFAULT_ROLES, Roles
 
 
@@ -83,8 +83,77 @@ def split_quotas(df: DataFrame, label: str, test_share: float) -> DataFrame:
 
 
 def split_key(unit_id: str, seed: int) -> Column:
-    """Seeded 64-bit hash of the unit id: the order in which a class's rows join the test part."""
-    return F.xxhash64(F.lit(seed), F.col(unit_id))
+    """Seeded hash of the unit id: the order in which a class's rows join the test part.
+
+    Kept to 53 bits so that it is exact as a double, as the quantile sketches
+    used to find each class's cut compute in doubles.
+    """
+    return F.shiftright(F.xxhash64(F.lit(seed), F.col(unit_id)), 11)
+
+
+def class_thresholds(
+    keyed: DataFrame, label: str, unit_id: str, quotas: dict, accuracy: int = 10_000
+) -> dict:
+    """For each label value, the largest ``(_h, unit_id)`` key among its ``quota`` smallest.
+
+    Exact selection without sorting the table: approximate quantiles of the
+    hash bracket the quota-th key in a thin band (about ``6 / accuracy`` of
+    the class), counts confirm the bracket, and only the band's rows are
+    ordered exactly. Returns ``{label: (h, unit_id)}``; a class with quota 0
+    is absent.
+    """
+    from upliftkit.operators.ordering import order_rows
+
+    wanted = {c: q for c, (_, q) in quotas.items() if q > 0}
+    if not wanted:
+        return {}
+    width = 3.0 / accuracy
+    bounds = {}
+    for c, q in wanted.items():
+        n_c = quotas[c][0]
+        frac = q / n_c
+        bounds[c] = (max(0.0, frac - width), min(1.0, frac + width))
+    qs = keyed.where(F.col(label).isin(list(wanted))).groupBy(label).agg(
+        F.percentile_approx("_h", F.array(F.lit(0.0), F.lit(1.0), *[F.lit(x) for b in bounds.values() for x in b]), accuracy).alias("_q")
+    )
+    positions = {c: i for i, c in enumerate(bounds)}
+    brackets = {}
+    for r in qs.collect():
+        c = r[label]
+        i = positions[c]
+        lo, hi = r["_q"][2 + 2 * i], r["_q"][3 + 2 * i]
+        brackets[c] = (lo, hi, r["_q"][0], r["_q"][1])
+    # Confirm each bracket holds the quota-th key; otherwise use the whole class.
+    conds = []
+    for c, (lo, hi, mn, mx) in brackets.items():
+        in_c = F.col(label) == F.lit(c)
+        conds += [
+            F.count_if(in_c & (F.col("_h") < F.lit(lo))).alias(f"below_{positions[c]}"),
+            F.count_if(in_c & (F.col("_h") <= F.lit(hi))).alias(f"upto_{positions[c]}"),
+        ]
+    counts = keyed.agg(*conds).collect()[0]
+    band_cond = None
+    offsets = {}
+    for c, (lo, hi, mn, mx) in brackets.items():
+        i = positions[c]
+        below, upto = counts[f"below_{i}"], counts[f"upto_{i}"]
+        if not (below < wanted[c] <= upto):
+            lo, hi, below = mn, mx, 0
+        offsets[c] = below
+        cond = (F.col(label) == F.lit(c)) & F.col("_h").between(F.lit(lo), F.lit(hi))
+        band_cond = cond if band_cond is None else band_cond | cond
+    band = keyed.where(band_cond).select(label, "_h", unit_id)
+    ordered = order_rows(band, [F.col(label).asc(), F.col("_h").asc(), F.col(unit_id).asc()])
+    ranked = ordered.with_rank("_r")
+    starts = band.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select(label, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_s"))
+    targets = ranked.join(F.broadcast(starts), label)
+    pick = None
+    for c in offsets:
+        cond = (F.col(label) == F.lit(c)) & (F.col("_r") - F.col("_s") == F.lit(wanted[c] - offsets[c]))
+        pick = cond if pick is None else pick | cond
+    return {r[label]: (r["_h"], r[unit_id]) for r in targets.where(pick).select(label, "_h", unit_id).collect()}
 
 
 def stratified_split(
@@ -99,17 +168,21 @@ def stratified_split(
     The test part has exactly ``ceil(share * N)`` rows, shared among label
     values by largest remainder. Within a label, rows enter the test part in
     order of a seeded hash of ``unit_id`` (ties by ``unit_id``), so membership
-    depends only on the seed and the ids, never on partitioning. The per-label
-    order uses range-partitioned ranks, so even a label holding most rows is
-    spread over many tasks.
+    depends only on the seed and the ids, never on partitioning. The table is
+    never sorted: each label's cut is found by selection (``class_thresholds``)
+    and the split is a per-row comparison with that cut.
     """
     label, uid = roles.label, roles.unit_id
     keyed = df.select(uid, label, *keep, split_key(uid, seed).alias("_h"))
-    ranked = grouped_running(keyed, [label], [F.col("_h").asc(), F.col(uid).asc()], (), rank_col="_r")
-    quotas = split_quotas(df, label, test_share).select(label, "quota")
-    out = ranked.join(broadcast_if_small(quotas), label)
-    split = F.when(F.col("_r") <= F.col("quota"), F.lit("test")).otherwise(F.lit("train"))
-    return out.select(uid, label, *keep, split.alias("split"))
+    quotas = {r[label]: (r["n_c"], r["quota"]) for r in split_quotas(df, label, test_share).collect()}
+    cuts = class_thresholds(keyed.select(uid, label, "_h"), label, uid, quotas)
+    key = F.struct(F.col("_h"), F.col(uid))
+    is_test = F.lit(False)
+    for c, (h, u) in cuts.items():
+        cut = F.struct(F.lit(h).cast("long").alias("_h"), F.lit(u).cast(df.schema[uid].dataType).alias(uid))
+        is_test = F.when(F.col(label) == F.lit(c), key <= cut).otherwise(is_test)
+    split = F.when(is_test, F.lit("test")).otherwise(F.lit("train"))
+    return keyed.select(uid, label, *keep, split.alias("split"))
 
 
 def balanced_weights(df: DataFrame, roles: Roles = DEFAULT_ROLES, keep=()) -> DataFrame:
