@@ -8,10 +8,9 @@ table and never moves user rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from upliftkit.functions.numbers import safe_ratio
+from upliftkit.functions.sql import lit, q, run
 from upliftkit.schema import DEFAULT_ROLES, Roles
 
 VISIT_RATE = "Visit Rate"
@@ -20,67 +19,53 @@ CONVERSION_GIVEN_VISIT = "Conversion | Visit"
 STAGES = (VISIT_RATE, CONVERSION_RATE, CONVERSION_GIVEN_VISIT)
 
 
-def _pct(num: Column, den: Column) -> Column:
-    return F.try_divide(F.lit(100.0) * num.cast("double"), den.cast("double"))
+def _pct(num: str, den: str) -> str:
+    return f"try_divide(100.0D * CAST({num} AS DOUBLE), CAST({den} AS DOUBLE))"
 
 
-def _per_arm(df: DataFrame, value: Column, name: str, roles: Roles) -> DataFrame:
-    return df.groupBy(F.col(roles.treatment).cast("int").alias(roles.treatment)).agg(value.alias(name))
+def _per_arm(df: DataFrame, value: str, name: str, roles: Roles) -> DataFrame:
+    t = q(roles.treatment)
+    return run(df, f"SELECT CAST({t} AS INT) AS {t}, {value} AS {q(name)} FROM {{t}} GROUP BY 1")
 
 
 def visit_rate(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """``(treatment, visit)``: percentage of the arm's rows that visited."""
-    return _per_arm(df, _pct(F.sum(roles.visit), F.count(F.lit(1))), "visit", roles)
+    return _per_arm(df, _pct(f"sum({q(roles.visit)})", "count(1)"), "visit", roles)
 
 
 def conversion_rate(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """``(treatment, conversion)``: percentage of the arm's rows that converted."""
-    return _per_arm(df, _pct(F.sum(roles.label), F.count(F.lit(1))), "conversion", roles)
+    return _per_arm(df, _pct(f"sum({q(roles.label)})", "count(1)"), "conversion", roles)
 
 
 def conversion_given_visit(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """``(treatment, conversion)``: percentage of visitors who converted; null without visits."""
-    v, c = F.col(roles.visit), F.col(roles.label)
-    num = F.sum(F.when((v == 1) & (c == 1), 1).otherwise(0))
-    den = F.sum(F.when(v == 1, 1).otherwise(0))
-    return _per_arm(df, _pct(num, den), roles.label, roles)
+    v, c = q(roles.visit), q(roles.label)
+    return _per_arm(df, _pct(f"count_if({v} = 1 AND {c} = 1)", f"count_if({v} = 1)"), roles.label, roles)
 
 
-def _arm_counts(df: DataFrame, roles: Roles) -> DataFrame:
-    """One row of counts per arm (0 and 1): users, visits, conversions, visiting converters."""
-    t, v, c = F.col(roles.treatment), F.col(roles.visit), F.col(roles.label)
-    aggs = []
+def _funnel_sql(roles: Roles) -> str:
+    """Per-arm counts in one aggregation, then the three stage rates side by side."""
+    t, v, c = q(roles.treatment), q(roles.visit), q(roles.label)
+    counts = []
     for arm in (0, 1):
-        in_arm = t == arm
-        aggs += [
-            F.count_if(in_arm).alias(f"n{arm}"),
-            F.count_if(in_arm & (v == 1)).alias(f"v{arm}"),
-            F.count_if(in_arm & (c == 1)).alias(f"c{arm}"),
-            F.count_if(in_arm & (v == 1) & (c == 1)).alias(f"cv{arm}"),
+        counts += [
+            f"count_if({t} = {arm}) AS n{arm}",
+            f"count_if({t} = {arm} AND {v} = 1) AS v{arm}",
+            f"count_if({t} = {arm} AND {c} = 1) AS c{arm}",
+            f"count_if({t} = {arm} AND {v} = 1 AND {c} = 1) AS cv{arm}",
         ]
-    return df.agg(*aggs)
+    stages = ((VISIT_RATE, "v", "n"), (CONVERSION_RATE, "c", "n"), (CONVERSION_GIVEN_VISIT, "cv", "v"))
+    rows = ", ".join(
+        f"struct({lit(metric)} AS metric, {_pct(num + '0', den + '0')} AS control, {_pct(num + '1', den + '1')} AS treated)"
+        for metric, num, den in stages
+    )
+    return f"SELECT inline(array({rows})) FROM (SELECT {', '.join(counts)} FROM {{t}})"
 
 
 def funnel_table(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """``(metric, control, treated)``: the three stage rates with arms side by side."""
-    counts = _arm_counts(df, roles)
-    rates = counts.select(
-        _pct(F.col("v0"), F.col("n0")).alias("visit0"),
-        _pct(F.col("v1"), F.col("n1")).alias("visit1"),
-        _pct(F.col("c0"), F.col("n0")).alias("conv0"),
-        _pct(F.col("c1"), F.col("n1")).alias("conv1"),
-        _pct(F.col("cv0"), F.col("v0")).alias("cgv0"),
-        _pct(F.col("cv1"), F.col("v1")).alias("cgv1"),
-    )
-    rows = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.col(f"{key}0").alias("control"),
-            F.col(f"{key}1").alias("treated"),
-        )
-        for metric, key in ((VISIT_RATE, "visit"), (CONVERSION_RATE, "conv"), (CONVERSION_GIVEN_VISIT, "cgv"))
-    ]
-    return rates.select(F.inline(F.array(*rows)))
+    return run(df, _funnel_sql(roles))
 
 
 def average_treatment_effect(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -89,18 +74,17 @@ def average_treatment_effect(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> Dat
     The third stage conditions on a post-treatment outcome (the visit), so its
     difference is descriptive, not causal.
     """
-    f = funnel_table(df, roles)
-    return f.withColumn("ate_pp", F.col("treated") - F.col("control"))
+    return run(df, f"SELECT *, treated - control AS ate_pp FROM ({_funnel_sql(roles)})")
 
 
 def relative_lift(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """``(metric, lift_pct)``: ``(treated - control) / control * 100``; 0 when the control rate is 0."""
-    f = funnel_table(df, roles).where(F.col("metric").isin(VISIT_RATE, CONVERSION_RATE))
-    lift = F.when(F.col("control") == 0, F.lit(0.0)).otherwise(
-        F.try_divide(F.col("treated") - F.col("control"), F.col("control")) * 100.0
+    return run(
+        df,
+        f"SELECT CASE metric WHEN {lit(VISIT_RATE)} THEN 'Visit Lift' ELSE 'Conversion Lift' END AS metric, "
+        f"CASE WHEN control = 0 THEN 0.0D ELSE try_divide(treated - control, control) * 100 END AS lift_pct "
+        f"FROM ({_funnel_sql(roles)}) WHERE metric IN ({lit(VISIT_RATE)}, {lit(CONVERSION_RATE)})",
     )
-    name = F.when(F.col("metric") == VISIT_RATE, F.lit("Visit Lift")).otherwise(F.lit("Conversion Lift"))
-    return f.select(name.alias("metric"), lift.alias("lift_pct"))
 
 
 def users_per_extra_conversion(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -108,9 +92,11 @@ def users_per_extra_conversion(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> D
 
     Null unless the effect on conversion is positive.
     """
-    ate = average_treatment_effect(df, roles).where(F.col("metric") == CONVERSION_RATE)
-    users = F.when(F.col("ate_pp") > 0, F.try_divide(F.lit(100.0), F.col("ate_pp")))
-    return ate.select("ate_pp", users.alias("users"))
+    return run(
+        df,
+        f"SELECT ate_pp, CASE WHEN ate_pp > 0 THEN try_divide(100.0D, ate_pp) END AS users FROM ("
+        f"SELECT treated - control AS ate_pp FROM ({_funnel_sql(roles)}) WHERE metric = {lit(CONVERSION_RATE)})",
+    )
 
 
 def correlation_matrix(df: DataFrame, cols=None, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -121,31 +107,29 @@ def correlation_matrix(df: DataFrame, cols=None, roles: Roles = DEFAULT_ROLES) -
     constant column are null, the diagonal included.
     """
     cols = list(cols or (roles.treatment, roles.visit, roles.label, roles.exposure))
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = [F.count(F.lit(1)).cast("double").alias("n")]
-    for i, a in enumerate(cols):
-        aggs.append(F.sum(x[a]).alias(f"s_{i}"))
+    x = [f"CAST({q(c)} AS DOUBLE)" for c in cols]
+    aggs = ["CAST(count(1) AS DOUBLE) AS n"]
+    for i in range(len(cols)):
+        aggs.append(f"sum({x[i]}) AS s_{i}")
         for j in range(i, len(cols)):
-            aggs.append(F.sum(x[a] * x[cols[j]]).alias(f"p_{i}_{j}"))
-    sums = df.agg(*aggs)
-    n = F.col("n")
+            aggs.append(f"sum({x[i]} * {x[j]}) AS p_{i}_{j}")
 
-    def var(i: int) -> Column:
-        return n * F.col(f"p_{i}_{i}") - F.col(f"s_{i}") * F.col(f"s_{i}")
+    def var(i: int) -> str:
+        return f"(n * p_{i}_{i} - s_{i} * s_{i})"
 
-    def corr(i: int, j: int) -> Column:
+    def corr(i: int, j: int) -> str:
         lo, hi = min(i, j), max(i, j)
-        ok = (var(i) > 0) & (var(j) > 0)
+        ok = f"{var(i)} > 0 AND {var(j)} > 0"
         if i == j:
-            return F.when(ok, F.lit(1.0))
-        cov = n * F.col(f"p_{lo}_{hi}") - F.col(f"s_{lo}") * F.col(f"s_{hi}")
-        return F.when(ok, F.try_divide(cov, F.sqrt(var(i)) * F.sqrt(var(j))))
+            return f"CASE WHEN {ok} THEN 1.0D END"
+        cov = f"(n * p_{lo}_{hi} - s_{lo} * s_{hi})"
+        return f"CASE WHEN {ok} THEN try_divide({cov}, sqrt({var(i)}) * sqrt({var(j)})) END"
 
-    rows = [
-        F.struct(F.lit(a).alias("variable"), *[corr(i, j).alias(b) for j, b in enumerate(cols)])
+    rows = ", ".join(
+        "struct(" + ", ".join([f"{lit(a)} AS variable"] + [f"{corr(i, j)} AS {q(b)}" for j, b in enumerate(cols)]) + ")"
         for i, a in enumerate(cols)
-    ]
-    return sums.select(F.inline(F.array(*rows)))
+    )
+    return run(df, f"SELECT inline(array({rows})) FROM (SELECT {', '.join(aggs)} FROM {{t}})")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

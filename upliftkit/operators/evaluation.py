@@ -153,20 +153,10 @@ def q_at_cutoffs(scored: DataFrame, cuts: dict[str, tuple], group_cols=(), num_p
     column. The kind ``total`` (k = N) is always added.
     """
     group_cols = list(group_cols)
-
-    def cut_table(sizes: DataFrame) -> DataFrame:
-        keys = [c for c in sizes.columns if c != "_size"]
-        n = F.col("_size")
-        parts = [sizes.select(*keys, F.lit("total").alias("kind"), F.lit(100).alias("pct"), n.alias("k"))]
-        for kind, (pcts, rule) in cuts.items():
-            for pct in pcts:
-                parts.append(sizes.select(*keys, F.lit(kind).alias("kind"), F.lit(pct).alias("pct"), rule(pct, n).alias("k")))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    sums = prefix_sums_at(_indicators(scored, group_cols), group_cols, rank_order(), _IND, cut_table, num_partitions)
+    spec = [("total", 100, lambda n: n)]
+    for kind, (pcts, rule) in cuts.items():
+        spec += [(kind, pct, (lambda p, r: (lambda n: r(p, n)))(pct, rule)) for pct in pcts]
+    sums = prefix_sums_at(_indicators(scored, group_cols), group_cols, rank_order(), _IND, spec, num_partitions)
     q = qini_value(*(F.col(f"cum_{c}") for c in _IND))
     return sums.select(*group_cols, "kind", "pct", "k", F.when(F.col("k") <= 0, F.lit(0.0)).otherwise(q).alias("q"))
 

@@ -150,17 +150,18 @@ def prefix_sums_at(
     group_cols: list[str],
     order_by: list[Column],
     sum_cols: tuple[str, ...],
-    cutoffs,
+    cut_spec: list[tuple[str, int, object]],
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Sums of ``sum_cols`` over the first ``k`` rows of each group, for chosen ``k``.
 
-    ``cutoffs(sizes)`` receives a DataFrame ``(group..., _size)`` and returns
-    ``(group..., kind, pct, k)``. Output: ``(group..., kind, pct, k, cum_<c>...)``;
-    a cutoff of 0 or less sums nothing. Each row is given the index of the
-    first cutoff interval it falls in (counting the group's sorted cutoffs
-    below its rank), sums are aggregated per interval and accumulated over
-    the interval table, so no row is shuffled.
+    ``cut_spec`` lists ``(kind, pct, rule)`` where ``rule(size)`` gives the
+    cutoff column from the group's row count. Output:
+    ``(group..., kind, pct, k, cum_<c>...)``; a cutoff of 0 or less sums
+    nothing. Each row is given the index of the cutoff interval it falls in
+    (the number of the group's cutoffs below its rank), sums are aggregated
+    per interval, and each cutoff adds up the intervals below it, so no row
+    is shuffled and the tables joined are one row per group and cutoff.
     """
     given = list(group_cols)
     if not given:
@@ -168,36 +169,39 @@ def prefix_sums_at(
     groups = given or ["_g"]
     keys = [F.col(g).asc() for g in groups] + list(order_by)
     ordered = order_rows(df, keys, num_partitions)
-    starts = _group_starts(ordered, groups, ())
-    sizes = starts.select(*groups, "_size")
-    ranked = ordered.with_rank("_rank").join(broadcast_if_small(starts.drop("_size")), groups)
-    ranked = ranked.withColumn("_rank", F.col("_rank") - F.col("_s_n")).drop("_s_n")
-    cut = cutoffs(sizes).withColumn("k", F.col("k").cast("long"))
-    arrays = broadcast_if_small(cut.groupBy(*groups).agg(F.array_sort(F.collect_set("k")).alias("_cuts")))
-    ranked = ranked.join(arrays, groups)
-    ranked = ranked.withColumn("_idx", F.size(F.filter("_cuts", lambda c: c < F.col("_rank"))))
+    size = F.col("_size")
+    spec = F.array(
+        *[
+            F.struct(F.lit(kind).alias("kind"), F.lit(pct).alias("pct"), rule(size).cast("long").alias("k"))
+            for kind, pct, rule in cut_spec
+        ]
+    )
+    cuts = (
+        _group_starts(ordered, groups, ())
+        .select(*groups, "_s_n", spec.alias("_spec"))
+        .withColumn("_cuts", F.array_sort(F.array_distinct(F.transform("_spec", lambda x: x["k"]))))
+        .cache()
+    )
+    ranked = ordered.with_rank("_rank").join(broadcast_if_small(cuts.select(*groups, "_s_n", "_cuts")), groups)
+    rank_in_group = F.col("_rank") - F.col("_s_n")
+    ranked = ranked.select(
+        *groups, *sum_cols, F.size(F.filter("_cuts", lambda c: c < rank_in_group)).alias("_idx")
+    )
     per_interval = ranked.groupBy(*groups, "_idx").agg(*[F.sum(c).cast("long").alias(c) for c in sum_cols])
-    w = Window.partitionBy(*groups).orderBy("_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_interval.select(*groups, "_idx", *[F.sum(c).over(w).alias(f"cum_{c}") for c in sum_cols])
-    # Cutoff k_j (1-based position j among the sorted cutoffs) covers
-    # intervals 0..j-1; the last interval at or below that holding rows
-    # carries the prefix sum.
-    positioned = cut.join(arrays, groups).withColumn("_j", F.array_position("_cuts", F.col("k")) - F.lit(1)).drop("_cuts")
-    p, c = positioned.alias("p"), cum.alias("c")
-    cond = [F.col(f"p.{g}") == F.col(f"c.{g}") for g in groups] + [F.col("c._idx") <= F.col("p._j")]
-    cand = p.join(c, cond, "left").select(
-        *[F.col(f"p.{g}").alias(g) for g in groups], "p.kind", "p.pct", "p.k", "c._idx",
-        *[F.col(f"c.cum_{x}").alias(f"cum_{x}") for x in sum_cols],
+    wanted = cuts.select(*groups, "_cuts", F.inline("_spec")).select(
+        *groups, "kind", "pct", "k", (F.array_position("_cuts", F.col("k")) - F.lit(1)).alias("_j")
+    )
+    # Cutoff k at position j (0-based) among the sorted cutoffs covers intervals 0..j.
+    w, iv = wanted.alias("w"), per_interval.alias("iv")
+    cond = [F.col(f"w.{g}") == F.col(f"iv.{g}") for g in groups] + [F.col("iv._idx") <= F.col("w._j")]
+    joined = w.join(iv, cond, "left")
+    out = joined.groupBy(*[F.col(f"w.{g}").alias(g) for g in groups], "w.kind", "w.pct", "w.k").agg(
+        *[F.coalesce(F.sum(F.col(f"iv.{c}")), F.lit(0)).cast("long").alias(f"cum_{c}") for c in sum_cols]
     )
-    best = Window.partitionBy(*groups, "kind", "pct").orderBy(F.col("_idx").desc_nulls_last())
-    picked = cand.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-    return picked.select(
+    return out.select(
         *given,
         "kind",
         "pct",
         "k",
-        *[
-            F.when(F.col("k") <= 0, F.lit(0)).otherwise(F.coalesce(F.col(f"cum_{x}"), F.lit(0))).cast("long").alias(f"cum_{x}")
-            for x in sum_cols
-        ],
+        *[F.when(F.col("k") <= 0, F.lit(0)).otherwise(F.col(f"cum_{c}")).cast("long").alias(f"cum_{c}") for c in sum_cols],
     )

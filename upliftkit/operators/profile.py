@@ -9,10 +9,9 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from upliftkit.functions.numbers import is_finite, is_missing
+from upliftkit.functions.sql import finite, lit, q, run
 from upliftkit.schema import DEFAULT_ROLES, Roles
 
 _FEATURE_NAME = re.compile(r"^f[0-9]+$")
@@ -25,10 +24,10 @@ def feature_columns(df: DataFrame, prefix_pattern: re.Pattern = _FEATURE_NAME) -
 
 def dataset_shape(df: DataFrame) -> DataFrame:
     """``(n_rows, n_columns, n_features)``: rows counted with repeats; columns from the schema."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        "n_rows",
-        F.lit(len(df.columns)).cast("int").alias("n_columns"),
-        F.lit(len(feature_columns(df))).cast("int").alias("n_features"),
+    return run(
+        df,
+        f"SELECT count(1) AS n_rows, CAST({len(df.columns)} AS INT) AS n_columns, "
+        f"CAST({len(feature_columns(df))} AS INT) AS n_features FROM {{t}}",
     )
 
 
@@ -38,13 +37,12 @@ def arm_distribution(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     The share divides by the total of the (tiny) aggregated table through an
     unpartitioned window, which only ever sees one row per arm.
     """
-    from pyspark.sql import Window
-
-    counts = df.groupBy(F.col(roles.treatment).cast("int").alias(roles.treatment)).agg(
-        F.count(F.lit(1)).alias("users")
+    t = q(roles.treatment)
+    return run(
+        df,
+        f"SELECT {t}, users, users / sum(users) OVER () AS share FROM "
+        f"(SELECT CAST({t} AS INT) AS {t}, count(1) AS users FROM {{t}} GROUP BY 1)",
     )
-    total = F.sum("users").over(Window.partitionBy())
-    return counts.select(roles.treatment, "users", (F.col("users") / total).alias("share"))
 
 
 def outcome_prevalence(df: DataFrame, cols=None, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -54,38 +52,25 @@ def outcome_prevalence(df: DataFrame, cols=None, roles: Roles = DEFAULT_ROLES) -
     distinct value, so it is cheap on 0/1 columns.
     """
     cols = list(cols or (roles.treatment, roles.label, roles.visit, roles.exposure))
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
-        aggs += [
-            F.count_if(F.col(c) == 1).alias(f"_p{i}"),
-            F.median(F.col(c).cast("double")).alias(f"_m{i}"),
-        ]
-    s = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("name"),
-            F.col(f"_p{i}").alias("positives"),
-            F.try_divide(F.col(f"_p{i}").cast("double"), F.col("_n").cast("double")).alias("rate"),
-            F.col(f"_m{i}").alias("median"),
-        )
-        for i, c in enumerate(cols)
+    aggs = ["count(1) AS _n"] + [
+        f"count_if({q(c)} = 1) AS _p{i}, median(CAST({q(c)} AS DOUBLE)) AS _m{i}" for i, c in enumerate(cols)
     ]
-    return s.select(F.inline(F.array(*rows)))
+    rows = ", ".join(
+        f"struct({lit(c)} AS name, _p{i} AS positives, try_divide(CAST(_p{i} AS DOUBLE), _n) AS rate, _m{i} AS median)"
+        for i, c in enumerate(cols)
+    )
+    return run(df, f"SELECT inline(array({rows})) FROM (SELECT {', '.join(aggs)} FROM {{t}})")
 
 
 def missing_values(df: DataFrame) -> DataFrame:
     """``(name, n_missing)`` for every column: nulls, and NaN in floating columns."""
     floating = (T.DoubleType, T.FloatType)
-    aggs = [
-        F.count_if(is_missing(f.name, isinstance(f.dataType, floating))).alias(f"_m{i}")
-        for i, f in enumerate(df.schema.fields)
-    ]
-    s = df.agg(*aggs)
-    rows = [
-        F.struct(F.lit(f.name).alias("name"), F.col(f"_m{i}").alias("n_missing"))
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return s.select(F.inline(F.array(*rows)))
+    aggs = []
+    for i, f in enumerate(df.schema.fields):
+        test = f"{q(f.name)} IS NULL" + (f" OR isnan({q(f.name)})" if isinstance(f.dataType, floating) else "")
+        aggs.append(f"count_if({test}) AS _m{i}")
+    rows = ", ".join(f"struct({lit(f.name)} AS name, _m{i} AS n_missing)" for i, f in enumerate(df.schema.fields))
+    return run(df, f"SELECT inline(array({rows})) FROM (SELECT {', '.join(aggs)} FROM {{t}})")
 
 
 def exact_duplicates(df: DataFrame, cols=None, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -95,12 +80,13 @@ def exact_duplicates(df: DataFrame, cols=None, roles: Roles = DEFAULT_ROLES) ->
     aggregation collapses repeats before the exchange, so a single hot row (a
     default profile held by a third of the table) costs one row per map task.
     """
-    cols = list(cols or roles.data_columns)
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
-    return groups.agg(
-        F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct"),
-    ).select("n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_duplicates"))
+    cols = ", ".join(q(c) for c in (cols or roles.data_columns))
+    return run(
+        df,
+        f"SELECT n_rows, n_distinct, n_rows - n_distinct AS n_duplicates FROM ("
+        f"SELECT CAST(coalesce(sum(k), 0) AS BIGINT) AS n_rows, count(1) AS n_distinct FROM ("
+        f"SELECT count(1) AS k FROM {{t}} GROUP BY {cols}))",
+    )
 
 
 def feature_duplicates(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -109,29 +95,30 @@ def feature_duplicates(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame
     ``n_groups`` counts feature vectors that occur in more than one distinct
     data row; ``n_extra_rows`` is distinct data rows minus distinct vectors.
     """
-    features = list(roles.features)
-    distinct_rows = df.select(*roles.data_columns).distinct()
-    per_vector = distinct_rows.groupBy(*features).agg(F.count(F.lit(1)).alias("_k"))
-    return per_vector.agg(
-        F.count_if(F.col("_k") > 1).alias("n_groups"),
-        (F.coalesce(F.sum("_k"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("n_extra_rows"),
+    feats = ", ".join(q(f) for f in roles.features)
+    data = ", ".join(q(c) for c in roles.data_columns)
+    return run(
+        df,
+        f"SELECT count_if(k > 1) AS n_groups, CAST(coalesce(sum(k), 0) - count(1) AS BIGINT) AS n_extra_rows FROM ("
+        f"SELECT count(1) AS k FROM (SELECT DISTINCT {data} FROM {{t}}) GROUP BY {feats})",
     )
 
 
 def approx_distinct_feature_vectors(
-    df: DataFrame, rsd: float = 0.005, roles: Roles = DEFAULT_ROLES
+    df: DataFrame, rsd: float = 0.008, roles: Roles = DEFAULT_ROLES
 ) -> DataFrame:
     """``(n_rows, approx_distinct)``: HyperLogLog++ estimate of distinct feature vectors.
 
-    One pass with fixed-size sketches per task and no shuffle of rows. The
-    default relative standard deviation of 0.5% keeps the estimate well within
+    One pass with fixed-size sketches per task and no shuffle of rows. Each
+    vector is hashed together with a mask of its null positions, so vectors
+    that differ only in where a value is missing stay apart. A relative
+    standard deviation of 0.8% (32k registers) keeps the estimate well within
     2% of the exact count.
     """
-    vector = F.struct(*[F.col(f) for f in roles.features])
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(vector, rsd).alias("approx_distinct"),
-    )
+    feats = [q(f) for f in roles.features]
+    mask = " + ".join(f"IF({f} IS NULL, {1 << i}, 0)" for i, f in enumerate(feats))
+    key = f"xxhash64({', '.join(feats)}, {mask})"
+    return run(df, f"SELECT count(1) AS n_rows, approx_count_distinct({key}, {rsd}) AS approx_distinct FROM {{t}}")
 
 
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
@@ -145,23 +132,17 @@ def approx_feature_quantiles(
     One global aggregation of Greenwald-Khanna sketches (``percentile_approx``),
     one per feature; the rank error is at most ``1 / accuracy`` of the count.
     """
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    aggs = [
-        F.percentile_approx(F.when(is_finite(f), F.col(f)), qs, accuracy).alias(f"_q{i}")
+    qs = "array(" + ", ".join(f"CAST({float(x)} AS DOUBLE)" for x in quantiles) + ")"
+    aggs = ", ".join(
+        f"percentile_approx(IF({finite(q(f))}, {q(f)}, NULL), {qs}, {accuracy}) AS _q{i}"
         for i, f in enumerate(roles.features)
-    ]
-    s = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(roles.features):
-        for j, q in enumerate(quantiles):
-            rows.append(
-                F.struct(
-                    F.lit(f).alias("feature"),
-                    F.lit(float(q)).alias("quantile"),
-                    F.col(f"_q{i}")[j].alias("value"),
-                )
-            )
-    return s.select(F.inline(F.array(*rows))).where(F.col("value").isNotNull())
+    )
+    rows = ", ".join(
+        f"struct({lit(f)} AS feature, CAST({float(x)} AS DOUBLE) AS quantile, _q{i}[{j}] AS value)"
+        for i, f in enumerate(roles.features)
+        for j, x in enumerate(quantiles)
+    )
+    return run(df, f"SELECT * FROM (SELECT inline(array({rows})) FROM (SELECT {aggs} FROM {{t}})) WHERE value IS NOT NULL")
 
 
 # Reference SQL (DuckDB).
