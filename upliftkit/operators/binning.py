@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from upliftkit.functions.numbers import is_finite
+from upliftkit.functions.sql import finite, lit, q, run
 from upliftkit.schema import DEFAULT_ROLES, Roles
 
 
@@ -18,9 +18,9 @@ def feature_ranges(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> dict[str, tup
     """Minimum and maximum finite value of each feature (one aggregation, two numbers per feature)."""
     aggs = []
     for i, f in enumerate(roles.features):
-        v = F.when(is_finite(f), F.col(f))
-        aggs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    r = df.agg(*aggs).collect()[0]
+        v = f"IF({finite(q(f))}, {q(f)}, NULL)"
+        aggs += [f"min({v}) AS lo{i}", f"max({v}) AS hi{i}"]
+    r = run(df, f"SELECT {', '.join(aggs)} FROM {{t}}").collect()[0]
     return {f: (r[f"lo{i}"], r[f"hi{i}"]) for i, f in enumerate(roles.features)}
 
 
@@ -32,43 +32,34 @@ def bin_counts(df: DataFrame, n_bins: int = 10, roles: Roles = DEFAULT_ROLES) ->
     ``(feature, bin)`` pair per finite feature inside the map task and
     aggregated there first, so only per-task bin counts are shuffled.
     """
-    ranges = feature_ranges(df, roles)
-    pairs = []
-    for f, (lo, hi) in ranges.items():
-        if lo is None:
-            continue
-        x = F.col(f)
-        if hi == lo:
-            b = F.lit(1)
-        else:
-            raw = F.floor((x - F.lit(lo)) * F.lit(float(n_bins)) / F.lit(hi - lo)) + F.lit(1)
-            b = F.least(raw, F.lit(n_bins))
-        pairs.append(F.when(is_finite(f), F.struct(F.lit(f).alias("feature"), b.cast("int").alias("bin"))))
-    if not pairs:
+    ranges = {f: r for f, r in feature_ranges(df, roles).items() if r[0] is not None}
+    if not ranges:
         return df.sparkSession.createDataFrame([], "feature string, bin int, lo double, hi double, users bigint, positives bigint")
-    exploded = df.select(F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p"), F.col(roles.label).alias("y"))
-    counts = exploded.groupBy(F.col("p.feature").alias("feature"), F.col("p.bin").alias("bin")).agg(
-        F.count(F.lit(1)).alias("users"), F.count_if(F.col("y") == 1).alias("positives")
-    )
-    lo_map = F.create_map(*[x for f, (lo, hi) in ranges.items() if lo is not None for x in (F.lit(f), F.lit(lo))])
-    w_map = F.create_map(
-        *[x for f, (lo, hi) in ranges.items() if lo is not None for x in (F.lit(f), F.lit((hi - lo) / n_bins))]
-    )
-    lo_f, w = lo_map[F.col("feature")], w_map[F.col("feature")]
-    return counts.select(
-        "feature",
-        "bin",
-        (lo_f + (F.col("bin") - 1) * w).alias("lo"),
-        (lo_f + F.col("bin") * w).alias("hi"),
-        "users",
-        "positives",
+    pairs, bounds = [], []
+    for f, (lo, hi) in ranges.items():
+        x = q(f)
+        b = "1" if hi == lo else f"least(CAST(floor(({x} - ({lo!r}D)) * {float(n_bins)!r}D / ({hi - lo!r}D)) AS INT) + 1, {n_bins})"
+        pairs.append(f"IF({finite(x)}, struct({lit(f)} AS feature, CAST({b} AS INT) AS bin), NULL)")
+        bounds.append(f"({lit(f)}, {lo!r}D, {(hi - lo) / n_bins!r}D)")
+    return run(
+        df,
+        f"""
+        WITH pairs AS (
+          SELECT explode(filter(array({', '.join(pairs)}), p -> p IS NOT NULL)) AS p, {q(roles.label)} AS y FROM {{t}}
+        ), counts AS (
+          SELECT p.feature AS feature, p.bin AS bin, count(1) AS users, count_if(y = 1) AS positives
+          FROM pairs GROUP BY p.feature, p.bin
+        ), ranges AS (SELECT * FROM VALUES {', '.join(bounds)} AS r(feature, flo, w))
+        SELECT c.feature, c.bin, r.flo + (c.bin - 1) * r.w AS lo, r.flo + c.bin * r.w AS hi, c.users, c.positives
+        FROM counts c JOIN ranges r ON c.feature = r.feature
+        """,
     )
 
 
 def feature_bins(df: DataFrame, n_bins: int = 10, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """``(feature, bin, lo, hi, users, rate)``: user count and conversion rate (a fraction) per bin."""
     b = bin_counts(df, n_bins, roles)
-    return b.select("feature", "bin", "lo", "hi", "users", (F.col("positives") / F.col("users")).alias("rate"))
+    return run(b, "SELECT feature, bin, lo, hi, users, positives / users AS rate FROM {t}")
 
 
 def _gini(p):

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from upliftkit.functions.numbers import is_finite
+from upliftkit.functions.sql import finite, lit, q, run
 from upliftkit.operators.ordering import broadcast_if_small
 from upliftkit.schema import DEFAULT_ROLES, Roles
 
@@ -38,12 +37,11 @@ def select_features(
     return df.select(roles.unit_id, *features)
 
 
-def validity_columns(features, roles: Roles = DEFAULT_ROLES) -> list[Column]:
-    """``n_bad``, ``is_valid`` and ``first_bad`` (first in numeric feature order)."""
-    bad = [~is_finite(f) for f in features]
-    n_bad = reduce(lambda a, b: a + b, [b.cast("int") for b in bad])
-    first = F.coalesce(*[F.when(b, F.lit(f)) for f, b in zip(features, bad)])
-    return [n_bad.cast("int").alias("n_bad"), (n_bad == 0).alias("is_valid"), first.alias("first_bad")]
+def validity_sql(features) -> list[str]:
+    """SQL for ``n_bad``, ``is_valid`` and ``first_bad`` (first in the given feature order)."""
+    n_bad = " + ".join(f"IF({finite(q(f))}, 0, 1)" for f in features)
+    first = "CASE " + " ".join(f"WHEN NOT {finite(q(f))} THEN {lit(f)}" for f in features) + " END"
+    return [f"CAST({n_bad} AS INT) AS n_bad", f"({n_bad}) = 0 AS is_valid", f"{first} AS first_bad"]
 
 
 def validate_features(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -52,7 +50,7 @@ def validate_features(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     This is the scoring endpoint's rule (every feature required and numeric),
     applied to table rows; nothing is dropped or changed.
     """
-    return df.select(roles.unit_id, *validity_columns(roles.features, roles))
+    return run(df, f"SELECT {q(roles.unit_id)}, {', '.join(validity_sql(roles.features))} FROM {{t}}")
 
 
 def _test_total(n: Column, test_share: float) -> Column:

@@ -12,10 +12,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from upliftkit.functions.numbers import all_finite
+from upliftkit.functions.sql import finite, q, run
 from upliftkit.schema import DEFAULT_ROLES, Roles
 
 
@@ -28,44 +27,44 @@ class Components:
     vectors: np.ndarray
     variances: np.ndarray
 
-    def project(self, k: int = 2, names=("PC1", "PC2")) -> list[Column]:
+    def project_sql(self, k: int = 2, names=("PC1", "PC2")) -> list[str]:
+        """The first ``k`` components as SQL linear expressions of the centred features."""
         out = []
         for j in range(k):
-            terms = [
-                (F.col(f) - F.lit(float(m))) * F.lit(float(w))
-                for f, m, w in zip(self.features, self.means, self.vectors[j])
-            ]
-            expr = terms[0]
-            for t in terms[1:]:
-                expr = expr + t
-            out.append(expr.alias(names[j]))
+            terms = " + ".join(
+                f"({q(f)} - ({float(m)!r}D)) * ({float(w)!r}D)" for f, m, w in zip(self.features, self.means, self.vectors[j])
+            )
+            out.append(f"{terms} AS {q(names[j])}")
         return out
 
 
 def valid_rows(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Rows whose features are all finite and non-null."""
-    return df.where(all_finite(roles.features))
+    return run(df, f"SELECT * FROM {{t}} WHERE {' AND '.join(finite(q(f)) for f in roles.features)}")
 
 
 def fit_components(df: DataFrame, roles: Roles = DEFAULT_ROLES, standardize: bool = False) -> Components:
     """Principal directions of the features of ``df`` (already restricted to valid rows).
 
-    Features are centred, not scaled, unless ``standardize``. Each direction
-    is signed so that its entry of largest absolute value is positive.
+    Two aggregations: the means, then sums of products of the centred
+    features (centring first keeps the sums free of cancellation). Features
+    are centred, not scaled, unless ``standardize``. Each direction is signed
+    so that its entry of largest absolute value is positive.
     """
     feats = list(roles.features)
-    aggs = [F.avg(f).alias(f"m{i}") for i, f in enumerate(feats)]
-    for i, a in enumerate(feats):
-        for j in range(i, len(feats)):
-            aggs.append(F.covar_samp(a, feats[j]).alias(f"c{i}_{j}"))
-    r = df.agg(*aggs).collect()[0]
     d = len(feats)
-    means = np.array([r[f"m{i}"] if r[f"m{i}"] is not None else 0.0 for i in range(d)], dtype=float)
+    first = run(df, f"SELECT count(1) AS n, {', '.join(f'avg({q(f)}) AS m{i}' for i, f in enumerate(feats))} FROM {{t}}").collect()[0]
+    n = first["n"]
+    means = np.array([first[f"m{i}"] if first[f"m{i}"] is not None else 0.0 for i in range(d)], dtype=float)
+    centred = [f"({q(f)} - ({float(m)!r}D))" for f, m in zip(feats, means)]
+    sums = [f"sum({centred[i]} * {centred[j]}) AS c{i}_{j}" for i in range(d) for j in range(i, d)]
+    r = run(df, f"SELECT {', '.join(sums)} FROM {{t}}").collect()[0]
     cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            v = r[f"c{i}_{j}"]
-            cov[i, j] = cov[j, i] = 0.0 if v is None else v
+    if n and n > 1:
+        for i in range(d):
+            for j in range(i, d):
+                v = r[f"c{i}_{j}"]
+                cov[i, j] = cov[j, i] = 0.0 if v is None else v / (n - 1)
     if standardize:
         sd = np.sqrt(np.diag(cov))
         sd[sd == 0] = 1.0
@@ -85,28 +84,25 @@ def pca_projection(df: DataFrame, k: int = 2, roles: Roles = DEFAULT_ROLES) -> D
     """``(unit_id, PC1, PC2)`` for every row with finite features; repeats included."""
     rows = valid_rows(df, roles)
     comps = fit_components(rows, roles)
-    return rows.select(roles.unit_id, *comps.project(k))
-
-
-def sample_key(unit_id: Column, seed: int) -> Column:
-    """Lowercase hex MD5 of ``'<seed>:<unit_id>'``: a reproducible sampling order."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), unit_id.cast("string")))
+    return run(rows, f"SELECT {q(roles.unit_id)}, {', '.join(comps.project_sql(k))} FROM {{t}}")
 
 
 def projection_sample(df: DataFrame, n: int = 5000, seed: int = 42, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """``(unit_id, f0, f1, PC1, PC2, conversion)`` for a fixed-size reproducible sample.
 
-    The sample is the ``n`` valid rows with the smallest sampling key (ties by
-    ``unit_id``); the components are fitted on all valid rows. Choosing the
-    ``n`` smallest keys is a bounded top-k: each task keeps at most ``n`` rows.
+    The sample is the ``n`` valid rows with the smallest sampling key
+    (lowercase hex MD5 of ``'<seed>:<unit_id>'``, ties by ``unit_id``); the
+    components are fitted on all valid rows. Choosing the ``n`` smallest keys
+    is a bounded top-k: each task keeps at most ``n`` rows.
     """
     rows = valid_rows(df, roles)
     comps = fit_components(rows, roles)
-    uid = F.col(roles.unit_id)
-    picked = rows.orderBy(sample_key(uid, seed), uid).limit(n)
-    f0, f1 = roles.features[0], roles.features[1]
-    return picked.select(
-        roles.unit_id, f0, f1, *comps.project(2), F.col(roles.label).cast("int").alias("conversion")
+    uid = q(roles.unit_id)
+    f0, f1 = q(roles.features[0]), q(roles.features[1])
+    return run(
+        rows,
+        f"SELECT {uid}, {f0}, {f1}, {', '.join(comps.project_sql(2))}, CAST({q(roles.label)} AS INT) AS conversion "
+        f"FROM {{t}} ORDER BY md5(concat('{seed}:', CAST({uid} AS STRING))), {uid} LIMIT {int(n)}",
     )
 
 

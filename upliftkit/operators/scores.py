@@ -8,34 +8,32 @@ scores; only the de-duplication of re-sent batches shuffles, on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from upliftkit.functions import decisions
+from upliftkit.functions.sql import run
 from upliftkit.operators.holdout import distinct_scores
 
 
 def uplift_score(arm_scores: DataFrame) -> DataFrame:
     """``(unit_id, model_tag, uplift_score)``: ``p_treated - p_control``, unrounded; null with a null probability."""
-    s = distinct_scores(arm_scores)
-    return s.select("unit_id", "model_tag", decisions.uplift().alias("uplift_score"))
+    return run(distinct_scores(arm_scores), "SELECT unit_id, model_tag, p_treated - p_control AS uplift_score FROM {t}")
 
 
 def recommend_treatment(arm_scores: DataFrame, threshold: float = 0.0) -> DataFrame:
     """``(unit_id, model_tag, recommend_show_ad)``: strictly positive uplift (above ``threshold``)."""
-    s = distinct_scores(arm_scores)
-    return s.select("unit_id", "model_tag", decisions.recommend(threshold=threshold).alias("recommend_show_ad"))
+    rec = decisions.recommend_sql(threshold=threshold)
+    return run(distinct_scores(arm_scores), f"SELECT unit_id, model_tag, {rec} AS recommend_show_ad FROM {{t}}")
 
 
 def segment_users(arm_scores: DataFrame) -> DataFrame:
     """``(unit_id, model_tag, segment)`` by the four ordered targeting rules."""
-    s = distinct_scores(arm_scores)
-    return s.select("unit_id", "model_tag", decisions.segment().alias("segment"))
+    return run(distinct_scores(arm_scores), f"SELECT unit_id, model_tag, {decisions.segment_sql()} AS segment FROM {{t}}")
 
 
 def score_given_probabilities(arm_scores: DataFrame) -> DataFrame:
     """The endpoint's five response fields for each stored score; decisions before rounding."""
-    s = distinct_scores(arm_scores)
-    return s.select("unit_id", "model_tag", *decisions.response_columns())
+    fields = ", ".join(decisions.response_sql())
+    return run(distinct_scores(arm_scores), f"SELECT unit_id, model_tag, {fields} FROM {{t}}")
 
 
 def segment_mix(arm_scores: DataFrame) -> DataFrame:
@@ -43,12 +41,14 @@ def segment_mix(arm_scores: DataFrame) -> DataFrame:
 
     Scores with a null (or NaN) probability are left out.
     """
-    usable = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("p_treated", "p_control")]
-    s = distinct_scores(arm_scores).where(usable[0] & usable[1])
-    return (
-        s.select("model_tag", decisions.segment().alias("segment"), decisions.recommend().alias("_rec"))
-        .groupBy("model_tag", "segment")
-        .agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("_rec")).alias("recommended"))
+    return run(
+        distinct_scores(arm_scores),
+        f"""
+        SELECT model_tag, segment, count(1) AS users, count_if(rec) AS recommended FROM (
+          SELECT model_tag, {decisions.segment_sql()} AS segment, {decisions.recommend_sql()} AS rec FROM {{t}}
+          WHERE p_treated IS NOT NULL AND p_control IS NOT NULL AND NOT isnan(p_treated) AND NOT isnan(p_control)
+        ) GROUP BY model_tag, segment
+        """,
     )
 
 

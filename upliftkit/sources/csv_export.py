@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from upliftkit.functions.numbers import decimal_value, drop_one_cr, is_finite, trim_blanks
+from upliftkit.functions.sql import decimal_value, finite, lit, q, run
 from upliftkit.schema import DEFAULT_ROLES, Roles
 
 EMPTY, HEADER, VALID, INVALID = "empty", "header", "valid", "invalid"
@@ -28,48 +28,40 @@ def classify_lines(lines: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     A line is valid when, split on every comma, it has one field per column;
     each feature, trimmed of spaces and tabs, is a plain decimal number with a
     finite value; and each flag is such a number equal to 0 or 1 (so ``1.0``
-    counts as 1).
+    counts as 1). The work is staged (text, fields, parsed values, checks) so
+    each value is parsed once and the generated code stays small.
     """
     names = list(roles.features) + [roles.treatment, roles.label, roles.visit, roles.exposure]
     n_feat = len(roles.features)
-    # Stage the work (text, fields, parsed values, checks) so that each parsed
-    # value is computed once and the generated code stays small.
-    staged = lines.select("line_id", "file_name", "line_no", drop_one_cr("line").alias("_text"))
-    staged = staged.select("*", F.split("_text", ",", -1).alias("_fields"))
-    staged = staged.select(
-        "*",
-        F.size("_fields").alias("_n"),
-        *[decimal_value(trim_blanks(F.get(F.col("_fields"), i))).alias(f"_v{i}") for i in range(len(names))],
+    values = ", ".join(
+        f"{decimal_value(f'btrim(get(_fields, {i}), ' + chr(39) + ' ' + chr(9) + chr(39) + ')')} AS _v{i}"
+        for i in range(len(names))
     )
-    ok = [is_finite(f"_v{i}") for i in range(n_feat)] + [
-        F.coalesce(F.col(f"_v{i}").isin(0.0, 1.0), F.lit(False)) for i in range(n_feat, len(names))
-    ]
-    reason = F.when(
-        F.col("_n") != len(names), F.format_string("expected %d fields, found %d", F.lit(len(names)), F.col("_n"))
-    )
-    for i, (name, good) in enumerate(zip(names, ok)):
-        what = "a finite decimal number" if i < n_feat else "0 or 1"
-        reason = reason.when(~good, F.lit(f"{name} is not {what}"))
-    staged = staged.select("*", reason.alias("_reason"))
-    text = F.col("_text")
-    kind = (
-        F.when(text == "", F.lit(EMPTY))
-        .when(text == header_text(roles), F.lit(HEADER))
-        .when(F.col("_reason").isNull(), F.lit(VALID))
-        .otherwise(F.lit(INVALID))
-    )
-    staged = staged.select("*", kind.alias("kind"))
-    typed = [
-        F.when(F.col("kind") == VALID, F.col(f"_v{i}").cast("int") if i >= n_feat else F.col(f"_v{i}")).alias(name)
+    checks = [f"WHEN _n <> {len(names)} THEN format_string('expected %d fields, found %d', {len(names)}, _n)"]
+    for i, name in enumerate(names):
+        if i < n_feat:
+            checks.append(f"WHEN NOT {finite(f'_v{i}')} THEN {lit(name + ' is not a finite decimal number')}")
+        else:
+            checks.append(f"WHEN NOT coalesce(_v{i} IN (0.0D, 1.0D), false) THEN {lit(name + ' is not 0 or 1')}")
+    typed = ", ".join(
+        f"IF(kind = 'valid', {f'CAST(_v{i} AS INT)' if i >= n_feat else f'_v{i}'}, NULL) AS {q(name)}"
         for i, name in enumerate(names)
-    ]
-    return staged.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "kind",
-        F.when(F.col("kind") == INVALID, F.col("_reason")).alias("reason"),
-        *typed,
+    )
+    text = f"IF(endswith(line, {lit(chr(13))}), substr(line, 1, length(line) - 1), line)"
+    return run(
+        lines,
+        f"""
+        WITH t AS (SELECT line_id, file_name, line_no, {text} AS _text FROM {{t}}),
+        f AS (SELECT *, split(_text, ',', -1) AS _fields FROM t),
+        v AS (SELECT line_id, file_name, line_no, _text, size(_fields) AS _n, {values} FROM f),
+        r AS (SELECT *, CASE {' '.join(checks)} END AS _reason FROM v),
+        k AS (
+          SELECT *, CASE WHEN _text = '' THEN 'empty' WHEN _text = {lit(header_text(roles))} THEN 'header'
+                         WHEN _reason IS NULL THEN 'valid' ELSE 'invalid' END AS kind
+          FROM r
+        )
+        SELECT line_id, file_name, line_no, kind, IF(kind = 'invalid', _reason, NULL) AS reason, {typed} FROM k
+        """,
     )
 
 
