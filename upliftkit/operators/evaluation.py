@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from upliftkit.functions.sql import run
 from upliftkit.operators.holdout import HOLDOUT_SQL_CTE
 from upliftkit.operators.ordering import broadcast_if_small, grouped_running, order_rows, prefix_sums_at
 
@@ -132,40 +133,39 @@ def cumulative_qini(scored: DataFrame, group_cols=(), num_partitions: int | None
     )
 
 
-def qini_cut(p: int, n: Column) -> Column:
-    """Qini-table cutoff ``(p * (N - 1)) div 100 + 1``; it coincides with the bin edges."""
-    return _div_col(F.lit(p) * (n - F.lit(1)), 100) + F.lit(1)
-
-
-def policy_cut(p: int, n: Column) -> Column:
-    """Policy cutoff ``(p * N) div 100``: the users a 'target the top p%' policy treats."""
-    return _div_col(F.lit(p) * n, 100)
-
-
 def _div_col(c: Column, d: int) -> Column:
     return F.call_function("div", c.cast("long"), F.lit(d).cast("long"))
 
 
+#: Cutoff rules as SQL text of the group size ``{n}``.
+QINI_CUT = "({p} * ({n} - 1)) div 100 + 1"
+POLICY_CUT = "({p} * {n}) div 100"
+
+
 def q_at_cutoffs(scored: DataFrame, cuts: dict[str, tuple], group_cols=(), num_partitions=None) -> DataFrame:
-    """Q at named cutoffs: ``(group..., kind, pct, k, q)``.
+    """Q at named cutoffs, with each group's ``Q(N)``: ``(group..., kind, pct, k, q, q_total)``.
 
-    ``cuts`` maps a kind to ``(pcts, rule)`` where ``rule(p, N)`` is the cutoff
-    column. The kind ``total`` (k = N) is always added.
+    ``cuts`` maps a kind to ``(pcts, rule)`` with ``rule`` a cutoff rule
+    (``QINI_CUT`` or ``POLICY_CUT``). Rows of kind ``total`` (k = N) carry
+    ``Q(N)`` and are dropped from the output after it is attached.
     """
     group_cols = list(group_cols)
-    spec = [("total", 100, lambda n: n)]
+    spec = [("total", 100, "{n}")]
     for kind, (pcts, rule) in cuts.items():
-        spec += [(kind, pct, (lambda p, r: (lambda n: r(p, n)))(pct, rule)) for pct in pcts]
+        spec += [(kind, int(pct), rule.replace("{p}", str(int(pct)))) for pct in pcts]
     sums = prefix_sums_at(_indicators(scored, group_cols), group_cols, rank_order(), _IND, spec, num_partitions)
-    q = qini_value(*(F.col(f"cum_{c}") for c in _IND))
-    return sums.select(*group_cols, "kind", "pct", "k", F.when(F.col("k") <= 0, F.lit(0.0)).otherwise(q).alias("q"))
-
-
-def _pivot_total(qs: DataFrame, group_cols) -> DataFrame:
-    """Attach each group's ``Q(N)`` to its cutoff rows (a window over the small cutoff table)."""
-    w = Window.partitionBy(*group_cols)
-    with_total = qs.withColumn("q_total", F.max(F.when(F.col("kind") == "total", F.col("q"))).over(w))
-    return with_total.where(F.col("kind") != "total")
+    q = "IF(k <= 0, 0.0D, cum_yt - IF(cum_nc > 0, try_divide(CAST(cum_yc AS DOUBLE) * cum_nt, cum_nc), 0.0D))"
+    part = f"PARTITION BY {', '.join(group_cols)}" if group_cols else ""
+    return run(
+        sums,
+        f"""
+        SELECT * FROM (
+          SELECT *, max(IF(kind = 'total', q, NULL)) OVER ({part}) AS q_total FROM (
+            SELECT {''.join(g + ', ' for g in group_cols)}kind, pct, k, {q} AS q FROM {{t}}
+          )
+        ) WHERE kind <> 'total'
+        """,
+    )
 
 
 def qini_table(scored: DataFrame, pcts=QINI_PCTS, group_cols=(), num_partitions=None) -> DataFrame:
@@ -176,15 +176,11 @@ def qini_table(scored: DataFrame, pcts=QINI_PCTS, group_cols=(), num_partitions=
     may fall and go below the random line.
     """
     group_cols = list(group_cols)
-    qs = q_at_cutoffs(scored, {"qini": (pcts, qini_cut)}, group_cols, num_partitions)
-    t = _pivot_total(qs, group_cols)
-    rnd = F.col("q_total") * F.col("pct") / F.lit(100.0)
-    return t.select(
-        *group_cols,
-        F.col("pct").cast("int").alias("top_pct"),
-        F.col("q").alias("incremental_conversions"),
-        rnd.alias("random_baseline"),
-        (F.col("q") - rnd).alias("qini_over_random"),
+    qs = q_at_cutoffs(scored, {"qini": (pcts, QINI_CUT)}, group_cols, num_partitions)
+    return run(
+        qs,
+        f"SELECT {''.join(g + ', ' for g in group_cols)}CAST(pct AS INT) AS top_pct, q AS incremental_conversions, "
+        "q_total * pct / 100.0D AS random_baseline, q - q_total * pct / 100.0D AS qini_over_random FROM {t}",
     )
 
 
@@ -242,26 +238,24 @@ def policy_table(scored: DataFrame, pcts=POLICY_PCTS, group_cols=(), num_partiti
     table's on purpose. No verdict on which policy is best.
     """
     group_cols = list(group_cols)
-    qs = q_at_cutoffs(scored, {"policy": (pcts, policy_cut)}, group_cols, num_partitions)
-    rows = qs.where(F.col("kind") == "policy").select(
-        *group_cols,
-        F.format_string("Target top %d%%", F.col("pct")).alias("policy"),
-        F.col("q").alias("incremental_conversions"),
-        F.col("pct").alias("_order"),
+    qs = q_at_cutoffs(scored, {"policy": (pcts, POLICY_CUT)}, group_cols, num_partitions)
+    g = "".join(x + ", " for x in group_cols)
+    return run(
+        qs,
+        f"SELECT {g}format_string('Target top %d%%', pct) AS policy, q AS incremental_conversions FROM {{t}} "
+        f"UNION ALL SELECT DISTINCT {g}'Treat-none (0%)' AS policy, 0.0D AS incremental_conversions FROM {{t}}",
     )
-    none = (qs.select(*group_cols).distinct() if group_cols else qs.limit(1).select()).select(
-        *group_cols, F.lit("Treat-none (0%)").alias("policy"), F.lit(0.0).alias("incremental_conversions"), F.lit(0).alias("_order")
-    )
-    return rows.unionByName(none).drop("_order")
 
 
 def capture_share(scored: DataFrame, pcts=POLICY_PCTS, group_cols=(), num_partitions=None) -> DataFrame:
     """``(top_pct, share)``: ``Q((p * N) div 100) / Q(N)``; null when ``Q(N)`` is 0."""
     group_cols = list(group_cols)
-    qs = q_at_cutoffs(scored, {"policy": (pcts, policy_cut)}, group_cols, num_partitions)
-    t = _pivot_total(qs, group_cols)
-    share = F.try_divide(F.col("q"), F.when(F.col("q_total") != 0, F.col("q_total")))
-    return t.select(*group_cols, F.col("pct").cast("int").alias("top_pct"), share.alias("share"))
+    qs = q_at_cutoffs(scored, {"policy": (pcts, POLICY_CUT)}, group_cols, num_partitions)
+    return run(
+        qs,
+        f"SELECT {''.join(g + ', ' for g in group_cols)}CAST(pct AS INT) AS top_pct, "
+        "IF(q_total <> 0, try_divide(q, q_total), NULL) AS share FROM {t}",
+    )
 
 
 def _arm_score(scored: DataFrame) -> Column:
@@ -465,8 +459,8 @@ def model_version_summary(scored: DataFrame, group_cols=("model_tag",), num_part
     score desc, unit_id)`` serves every version's cutoffs.
     """
     group_cols = list(group_cols)
-    qs = q_at_cutoffs(scored, {"qini": (QINI_PCTS, qini_cut), "top": ((10,), policy_cut)}, group_cols, num_partitions)
-    t = _pivot_total(qs, group_cols)
+    qs = q_at_cutoffs(scored, {"qini": (QINI_PCTS, QINI_CUT), "top": ((10,), POLICY_CUT)}, group_cols, num_partitions)
+    t = qs
     qini = t.where(F.col("kind") == "qini").select(
         *group_cols,
         F.col("pct").cast("int").alias("top_pct"),

@@ -150,58 +150,71 @@ def prefix_sums_at(
     group_cols: list[str],
     order_by: list[Column],
     sum_cols: tuple[str, ...],
-    cut_spec: list[tuple[str, int, object]],
+    cut_spec: list[tuple[str, int, str]],
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Sums of ``sum_cols`` over the first ``k`` rows of each group, for chosen ``k``.
 
-    ``cut_spec`` lists ``(kind, pct, rule)`` where ``rule(size)`` gives the
-    cutoff column from the group's row count. Output:
+    ``cut_spec`` lists ``(kind, pct, rule)`` where ``rule`` is SQL text giving
+    the cutoff from ``{n}``, the group's row count. Output:
     ``(group..., kind, pct, k, cum_<c>...)``; a cutoff of 0 or less sums
     nothing. Each row is given the index of the cutoff interval it falls in
-    (the number of the group's cutoffs below its rank), sums are aggregated
-    per interval, and each cutoff adds up the intervals below it, so no row
-    is shuffled and the tables joined are one row per group and cutoff.
+    (the number of its group's cutoffs below its rank), sums are aggregated
+    per interval, and each cutoff adds up the intervals below it: no row is
+    shuffled, and the joined tables hold one row per range partition, group
+    or cutoff. The per-partition offsets are broadcast (their size is the
+    partition count); the per-group tables are left to adaptive execution,
+    which broadcasts them once it has measured them.
     """
+    from upliftkit.functions.sql import lit, q, run
+
     given = list(group_cols)
     if not given:
         df = df.withColumn("_g", F.lit(0))
     groups = given or ["_g"]
     keys = [F.col(g).asc() for g in groups] + list(order_by)
     ordered = order_rows(df, keys, num_partitions)
-    size = F.col("_size")
-    spec = F.array(
-        *[
-            F.struct(F.lit(kind).alias("kind"), F.lit(pct).alias("pct"), rule(size).cast("long").alias("k"))
-            for kind, pct, rule in cut_spec
-        ]
-    )
-    cuts = (
-        _group_starts(ordered, groups, ())
-        .select(*groups, "_s_n", spec.alias("_spec"))
-        .withColumn("_cuts", F.array_sort(F.array_distinct(F.transform("_spec", lambda x: x["k"]))))
-        .cache()
-    )
-    ranked = ordered.with_rank("_rank").join(broadcast_if_small(cuts.select(*groups, "_s_n", "_cuts")), groups)
-    rank_in_group = F.col("_rank") - F.col("_s_n")
-    ranked = ranked.select(
-        *groups, *sum_cols, F.size(F.filter("_cuts", lambda c: c < rank_in_group)).alias("_idx")
+    g_list = ", ".join(q(g) for g in groups)
+
+    def g_join(a: str, b: str) -> str:
+        return " AND ".join(f"{a}.{q(g)} <=> {b}.{q(g)}" for g in groups)
+
+    spec = "array(" + ", ".join(
+        f"named_struct('kind', {lit(kind)}, 'pct', {int(pct)}, 'k', CAST({rule.format(n='_size')} AS BIGINT))"
+        for kind, pct, rule in cut_spec
+    ) + ")"
+    sums = ", ".join(f"CAST(sum({q(c)}) AS BIGINT) AS {q(c)}" for c in sum_cols)
+    cums = ", ".join(
+        f"CAST(IF(w.k <= 0, 0, coalesce(sum(i.{q(c)}), 0)) AS BIGINT) AS {q('cum_' + c)}" for c in sum_cols
     )
-    per_interval = ranked.groupBy(*groups, "_idx").agg(*[F.sum(c).cast("long").alias(c) for c in sum_cols])
-    wanted = cuts.select(*groups, "_cuts", F.inline("_spec")).select(
-        *groups, "kind", "pct", "k", (F.array_position("_cuts", F.col("k")) - F.lit(1)).alias("_j")
-    )
-    # Cutoff k at position j (0-based) among the sorted cutoffs covers intervals 0..j.
-    w, iv = wanted.alias("w"), per_interval.alias("iv")
-    cond = [F.col(f"w.{g}") == F.col(f"iv.{g}") for g in groups] + [F.col("iv._idx") <= F.col("w._j")]
-    joined = w.join(iv, cond, "left")
-    out = joined.groupBy(*[F.col(f"w.{g}").alias(g) for g in groups], "w.kind", "w.pct", "w.k").agg(
-        *[F.coalesce(F.sum(F.col(f"iv.{c}")), F.lit(0)).cast("long").alias(f"cum_{c}") for c in sum_cols]
-    )
-    return out.select(
-        *given,
-        "kind",
-        "pct",
-        "k",
-        *[F.when(F.col("k") <= 0, F.lit(0)).otherwise(F.col(f"cum_{c}")).cast("long").alias(f"cum_{c}") for c in sum_cols],
+    out_groups = ", ".join(f"w.{q(g)}" for g in given)
+    text = f"""
+    WITH parts AS (SELECT _part, count(1) AS _n FROM {{t}} GROUP BY _part),
+    offsets AS (
+      SELECT _part, coalesce(sum(_n) OVER (ORDER BY _part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _off
+      FROM parts
+    ),
+    sizes AS (SELECT {g_list}, count(1) AS _size FROM {{t}} GROUP BY {g_list}),
+    cuts AS (
+      SELECT {g_list}, _spec, array_sort(array_distinct(transform(_spec, x -> x.k))) AS _cuts,
+             coalesce(sum(_size) OVER (ORDER BY {g_list} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _s
+      FROM (SELECT *, {spec} AS _spec FROM sizes)
+    ),
+    ranked AS (
+      SELECT /*+ BROADCAST(o) */ r.*, o._off + r._local + 1 - c._s AS _rank, c._cuts
+      FROM {{t}} r JOIN offsets o ON r._part = o._part JOIN cuts c ON {g_join('r', 'c')}
+    ),
+    intervals AS (
+      SELECT {g_list}, _idx, {sums}
+      FROM (SELECT *, size(filter(_cuts, x -> x < _rank)) AS _idx FROM ranked)
+      GROUP BY {g_list}, _idx
+    ),
+    wanted AS (
+      SELECT {g_list}, s.kind, s.pct, s.k, array_position(_cuts, s.k) - 1 AS _j
+      FROM cuts LATERAL VIEW inline(_spec) s AS kind, pct, k
     )
+    SELECT {out_groups + ', ' if given else ''}w.kind, w.pct, w.k, {cums}
+    FROM wanted w LEFT JOIN intervals i ON {g_join('w', 'i')} AND i._idx <= w._j
+    GROUP BY {', '.join([f'w.{q(g)}' for g in groups] + ['w.kind', 'w.pct', 'w.k'])}
+    """
+    return run(ordered.rows, text)
