@@ -184,6 +184,22 @@ def qini_table(scored: DataFrame, pcts=QINI_PCTS, group_cols=(), num_partitions=
     )
 
 
+def qini_and_policy_tables(scored: DataFrame, num_partitions=None) -> tuple[DataFrame, DataFrame]:
+    """The Qini table and the policy table from one ordering of the holdout."""
+    qs = q_at_cutoffs(scored, {"qini": (QINI_PCTS, QINI_CUT), "policy": (POLICY_PCTS, POLICY_CUT)}, (), num_partitions)
+    qini = run(
+        qs,
+        "SELECT CAST(pct AS INT) AS top_pct, q AS incremental_conversions, q_total * pct / 100.0D AS random_baseline, "
+        "q - q_total * pct / 100.0D AS qini_over_random FROM {t} WHERE kind = 'qini'",
+    )
+    policy = run(
+        qs,
+        "SELECT format_string('Target top %d%%', pct) AS policy, q AS incremental_conversions FROM {t} "
+        "WHERE kind = 'policy' UNION ALL SELECT 'Treat-none (0%)' AS policy, 0.0D AS incremental_conversions",
+    )
+    return qini, policy
+
+
 def qini_curve(qini: DataFrame, group_cols=()) -> DataFrame:
     """``(series, top_pct, value)``: model and random series, each starting at the origin."""
     group_cols = list(group_cols)

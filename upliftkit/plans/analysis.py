@@ -226,13 +226,14 @@ def build_report_bundle(
 
     trial = tables.trial(spark, data_dir)
     scored = scored_holdout(spark, data_dir, model_tag)
+    qini, policy = evaluation.qini_and_policy_tables(scored)
     bundle = {
         "visit_rate": effects.visit_rate(trial),
         "conversion_rate": effects.conversion_rate(trial),
         "conv_given_visit": effects.conversion_given_visit(trial),
         "decile_table": evaluation.uplift_by_bin(scored),
-        "qini_table": evaluation.qini_table(scored),
-        "policy_table": evaluation.policy_table(scored),
+        "qini_table": qini,
+        "policy_table": policy,
         "pca_df": projection.projection_sample(trial, n),
         "corr": effects.correlation_matrix(trial),
     }
