@@ -71,7 +71,7 @@ def test_policy_and_qini_tables(ten):
     assert share[100] == pytest.approx(1.0)
 
 
-def test_bin_sizes_at_reference_scale(spark):
+def test_bin_sizes_for_millions_of_rows(spark):
     n = 2_795_919
     ranks = spark.range(1, n + 1).select(F.col("id").alias("rank"))
     sizes = ranks.groupBy(evaluation.bin_of_rank(F.col("rank"), n, 5).alias("b")).count().collect()
@@ -80,7 +80,7 @@ def test_bin_sizes_at_reference_scale(spark):
     ]
 
 
-def test_qini_coefficient_of_published_curve(spark):
+def test_qini_coefficient_of_a_ten_point_curve(spark):
     curve = [1379.759153, 1713.068308, 1870.608586, 1919.777634, 2003.473419, 2009.564056,
              2017.616120, 1998.986680, 2018.393309, 2771.100175]
     rows = [(10 * (i + 1), q, q - 2771.100175 * (i + 1) / 10) for i, q in enumerate(curve)]

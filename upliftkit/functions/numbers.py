@@ -29,19 +29,12 @@ def is_finite(c: str | Column) -> Column:
     return F.coalesce(x.between(-_MAX_DOUBLE, _MAX_DOUBLE), F.lit(False))
 
 
-def is_missing(c: str | Column, is_double: bool) -> Column:
-    """Null, or NaN for a floating column."""
-    x = col_of(c)
-    return (x.isNull() | F.isnan(x)) if is_double else x.isNull()
 
 
 def all_finite(cols) -> Column:
     return reduce(lambda a, b: a & b, [is_finite(c) for c in cols])
 
 
-def trim_blanks(c: str | Column) -> Column:
-    """Strip spaces and tabs at both ends."""
-    return F.btrim(col_of(c), F.lit(" \t"))
 
 
 def trim_space(c: str | Column) -> Column:
@@ -64,7 +57,3 @@ def decimal_value(text: str | Column) -> Column:
     t = col_of(text)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, null when ``den`` is 0 or null (ANSI-safe)."""
-    return F.try_divide(num.cast("double"), den.cast("double"))

@@ -16,7 +16,6 @@ from upliftkit.schema import DEFAULT_ROLES, Roles
 VISIT_RATE = "Visit Rate"
 CONVERSION_RATE = "Conversion Rate"
 CONVERSION_GIVEN_VISIT = "Conversion | Visit"
-STAGES = (VISIT_RATE, CONVERSION_RATE, CONVERSION_GIVEN_VISIT)
 
 
 def _pct(num: str, den: str) -> str:
