@@ -38,6 +38,7 @@ CASES = {
     "capture_share": (analysis.capture_share, evaluation.CAPTURE_SHARE_SQL),
     "auc_by_arm": (analysis.auc_by_arm, evaluation.AUC_BY_ARM_SQL),
     "roc_curve": (analysis.roc_curve, evaluation.ROC_CURVE_SQL),
+    "segment_outcomes": (analysis.segment_outcomes, evaluation.SEGMENT_OUTCOMES_SQL),
     "uplift_score": (analysis.uplift_score, scores.UPLIFT_SCORE_SQL),
     "recommend_treatment": (analysis.recommend_treatment, scores.RECOMMEND_TREATMENT_SQL),
     "segment_users": (analysis.segment_users, scores.SEGMENT_USERS_SQL),

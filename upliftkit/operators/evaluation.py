@@ -495,3 +495,52 @@ def model_version_summary(scored: DataFrame, group_cols=("model_tag",), num_part
     )
     out = sizes.join(auc, group_cols, "left").join(heads, group_cols, "left").join(coef, group_cols, "left")
     return out.select(*group_cols, "users", "auc_treated", "auc_control", "q_total", "q_top10", "qini_coefficient")
+
+
+def segment_outcomes(scored: DataFrame) -> DataFrame:
+    """``(segment, users, treated_users, control_users, treated_conversion_rate, control_conversion_rate, realized_uplift)``.
+
+    Observed outcomes of each targeting segment on a holdout: the segment
+    comes from the stored probabilities, the rates (percent) and their
+    difference (percentage points) from what users actually did. Persuadable
+    users should show the largest realized uplift if the rules target well.
+    One aggregation, no ordering.
+    """
+    from upliftkit.functions import decisions
+
+    return run(
+        scored,
+        f"""
+        SELECT segment, count(1) AS users, count_if(treatment = 1) AS treated_users,
+               count_if(treatment = 0) AS control_users,
+               try_divide(100.0D * count_if(treatment = 1 AND conversion = 1), count_if(treatment = 1)) AS treated_conversion_rate,
+               try_divide(100.0D * count_if(treatment = 0 AND conversion = 1), count_if(treatment = 0)) AS control_conversion_rate,
+               try_divide(100.0D * count_if(treatment = 1 AND conversion = 1), count_if(treatment = 1))
+                 - try_divide(100.0D * count_if(treatment = 0 AND conversion = 1), count_if(treatment = 0)) AS realized_uplift
+        FROM (SELECT *, {decisions.segment_sql()} AS segment FROM {{t}})
+        GROUP BY segment
+        """,
+    )
+
+
+SEGMENT_OUTCOMES_SQL = HOLDOUT_SQL_CTE + """
+
+, seg AS (
+  SELECT *, CASE WHEN p_treated - p_control > 0.001 THEN 'Persuadable'
+                 WHEN p_treated - p_control < -0.001 AND (p_treated > 0.2 OR p_control > 0.2) THEN 'Sleeping Dog / Do Not Target'
+                 WHEN p_treated < 0.2 AND p_control < 0.2 THEN 'Lost Cause'
+                 ELSE 'Neutral / Low Impact' END AS segment
+  FROM h
+), g AS (
+  SELECT segment, count(*) AS users, count(*) FILTER (WHERE treatment = 1) AS treated_users,
+         count(*) FILTER (WHERE treatment = 0) AS control_users,
+         100.0 * count(*) FILTER (WHERE treatment = 1 AND conversion = 1)
+           / CAST(nullif(count(*) FILTER (WHERE treatment = 1), 0) AS DOUBLE) AS tr,
+         100.0 * count(*) FILTER (WHERE treatment = 0 AND conversion = 1)
+           / CAST(nullif(count(*) FILTER (WHERE treatment = 0), 0) AS DOUBLE) AS cr
+  FROM seg GROUP BY segment
+)
+SELECT segment, users, treated_users, control_users, tr AS treated_conversion_rate,
+       cr AS control_conversion_rate, tr - cr AS realized_uplift
+FROM g
+"""

@@ -257,3 +257,8 @@ def approx_qini_table(spark: SparkSession, data_dir: str, model_tag: str = DEFAU
     from upliftkit.operators import approximate
 
     return approximate.approx_qini_table(scored_holdout(spark, data_dir, model_tag))
+
+
+def segment_outcomes(spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODEL_TAG) -> DataFrame:
+    """Observed conversion rates and realized uplift of each targeting segment on a model's holdout."""
+    return evaluation.segment_outcomes(scored_holdout(spark, data_dir, model_tag))
