@@ -56,30 +56,31 @@ def _anchors(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return anchors[starts], starts.astype(np.int32), np.diff(np.append(starts, len(anchors))).astype(np.int32)
 
 
-def _settle(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order by hash and id; whether each row's hash has a smaller id before it, and whether it has several ids."""
+def _settle(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each row: whether its hash also has a smaller id, and whether it has several ids."""
     order = np.lexsort((ids, hashes))
     h, i = hashes[order], ids[order]
     new = np.concatenate([[True], h[1:] != h[:-1]]) if len(h) else np.zeros(0, bool)
     group = np.cumsum(new) - 1
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(h)) - 1
-    return order, i > i[first][group], (i[last] > i[first])[group]
+    later, shared = np.empty((2, len(h)), bool)
+    later[order], shared[order] = i > i[first][group], (i[last] > i[first])[group]
+    return later, shared
 
 
 def _seeds(min_words: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, docs = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            ids, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             found = [_anchors(t.as_py(), min_words) for t in batch.column(2)]
             at = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             anchors, starts, windows = (np.concatenate([f[i] for f in found]) for i in range(3))
-            order, later, shared = _settle(anchors, ids[at])
-            at, key = at[order], anchors[order]
+            later, shared = _settle(anchors, ids[at])
             # A row that is known to be shared and not needed to stand for its anchor goes anywhere.
-            key = np.where(later, mix(key ^ docs[at].view(np.uint64), 2), key)
-            columns = [key.view(np.int64), ids[at], docs[at], starts[order], windows[order], shared]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "id", "doc", "start", "windows", "shared"])
+            key = np.where(later, mix(anchors ^ ids[at].astype(np.uint64), 2), anchors)
+            columns = [key.view(np.int64), ids[at], copies[at], starts, windows, shared]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "id", "copy", "start", "windows", "shared"])
 
     return of
 
@@ -87,7 +88,7 @@ def _seeds(min_words: int):
 def _windows(min_words: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, docs = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            ids, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             hashes, at, starts = [], [], []
             for n, (text, runs) in enumerate(zip(batch.column(2), batch.column(3))):
                 runs = runs.values
@@ -97,22 +98,22 @@ def _windows(min_words: int):
                 starts.append(own)
                 at.append(np.full(len(own), n))
             hashes, at, starts = (np.concatenate(x) for x in (hashes, at, starts))
-            order, later, _ = _settle(hashes, ids[at])
-            open_ = order[~later]
+            later, _ = _settle(hashes, ids[at])
+            open_ = np.flatnonzero(~later)
             # Windows with an earlier copy in this batch are decided; they leave as joined passages.
-            known = np.sort(order[later])
+            known = np.flatnonzero(later)
             new = np.flatnonzero(np.append(True, (np.diff(starts[known]) != 1) | (np.diff(at[known]) != 0))) if len(known) else known
             size = np.diff(np.append(new, len(known)))
             head = known[new]
             columns = [
-                np.concatenate([hashes[open_], mix(docs[at[head]].view(np.uint64) + starts[head].astype(np.uint64), 3)]).view(np.int64),
+                np.concatenate([hashes[open_], mix(hashes[head] ^ ids[at[head]].astype(np.uint64), 3)]).view(np.int64),
                 np.concatenate([ids[at[open_]], ids[at[head]]]),
-                np.concatenate([docs[at[open_]], docs[at[head]]]),
+                np.concatenate([copies[at[open_]], copies[at[head]]]),
                 np.concatenate([starts[open_], starts[head]]).astype(np.int32),
                 np.concatenate([np.full(len(open_), min_words), size + min_words - 1]).astype(np.int32),
                 np.arange(len(open_) + len(head)) >= len(open_),
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "id", "doc", "start", "words", "known"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "id", "copy", "start", "words", "known"])
 
     return of
 
@@ -158,23 +159,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"),
-        F.xxhash64(F.col(id_col), F.col(text_col)).alias("doc"),
+        # Tells rows apart that share an id.
+        F.hash(text_col).alias("copy"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
     )
-    seeds = texts.where("id IS NOT NULL").mapInArrow(
-        _seeds(min_words), "anchor long, id long, doc long, start int, windows int, shared boolean"
+    # Both joins below read these rows in one and the same partitioning, so the texts are shuffled once.
+    placed = texts.where("id IS NOT NULL")
+    seeds = placed.mapInArrow(_seeds(min_words), "anchor long, id long, copy int, start int, windows int, shared boolean")
+    several = "shared OR min(id) OVER (PARTITION BY anchor) <> max(id) OVER (PARTITION BY anchor) AS shared"
+    seeds = seeds.selectExpr("id", "copy", "start", "windows", several)
+    places = seeds.where("shared").groupBy("id", "copy").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    windows = placed.join(places, ["id", "copy"]).select("id", "copy", "text", "runs")
+    windows = windows.mapInArrow(
+        _windows(min_words), "window long, id long, copy int, start int, words int, known boolean"
     )
-    seeds = seeds.selectExpr(
-        "doc", "start", "windows", "shared OR min(id) OVER (PARTITION BY anchor) <> max(id) OVER (PARTITION BY anchor) AS shared"
-    )
-    places = seeds.where("shared").groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = texts.join(places, "doc").select("id", "doc", "text", "runs").where("id IS NOT NULL").mapInArrow(
-        _windows(min_words), "window long, id long, doc long, start int, words int, known boolean"
-    )
-    windows = windows.selectExpr("doc", "start", "words", "known OR min(id) OVER (PARTITION BY window) < id AS known")
-    repeats = windows.where("known").groupBy("doc").agg(F.collect_list(F.struct("start", "words")).alias("repeats"))
-    cut = texts.join(repeats, "doc", "left").select("id", "text", "repeats")
-    return cut.mapInArrow(
+    windows = windows.selectExpr("id", "copy", "start", "words", "known OR min(id) OVER (PARTITION BY window) < id AS known")
+    repeats = windows.where("known").groupBy("id", "copy").agg(F.collect_list(F.struct("start", "words")).alias("repeats"))
+    cut = placed.join(repeats, ["id", "copy"], "left").select("id", "text", "repeats")
+    whole = texts.where("id IS NULL").select("id", "text", F.lit(None).cast("array<struct<start: int, words: int>>").alias("repeats"))
+    return cut.unionByName(whole).mapInArrow(
         _cut, "id long, n_words long, n_removed long, kept_text string, repeats array<struct<start: int, words: int>>"
     )
 
