@@ -157,10 +157,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     its text and is no earlier copy for others. Rows that share an id are one
     place in the order: they do not remove each other's passages.
     """
+    # Rows that share an id are told apart by their text. Ids are mostly unique, and then no shuffled row need carry that.
+    shared_ids = docs.groupBy(id_col).count().where(F.col(id_col).isNotNull() & (F.col("count") > 1))
+    copy = F.lit(0) if shared_ids.isEmpty() else F.hash(text_col)
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"),
-        # Tells rows apart that share an id.
-        F.hash(text_col).alias("copy"),
+        copy.alias("copy"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
     )
     # Both joins below read these rows in one and the same partitioning, so the texts are shuffled once.
