@@ -58,9 +58,11 @@ def _anchors(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def _settle(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of each row: whether its hash also has a smaller id, and whether it has several ids."""
+    if not len(hashes):
+        return np.zeros(0, bool), np.zeros(0, bool)
     order = np.lexsort((ids, hashes))
     h, i = hashes[order], ids[order]
-    new = np.concatenate([[True], h[1:] != h[:-1]]) if len(h) else np.zeros(0, bool)
+    new = np.concatenate([[True], h[1:] != h[:-1]])
     group = np.cumsum(new) - 1
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(h)) - 1
