@@ -35,3 +35,17 @@ def test_approx_qini_uses_a_nearby_cutoff(spark, tag):
         near = [curve[j] for j in range(max(1, k - tol), min(n, k + tol) + 1)]
         assert any(abs(q - r.incremental_conversions) < 1e-9 for q in near), (r.top_pct, k)
         assert r.random_baseline == pytest.approx(curve[n] * r.top_pct / 100)
+
+
+def test_approx_auc_with_heavily_tied_scores(spark):
+    # Two fifths of the scores are equal, and most converters lie just above them.
+    rows = []
+    for i in range(20_000):
+        tied = i % 5 < 2
+        p = 0.5 if tied else 0.5001 + i * 1e-9 if i % 5 == 2 else i / 40_000
+        rows.append((i, i % 2, int(i % 5 == 2 and i % 3 == 0 or i % 50 == 0), p, p))
+    scored = spark.createDataFrame(rows, "unit_id long, treatment int, conversion int, p_treated double, p_control double")
+    scored = scored.selectExpr("*", "p_treated - p_control AS score")
+    exact = {r.treatment: r.auc for r in evaluation.auc_by_arm(scored).collect()}
+    for r in approximate.approx_auc_by_arm(scored).collect():
+        assert abs(exact[r.treatment] - r.auc) <= 0.001

@@ -79,3 +79,11 @@ def test_split_on_tiny_tables(spark, labels):
         share = len(test) * n_c / n
         got = sum(1 for r in test if r.conversion == c)
         assert math.floor(share) <= got <= math.ceil(share)
+
+
+def test_quotas_are_exact_at_any_size():
+    from upliftkit.operators.prepare import split_quotas
+
+    assert split_quotas({0: 970_000_000_001, 1: 30_000_000_002}, 0.2) == {0: 194_000_000_001, 1: 6_000_000_000}
+    assert split_quotas({0: 3, 1: 3}, 0.5) == {0: 1, 1: 2}
+    assert split_quotas({}, 0.2) == {}

@@ -19,8 +19,14 @@ from upliftkit.operators.evaluation import QINI_PCTS, _arm_score
 
 
 def _splits(edges) -> list[float]:
-    inner = sorted({float(e) for e in edges if e is not None and math.isfinite(e)})
-    return [-math.inf, *inner, math.inf]
+    """Bucket bounds in which every edge value has a bucket of its own.
+
+    A score that many rows share is an edge, so its ties never mix with its
+    neighbours; what lies between two edges is a small share of the rows.
+    """
+    inner = {float(e) for e in edges if e is not None and math.isfinite(e)}
+    inner |= {up for e in inner if math.isfinite(up := math.nextafter(e, math.inf))}
+    return [-math.inf, *sorted(inner), math.inf]
 
 
 def approx_auc_by_arm(scored: DataFrame, n_buckets: int = 4000, accuracy: int = 100_000) -> DataFrame:

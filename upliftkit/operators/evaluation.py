@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from upliftkit.functions.sql import run
 from upliftkit.operators.holdout import HOLDOUT_SQL_CTE
-from upliftkit.operators.ordering import broadcast_if_small, grouped_running, order_rows, prefix_sums_at
+from upliftkit.operators.ordering import grouped_running, order_rows, prefix_sums_at
 
 
 
@@ -323,7 +323,7 @@ def roc_curve(scored: DataFrame, group_cols=(), num_partitions=None) -> DataFram
     r = grouped_running(d, keys, [F.col("s").desc()], ("pos", "neg"), num_partitions=num_partitions)
     w = Window.partitionBy(*keys)
     totals = d.groupBy(*keys).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    r = r.join(broadcast_if_small(totals), keys)
+    r = r.join(totals, keys)
     return r.select(
         *keys,
         F.col("s").alias("threshold"),

@@ -32,12 +32,6 @@ def default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _exclusive(col: str, w: Window) -> Column:
     return F.coalesce(F.sum(col).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
 
@@ -129,8 +123,8 @@ def grouped_running(
     """Per-group 1-based rank and inclusive running sums, in ``order_by`` order within each group.
 
     One global ordering by ``(group_cols, order_by)``; each group's start is
-    subtracted using a table with one row per group (size-checked before it
-    is broadcast).
+    subtracted using a table with one row per group, which adaptive execution
+    broadcasts when it is small.
     """
     keys = [F.col(g).asc() for g in group_cols] + list(order_by)
     ordered = order_rows(df, keys, num_partitions)
@@ -138,7 +132,7 @@ def grouped_running(
     if not group_cols:
         return rows
     starts = _group_starts(ordered, group_cols, sum_cols).drop("_size")
-    out = rows.join(broadcast_if_small(starts), group_cols)
+    out = rows.join(starts, group_cols)
     out = out.withColumn(rank_col, F.col(rank_col) - F.col("_s_n"))
     for c in sum_cols:
         out = out.withColumn(f"{prefix}{c}", F.col(f"{prefix}{c}") - F.col(f"_s_{c}"))

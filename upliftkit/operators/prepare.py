@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upliftkit.functions.sql import finite, lit, q, run
-from upliftkit.operators.ordering import broadcast_if_small
 from upliftkit.schema import DEFAULT_ROLES, Roles
 
 
@@ -53,31 +53,23 @@ def validate_features(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     return run(df, f"SELECT {q(roles.unit_id)}, {', '.join(validity_sql(roles.features))} FROM {{t}}")
 
 
-def _test_total(n: Column, test_share: float) -> Column:
-    """``ceil(share * N)`` in exact rational arithmetic."""
-    frac = Fraction(str(test_share))
-    num, den = frac.numerator, frac.denominator
-    return F.call_function("div", n * F.lit(num) + F.lit(den - 1), F.lit(den).cast("long"))
+def split_quotas(counts: dict, test_share: float) -> dict:
+    """Test rows of each class, by largest remainder, from ``{label: rows}``.
 
-
-def split_quotas(df: DataFrame, label: str, test_share: float) -> DataFrame:
-    """``(label, n_c, quota)``: test rows per class, by largest remainder.
-
-    Each class gets ``floor(T * n_c / N)``; the rows still missing to reach
-    ``T = ceil(share * N)`` go to the largest remainders, the larger label
-    first on equal remainders. All on the per-class count table.
+    The test part has ``T = ceil(share * N)`` rows. Each class gets
+    ``floor(T * n_c / N)``; the rows still missing go to the largest
+    remainders, the larger label first on equal remainders. Whole numbers keep
+    this exact for a table of any size.
     """
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
-    all_rows = Window.partitionBy()
-    n = F.sum("n_c").over(all_rows)
-    t = counts.withColumn("_N", n).withColumn("_T", _test_total(F.col("_N"), test_share))
-    t = t.withColumn("_base", F.call_function("div", F.col("_T") * F.col("n_c"), F.col("_N")))
-    t = t.withColumn("_rem", F.col("_T") * F.col("n_c") - F.col("_base") * F.col("_N"))
-    t = t.withColumn("_extra", F.col("_T") - F.sum("_base").over(all_rows))
-    by_rem = Window.orderBy(F.col("_rem").desc(), F.col(label).desc())
-    t = t.withColumn("_rk", F.row_number().over(by_rem))
-    quota = F.col("_base") + F.when(F.col("_rk") <= F.col("_extra"), 1).otherwise(0)
-    return t.select(label, "n_c", quota.alias("quota"))
+    n = sum(counts.values())
+    if not n:
+        return {}
+    total = math.ceil(Fraction(str(test_share)) * n)
+    quotas = {c: total * n_c // n for c, n_c in counts.items()}
+    order = sorted(counts, key=lambda c: (total * counts[c] % n, c is not None, c), reverse=True)
+    for c in order[: total - sum(quotas.values())]:
+        quotas[c] += 1
+    return quotas
 
 
 def split_key(unit_id: str, seed: int) -> Column:
@@ -172,7 +164,8 @@ def stratified_split(
     """
     label, uid = roles.label, roles.unit_id
     keyed = df.select(uid, label, *keep, split_key(uid, seed).alias("_h"))
-    quotas = {r[label]: (r["n_c"], r["quota"]) for r in split_quotas(df, label, test_share).collect()}
+    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    quotas = {c: (counts[c], quota) for c, quota in split_quotas(counts, test_share).items()}
     cuts = class_thresholds(keyed.select(uid, label, "_h"), label, uid, quotas)
     key = F.struct(F.col("_h"), F.col(uid))
     is_test = F.lit(False)
@@ -197,7 +190,7 @@ def balanced_weights(df: DataFrame, roles: Roles = DEFAULT_ROLES, keep=()) -> Da
     w = counts.select(
         t, y, (F.sum("_nac").over(arm) / (F.count(F.lit(1)).over(arm) * F.col("_nac"))).alias("weight")
     )
-    joined = df.select(roles.unit_id, t, y, *keep).join(broadcast_if_small(w), [t, y])
+    joined = df.select(roles.unit_id, t, y, *keep).join(w, [t, y])
     return joined.select(roles.unit_id, t, y, *keep, "weight")
 
 

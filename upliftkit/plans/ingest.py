@@ -40,6 +40,12 @@ def load_report_bundle(
     return report_store.load_report_bundle(tables.report_lines(spark, data_dir), primary, fallback)
 
 
+def load_report_tables(
+    spark: SparkSession, data_dir: str, primary: str = "store/stale", fallback: str = "local/precomputed"
+) -> DataFrame:
+    return report_store.load_report_tables(tables.report_lines(spark, data_dir), primary, fallback)
+
+
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.validate_score_requests(tables.score_requests(spark, data_dir))
 

@@ -9,6 +9,7 @@ pointer, so readers never see a mix of two bundles.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -174,6 +175,53 @@ def load_report_bundle(lines: DataFrame, primary: str = "store/stale", fallback:
     )
 
 
+def load_report_tables(lines: DataFrame, primary: str = "store/stale", fallback: str = "local/precomputed") -> DataFrame:
+    """``(table_name, location, line_no, column_name, value)``: every field of the report tables, as written.
+
+    All tables come from ``primary``, unless one fails there: its file is
+    missing, a data line has another number of fields than the header, or a
+    rate table has no data line. Then all come from ``fallback``, where only
+    tables other than the rate tables may be missing.
+    """
+    names = {f: t for t, f in BUNDLE_FILES.items()}
+    known = lines.where(F.col("location").isin(primary, fallback) & F.col("file_name").isin(*names)).select(
+        "location", "file_name", F.col("line_no").cast("int").alias("line_no"), F.split(drop_one_cr("line"), ",", -1).alias("fields")
+    )
+    filled = (F.size("fields") > 1) | (F.col("fields")[0] != "")
+    headers = known.where("line_no = 1").select("location", "file_name", F.col("fields").alias("header"))
+    data = known.where((F.col("line_no") > 1) & filled).join(headers, ["location", "file_name"])
+    state = headers.join(
+        data.groupBy("location", "file_name").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.size("fields") != F.size("header")).alias("uneven")
+        ),
+        ["location", "file_name"],
+        "left",
+    )
+    stored = {(r.location, r.file_name): r for r in state.collect()}
+
+    def failure(location: str, table: str) -> str | None:
+        found = stored.get((location, BUNDLE_FILES[table]))
+        if found is None:
+            return "does not exist"
+        if found.uneven:
+            return "has lines with another number of fields than its header"
+        return "is empty" if table in REQUIRED_TABLES and not found.n else None
+
+    location = primary
+    if any(failure(primary, t) for t in BUNDLE_FILES):
+        location = fallback
+        for t in BUNDLE_FILES:
+            why = failure(fallback, t)
+            if why and (t in REQUIRED_TABLES or why != "does not exist"):
+                raise MissingReportFile(f"report file {fallback}/{BUNDLE_FILES[t]} {why}")
+    table_name = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("file_name")]
+    fields = data.where(F.col("location") == location).select(
+        table_name.alias("table_name"), "location", "line_no", "header", F.posexplode("fields").alias("at", "value")
+    )
+    name = F.when((F.col("at") == 0) & (F.col("header")[0] == ""), "variable").otherwise(F.col("header")[F.col("at")])
+    return fields.select("table_name", "location", "line_no", name.alias("column_name"), "value")
+
+
 # Bundle folders.
 
 _POINTER = "_current"
@@ -189,7 +237,7 @@ def write_bundle(tables: dict[str, DataFrame], folder: str) -> str:
     """Write the bundle as CSV with headers and make it current in one step.
 
     The tables go to a fresh version folder; only when all are written is the
-    small pointer replaced. Earlier versions stay until removed by their owner.
+    small pointer added; the latest pointer counts. Earlier versions stay until removed by their owner.
     Tables are small (the sample is bounded by its size parameter), so each is
     written as a single file.
     """
@@ -198,7 +246,8 @@ def write_bundle(tables: dict[str, DataFrame], folder: str) -> str:
     base = f"{folder.rstrip('/')}/v-{version}"
     for name, df in tables.items():
         df.coalesce(1).write.mode("error").option("header", True).csv(f"{base}/{BUNDLE_FILES[name]}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
+    # A pointer is only ever added, so the older bundle stays in effect until the new one takes over.
+    spark.createDataFrame([(f"{time.time_ns():020d} {version}",)], "version string").coalesce(1).write.mode("append").text(
         f"{folder.rstrip('/')}/{_POINTER}"
     )
     return base
@@ -212,7 +261,7 @@ def current_bundle(spark: SparkSession, folder: str) -> str:
         raise MissingReportFile(f"no report bundle at {folder}") from err
     if not version:
         raise MissingReportFile(f"no report bundle at {folder}")
-    return f"{folder.rstrip('/')}/v-{version[0].value.strip()}"
+    return f"{folder.rstrip('/')}/v-{max(r.value for r in version).split()[-1]}"
 
 
 def read_bundle_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -237,3 +286,18 @@ def read_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All eight tables of the current bundle version in ``folder``."""
     base = current_bundle(spark, folder)
     return {name: read_bundle_table(spark, base, name) for name in BUNDLE_FILES}
+
+
+def bundle_lines(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """The current bundle in ``folder`` as report lines at ``location``, for the loaders of stored lines.
+
+    Each file is small and written in one part, whose lines are read in order.
+    """
+    base, parts = current_bundle(spark, folder), []
+    for file_name in BUNDLE_FILES.values():
+        text = spark.read.text(f"{base}/{file_name}", wholetext=True)
+        parts.append(text.select(F.lit(file_name).alias("file_name"), F.posexplode(F.split("value", "\n")).alias("at", "line")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(F.lit(location).alias("location"), "file_name", (F.col("at") + 1).alias("line_no"), "line")
