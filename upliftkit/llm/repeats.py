@@ -161,25 +161,27 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     # Rows that share an id are told apart by their text. Ids are mostly unique, and then no shuffled row need carry that.
     shared_ids = docs.groupBy(id_col).count().where(F.col(id_col).isNotNull() & (F.col("count") > 1))
-    copy = F.lit(0) if shared_ids.isEmpty() else F.hash(text_col)
+    copy = {} if shared_ids.isEmpty() else {"copy": F.hash(text_col)}
+    keys = ["id", *copy]
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"),
-        copy.alias("copy"),
+        *[c.alias(name) for name, c in copy.items()],
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
     )
     # Both joins below read these rows in one and the same partitioning, so the texts are shuffled once.
     placed = texts.where("id IS NOT NULL")
-    seeds = placed.mapInArrow(_seeds(min_words), "anchor long, id long, copy int, start int, windows int, shared boolean")
+    told_apart = F.col("copy") if copy else F.lit(0).alias("copy")
+    seeds = placed.select("id", told_apart, "text").mapInArrow(_seeds(min_words), "anchor long, id long, copy int, start int, windows int, shared boolean")
     several = "shared OR min(id) OVER (PARTITION BY anchor) <> max(id) OVER (PARTITION BY anchor) AS shared"
-    seeds = seeds.selectExpr("id", "copy", "start", "windows", several)
-    places = seeds.where("shared").groupBy("id", "copy").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = placed.join(places, ["id", "copy"]).select("id", "copy", "text", "runs")
+    seeds = seeds.selectExpr(*keys, "start", "windows", several)
+    places = seeds.where("shared").groupBy(*keys).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    windows = placed.join(places, keys).select("id", told_apart, "text", "runs")
     windows = windows.mapInArrow(
         _windows(min_words), "window long, id long, copy int, start int, words int, known boolean"
     )
-    windows = windows.selectExpr("id", "copy", "start", "words", "known OR min(id) OVER (PARTITION BY window) < id AS known")
-    repeats = windows.where("known").groupBy("id", "copy").agg(F.collect_list(F.struct("start", "words")).alias("repeats"))
-    cut = placed.join(repeats, ["id", "copy"], "left").select("id", "text", "repeats")
+    windows = windows.selectExpr(*keys, "start", "words", "known OR min(id) OVER (PARTITION BY window) < id AS known")
+    repeats = windows.where("known").groupBy(*keys).agg(F.collect_list(F.struct("start", "words")).alias("repeats"))
+    cut = placed.join(repeats, keys, "left").select("id", "text", "repeats")
     whole = texts.where("id IS NULL").select("id", "text", F.lit(None).cast("array<struct<start: int, words: int>>").alias("repeats"))
     return cut.unionByName(whole).mapInArrow(
         _cut, "id long, n_words long, n_removed long, kept_text string, repeats array<struct<start: int, words: int>>"
