@@ -9,9 +9,12 @@ shuffle a row for each word, so the work starts from seeds:
    neighbouring windows mostly share theirs, so there is about one row for
    five words. Documents are joined on these anchors, and only places whose
    anchor stands in several documents go on.
-2. *Extend.* From such an anchor the match is extended both ways by comparing
-   the windows that contain it. Windows found in an earlier document are
-   joined where they touch or overlap, which gives the maximal repeats.
+2. *Extend.* The match at an anchor is first extended both ways as far as the
+   windows around it reach. Where an earlier document has all these words, they
+   are decided at once. Only where documents continue differently around an
+   anchor are its windows compared one by one. Windows found in an earlier
+   document are joined where they touch or overlap, which gives the maximal
+   repeats.
 
 Before each shuffle a task settles what its own batch can tell: an anchor or
 window seen in several of the batch's documents is sent once, however common
@@ -29,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upliftkit.config import table_path
-from upliftkit.llm.words import hash_all, mix, roll, split_words
+from upliftkit.llm.words import hash_all, hash_runs, mix, roll, split_words
 
 #: Shortest repeat, in words.
 MIN_WORDS = 13
@@ -38,9 +41,14 @@ MIN_WORDS = 13
 ANCHOR_WORDS = 5
 
 
-def _anchors(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: the anchor, the first window's start, and the number of windows."""
-    low = mix(roll(hash_all(split_words(text)), ANCHOR_WORDS), 1)
+#: A run of windows is one number: first window << 32 | number of windows << 2 | flags.
+FOUND_EARLIER, CONTINUES_DIFFERENTLY = 2, 1
+
+
+def _anchors(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: the anchor, a hash of all the run's words, its first window and number of windows."""
+    words = hash_all(split_words(text))
+    low = mix(roll(words, ANCHOR_WORDS), 1)
     left, size = min_words - ANCHOR_WORDS + 1, 1
     done = None
     while left and len(low):
@@ -50,25 +58,25 @@ def _anchors(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         low = np.minimum(low[:-size], low[size:])
         size *= 2
     if done is None or left or not len(done[0]):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     anchors = done[0]
     starts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
-    return anchors[starts], starts.astype(np.int32), np.diff(np.append(starts, len(anchors))).astype(np.int32)
+    count = np.diff(np.append(starts, len(anchors)))
+    return anchors[starts], hash_runs(words, starts, starts + count + min_words - 1), starts, count
 
 
-def _settle(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of each row: whether its hash also has a smaller id, and whether it has several ids."""
-    if not len(hashes):
-        return np.zeros(0, bool), np.zeros(0, bool)
-    order = np.lexsort((ids, hashes))
-    h, i = hashes[order], ids[order]
-    new = np.concatenate([[True], h[1:] != h[:-1]])
-    group = np.cumsum(new) - 1
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(h)) - 1
-    later, shared = np.empty((2, len(h)), bool)
-    later[order], shared[order] = i > i[first][group], (i[last] > i[first])[group]
-    return later, shared
+def _range(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the smallest and the largest value of its group."""
+    if not len(groups):
+        return values, values
+    order = np.argsort(groups)
+    ordered = groups[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    size = np.diff(np.append(first, len(ordered)))
+    low, high = np.empty_like(values), np.empty_like(values)
+    low[order] = np.repeat(np.minimum.reduceat(values[order], first), size)
+    high[order] = np.repeat(np.maximum.reduceat(values[order], first), size)
+    return low, high
 
 
 def _seeds(min_words: int):
@@ -77,12 +85,26 @@ def _seeds(min_words: int):
             ids, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             found = [_anchors(t.as_py(), min_words) for t in batch.column(2)]
             at = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            anchors, starts, windows = (np.concatenate([f[i] for f in found]) for i in range(3))
-            later, shared = _settle(anchors, ids[at])
-            # A row that is known to be shared and not needed to stand for its anchor goes anywhere.
-            key = np.where(later, mix(anchors ^ ids[at].astype(np.uint64), 2), anchors)
-            columns = [key.view(np.int64), ids[at], copies[at], starts, windows, shared]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "id", "copy", "start", "windows", "shared"])
+            anchors, runs, starts, windows = (np.concatenate([f[i] for f in found]) for i in range(4))
+            own = ids[at]
+            earlier = own > _range(runs, own)[0]
+            (first, last), (low, high) = _range(anchors, own), _range(anchors, runs)
+            differs = (first < last) & (low < high)
+            # The first document stands for its anchor; others that continue differently meet only their equals.
+            key = np.where(own > first, runs, anchors)
+            sent = np.flatnonzero(~earlier)
+            # Runs with an earlier copy in this batch are decided; neighbours leave as one, and go anywhere.
+            known = np.flatnonzero(earlier)
+            head = known[np.flatnonzero(np.append(True, (np.diff(known) != 1) | (np.diff(at[known]) != 0)))] if len(known) else known
+            joined = np.add.reduceat(windows[known], np.searchsorted(known, head)) if len(known) else known
+            apart = mix(anchors[head] ^ own[head].astype(np.uint64), 2)
+            place = np.concatenate(
+                [starts[sent] << 32 | windows[sent] << 2 | differs[sent] * CONTINUES_DIFFERENTLY, starts[head] << 32 | joined << 2 | FOUND_EARLIER]
+            )
+            rows = np.concatenate([sent, head])
+            columns = [np.concatenate([key[sent], apart]).view(np.int64), np.concatenate([runs[sent], apart]).view(np.int64)]
+            columns += [own[rows], copies[at[rows]], place]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "run", "id", "copy", "place"])
 
     return of
 
@@ -91,24 +113,29 @@ def _windows(min_words: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            hashes, at, starts = [], [], []
-            for n, (text, runs) in enumerate(zip(batch.column(2), batch.column(3))):
-                runs = runs.values
-                first, count = (runs.field(i).to_numpy() for i in (0, 1))
-                own = np.unique(np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()))
-                hashes.append(roll(hash_all(split_words(text.as_py())), min_words)[own])
+            hashes, at, starts, earlier = [], [], [], []
+            for n, (text, places) in enumerate(zip(batch.column(2), batch.column(3))):
+                places = np.unique(places.values.to_numpy())
+                first, count, found = places >> 32, (places & 0xFFFFFFFF) >> 2, places & FOUND_EARLIER > 0
+                own = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                found = np.repeat(found, count)
+                hashes.append(np.zeros(len(own), np.uint64) if found.all() else roll(hash_all(split_words(text.as_py())), min_words)[own])
                 starts.append(own)
+                earlier.append(found)
                 at.append(np.full(len(own), n))
-            hashes, at, starts = (np.concatenate(x) for x in (hashes, at, starts))
-            later, _ = _settle(hashes, ids[at])
-            open_ = np.flatnonzero(~later)
-            # Windows with an earlier copy in this batch are decided; they leave as joined passages.
-            known = np.flatnonzero(later)
+            hashes, at, starts, earlier = (np.concatenate(x) for x in (hashes, at, starts, earlier))
+            compared = np.flatnonzero(~earlier)
+            own = ids[at[compared]]
+            earlier[compared] = own > _range(hashes[compared], own)[0]
+            open_ = np.flatnonzero(~earlier)
+            # Windows with a known earlier copy are decided; they leave as joined passages.
+            known = np.flatnonzero(earlier)
             new = np.flatnonzero(np.append(True, (np.diff(starts[known]) != 1) | (np.diff(at[known]) != 0))) if len(known) else known
             size = np.diff(np.append(new, len(known)))
             head = known[new]
+            apart = mix(ids[at[head]].astype(np.uint64) ^ mix(starts[head].astype(np.uint64)), 3)
             columns = [
-                np.concatenate([hashes[open_], mix(hashes[head] ^ ids[at[head]].astype(np.uint64), 3)]).view(np.int64),
+                np.concatenate([hashes[open_], apart]).view(np.int64),
                 np.concatenate([ids[at[open_]], ids[at[head]]]),
                 np.concatenate([copies[at[open_]], copies[at[head]]]),
                 np.concatenate([starts[open_], starts[head]]).astype(np.int32),
@@ -171,11 +198,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Both joins below read these rows in one and the same partitioning, so the texts are shuffled once.
     placed = texts.where("id IS NOT NULL")
     told_apart = F.col("copy") if copy else F.lit(0).alias("copy")
-    seeds = placed.select("id", told_apart, "text").mapInArrow(_seeds(min_words), "anchor long, id long, copy int, start int, windows int, shared boolean")
-    several = "shared OR min(id) OVER (PARTITION BY anchor) <> max(id) OVER (PARTITION BY anchor) AS shared"
-    seeds = seeds.selectExpr(*keys, "start", "windows", several)
-    places = seeds.where("shared").groupBy(*keys).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = placed.join(places, keys).select("id", told_apart, "text", "runs")
+    seeds = placed.select("id", told_apart, "text").mapInArrow(_seeds(min_words), "anchor long, run long, id long, copy int, place long")
+    seeds = seeds.select("anchor", "run", *keys, "place").repartition("anchor").sortWithinPartitions("anchor", "run")
+    earlier = f"place & {FOUND_EARLIER} > 0 OR min(id) OVER (PARTITION BY anchor, run) < id AS earlier"
+    differs = f"""max(place & {CONTINUES_DIFFERENTLY}) OVER (PARTITION BY anchor) > 0
+        OR min(id) OVER (PARTITION BY anchor) < max(id) OVER (PARTITION BY anchor)
+        AND min(run) OVER (PARTITION BY anchor) < max(run) OVER (PARTITION BY anchor) AS differs"""
+    seeds = seeds.selectExpr(*keys, "place", earlier, differs).where("earlier OR differs")
+    seeds = seeds.selectExpr(*keys, f"place >> 2 << 2 | IF(earlier, {FOUND_EARLIER}, 0) AS place")
+    places = seeds.groupBy(*keys).agg(F.collect_list("place").alias("places"))
+    windows = placed.join(places, keys).select("id", told_apart, "text", "places")
     windows = windows.mapInArrow(
         _windows(min_words), "window long, id long, copy int, start int, words int, known boolean"
     )

@@ -51,6 +51,17 @@ def roll(hashes: np.ndarray, width: int) -> np.ndarray:
             size *= 2
 
 
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start up to its end, from the words' hashes; equal runs agree wherever they stand."""
+    base = 0x9E3779B97F4A7C15 | 1
+    with np.errstate(over="ignore"):
+        up, down = (np.full(len(hashes) + 1, b, dtype=np.uint64) for b in (base, pow(base, -1, 2**64)))
+        up[0] = down[0] = 1
+        up, down = np.cumprod(up), np.cumprod(down)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes) * up[:-1])])
+        return mix((sums[ends] - sums[starts]) * down[starts], 5)
+
+
 def sql_words(text: str) -> str:
     """SQL for the array of words of a text expression; null has none."""
     return f"array_remove(split(coalesce({text}, ''), r'{GAP}'), '')"
