@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same
-from upliftkit.operators import binning, effects, evaluation, holdout, prepare, profile, scores
+from upliftkit.operators import binning, campaigns, checks, effects, evaluation, holdout, prepare, profile, scores
 from upliftkit.plans import analysis, ingest
 from upliftkit.sources import csv_export
 
@@ -39,6 +39,13 @@ CASES = {
     "auc_by_arm": (analysis.auc_by_arm, evaluation.AUC_BY_ARM_SQL),
     "roc_curve": (analysis.roc_curve, evaluation.ROC_CURVE_SQL),
     "segment_outcomes": (analysis.segment_outcomes, evaluation.SEGMENT_OUTCOMES_SQL),
+    "calibrated_uplift": (analysis.calibrated_uplift, campaigns.CALIBRATED_UPLIFT_SQL),
+    "compare_model_decisions": (analysis.compare_model_decisions, campaigns.COMPARE_MODEL_DECISIONS_SQL),
+    "choose_targeting_threshold": (analysis.choose_targeting_threshold, campaigns.CHOOSE_TARGETING_THRESHOLD_SQL),
+    "qini_uncertainty": (analysis.qini_uncertainty, campaigns.QINI_UNCERTAINTY_SQL),
+    "audit_trial_table": (analysis.audit_trial_table, checks.AUDIT_TRIAL_TABLE_SQL),
+    "randomization_check": (analysis.randomization_check, checks.RANDOMIZATION_CHECK_SQL),
+    "uplift_drivers": (analysis.uplift_drivers, checks.UPLIFT_DRIVERS_SQL),
     "uplift_score": (analysis.uplift_score, scores.UPLIFT_SCORE_SQL),
     "recommend_treatment": (analysis.recommend_treatment, scores.RECOMMEND_TREATMENT_SQL),
     "segment_users": (analysis.segment_users, scores.SEGMENT_USERS_SQL),

@@ -20,21 +20,22 @@ from upliftkit.schema import DEFAULT_ROLES, Roles
 
 @dataclass(frozen=True)
 class Components:
-    """Feature means and unit principal directions (rows), largest variance first."""
+    """Feature means and scales, and unit principal directions (rows), largest variance first."""
 
     features: tuple[str, ...]
     means: np.ndarray
+    scales: np.ndarray
     vectors: np.ndarray
     variances: np.ndarray
 
-    def project_sql(self, k: int = 2, names=("PC1", "PC2")) -> list[str]:
-        """The first ``k`` components as SQL linear expressions of the centred features."""
+    def project_sql(self, k: int = 2) -> list[str]:
+        """The first ``k`` components, ``PC1`` to ``PCk``, as SQL linear expressions of the centred features."""
         out = []
         for j in range(k):
             terms = " + ".join(
-                f"({q(f)} - ({float(m)!r}D)) * ({float(w)!r}D)" for f, m, w in zip(self.features, self.means, self.vectors[j])
+                f"({q(f)} - ({float(m)!r}D)) * ({float(w)!r}D)" for f, m, w in zip(self.features, self.means, self.vectors[j] / self.scales)
             )
-            out.append(f"{terms} AS {q(names[j])}")
+            out.append(f"{terms} AS PC{j + 1}")
         return out
 
 
@@ -48,12 +49,13 @@ def fit_components(df: DataFrame, roles: Roles = DEFAULT_ROLES, standardize: boo
 
     Two aggregations: the means, then sums of products of the centred
     features (centring first keeps the sums free of cancellation). Features
-    are centred, not scaled, unless ``standardize``. Each direction is signed
-    so that its entry of largest absolute value is positive.
+    are centred, not scaled, unless ``standardize``; a constant feature has no
+    part in any direction with variance. Each direction is signed so that its
+    entry of largest absolute value is positive.
     """
     feats = list(roles.features)
     d = len(feats)
-    first = run(df, f"SELECT count(1) AS n, {', '.join(f'avg({q(f)}) AS m{i}' for i, f in enumerate(feats))} FROM {{t}}").collect()[0]
+    first = run(df, f"SELECT count(1) AS n, {', '.join(f'IF(min({q(f)}) = max({q(f)}), min({q(f)}), avg({q(f)})) AS m{i}' for i, f in enumerate(feats))} FROM {{t}}").collect()[0]
     n = first["n"]
     means = np.array([first[f"m{i}"] if first[f"m{i}"] is not None else 0.0 for i in range(d)], dtype=float)
     centred = [f"({q(f)} - ({float(m)!r}D))" for f, m in zip(feats, means)]
@@ -65,25 +67,40 @@ def fit_components(df: DataFrame, roles: Roles = DEFAULT_ROLES, standardize: boo
             for j in range(i, d):
                 v = r[f"c{i}_{j}"]
                 cov[i, j] = cov[j, i] = 0.0 if v is None else v / (n - 1)
+    scales = np.ones(d)
     if standardize:
-        sd = np.sqrt(np.diag(cov))
-        sd[sd == 0] = 1.0
-        cov = cov / np.outer(sd, sd)
+        scales = np.sqrt(np.diag(cov))
+        scales[scales == 0] = 1.0
+        cov = cov / np.outer(scales, scales)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     vals, vecs = vals[order], vecs[:, order].T
     for j in range(d):
         if vecs[j][np.argmax(np.abs(vecs[j]))] < 0:
             vecs[j] = -vecs[j]
-    if standardize:
-        vecs = vecs / sd
-    return Components(tuple(feats), means, vecs, vals)
+    return Components(tuple(feats), means, scales, vecs, vals)
+
+
+def component_loadings(df: DataFrame, comps: Components, k: int = 3) -> DataFrame:
+    """``(component, feature, loading, variance_share)`` of the first ``k`` components; ``df`` only gives the session."""
+    total = float(comps.variances.sum())
+    rows = [
+        (j + 1, f, float(w), float(comps.variances[j]) / total if total else None)
+        for j in range(k)
+        for f, w in zip(comps.features, comps.vectors[j])
+    ]
+    return df.sparkSession.createDataFrame(rows, "component int, feature string, loading double, variance_share double")
 
 
-def pca_projection(df: DataFrame, k: int = 2, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """``(unit_id, PC1, PC2)`` for every row with finite features; repeats included."""
+def pca_projection(
+    df: DataFrame, k: int = 2, roles: Roles = DEFAULT_ROLES, standardize: bool = False, comps: Components | None = None
+) -> DataFrame:
+    """``(unit_id, PC1, ..., PCk)`` for every row with finite features; repeats included.
+
+    The components are fitted on these rows unless ``comps`` gives them.
+    """
     rows = valid_rows(df, roles)
-    comps = fit_components(rows, roles)
+    comps = comps or fit_components(rows, roles, standardize)
     return run(rows, f"SELECT {q(roles.unit_id)}, {', '.join(comps.project_sql(k))} FROM {{t}}")
 
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upliftkit.operators import binning, effects, evaluation, prepare, profile, projection, scores
+from upliftkit.config import scratch_path
+from upliftkit.operators import binning, campaigns, checks, effects, evaluation, prepare, profile, projection, scores
 from upliftkit.operators import holdout as holdout_ops
 from upliftkit.operators.holdout import DEFAULT_MODEL_TAG
 from upliftkit.plans import tables
@@ -221,7 +222,6 @@ def build_report_bundle(
     """
     from pyspark.sql import functions as F
 
-    from upliftkit.config import scratch_path
     from upliftkit.sources import report_store
 
     trial = tables.trial(spark, data_dir)
@@ -262,3 +262,51 @@ def approx_qini_table(spark: SparkSession, data_dir: str, model_tag: str = DEFAU
 def segment_outcomes(spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODEL_TAG) -> DataFrame:
     """Observed conversion rates and realized uplift of each targeting segment on a model's holdout."""
     return evaluation.segment_outcomes(scored_holdout(spark, data_dir, model_tag))
+
+
+# Campaigns.
+
+def calibrated_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.calibrated_uplift(tables.trial(spark, data_dir), tables.arm_scores(spark, data_dir))
+
+
+def compare_model_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.compare_model_decisions(tables.trial(spark, data_dir), tables.arm_scores(spark, data_dir))
+
+
+def choose_targeting_threshold(
+    spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODEL_TAG, cost: float = 0.001
+) -> DataFrame:
+    return campaigns.choose_targeting_threshold(scored_holdout(spark, data_dir, model_tag), cost)
+
+
+def qini_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.qini_uncertainty(scored_holdout(spark, data_dir, None))
+
+
+# Checks and drivers.
+
+def audit_trial_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.audit_trial_table(tables.trial(spark, data_dir))
+
+
+def randomization_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.randomization_check(tables.trial(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.feature_drift(tables.trial(spark, data_dir), tables.score_requests(spark, data_dir))
+
+
+def uplift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.uplift_drivers(tables.trial(spark, data_dir))
+
+
+def principal_components(
+    spark: SparkSession, data_dir: str, k: int = 3, standardize: bool = True, out_dir: str | None = None
+) -> DataFrame:
+    """Loadings and variance shares of the first ``k`` components; every user's place on them is written to ``out_dir``."""
+    trial = tables.trial(spark, data_dir)
+    comps = projection.fit_components(projection.valid_rows(trial), standardize=standardize)
+    projection.pca_projection(trial, k, comps=comps).write.parquet(out_dir or scratch_path(spark, "components"))
+    return projection.component_loadings(trial, comps, k)
