@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests import synthetic
 from tests.conftest import data_dir
-from upliftkit.plans import tables
+from upliftkit.plans import analysis, tables
+from upliftkit.schema import trial_schema
 from upliftkit.sources import csv_export, report_store, requests
+from upliftkit.sources.trial import SchemaMismatch
 
 HEADER = "f0,f1,f2,f3,f4,f5,f6,f7,f8,f9,f10,f11,treatment,conversion,visit,exposure"
 GOOD = "1,2,3,4,5,6,7,8,9,10,11,12"
@@ -141,3 +145,14 @@ def test_request_bodies(spark):
         assert (got[i].error is None) is ok
     parsed = requests.parse_requests(df).where("request_id = 2").collect()[0]
     assert parsed.f3 == 3.5 and parsed.f11 == 11.5
+
+
+@pytest.mark.parametrize("fault", [lambda df: df.drop("visit"), lambda df: df.withColumn("visit", F.col("visit").cast("long"))])
+def test_one_faulty_file_fails_the_trial_table(spark, tmp_path, fault):
+    good = spark.createDataFrame(synthetic.experiment(60), trial_schema()).coalesce(1)
+    path = str(tmp_path / "ad_trial.parquet")
+    good.write.parquet(path)
+    assert analysis.read_trial_table(spark, str(tmp_path)).count() == 60
+    fault(good).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="visit"):
+        analysis.read_trial_table(spark, str(tmp_path))

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upliftkit.config import scratch_path
+from upliftkit.config import scratch_path, table_path
 from upliftkit.operators import binning, campaigns, checks, effects, evaluation, prepare, profile, projection, scores
 from upliftkit.operators import holdout as holdout_ops
 from upliftkit.operators.holdout import DEFAULT_MODEL_TAG
 from upliftkit.plans import tables
+from upliftkit.sources import trial as trial_source
 
 
 # Treatment effects over the whole experiment.
@@ -169,7 +170,7 @@ def segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 # Training-set preparation.
 
 def read_trial_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.trial(spark, data_dir)
+    return trial_source.read_trial_table(spark, table_path(data_dir, "ad_trial"), every_file=True)
 
 
 def select_features(spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODEL_TAG) -> DataFrame:

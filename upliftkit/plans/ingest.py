@@ -57,4 +57,4 @@ def request_error_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 
     base = out_dir or scratch_path(spark, "request-errors")
     stream_jobs.request_error_counts(spark, stream_path(data_dir, "score_requests"), f"{base}/counts", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/counts")
+    return stream_jobs.read_counts(spark, f"{base}/counts", stream_jobs.ERROR_COUNTS)

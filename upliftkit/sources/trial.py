@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,11 +45,26 @@ def read_table(spark: SparkSession, path: str, expected) -> DataFrame:
     return check_schema(df, expected, path)
 
 
-def read_trial_table(spark: SparkSession, path: str, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+def check_files(spark: SparkSession, path: str, expected) -> None:
+    """Check each file of a table by its own footer.
+
+    Spark takes a table's schema from some of its files and fills a column that
+    others lack with nulls; this names the file instead.
+    """
+    files = [unquote(f) for f in spark.read.parquet(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda f: check_schema(spark.read.parquet(f), expected, f), files))
+
+
+def read_trial_table(spark: SparkSession, path: str, roles: Roles = DEFAULT_ROLES, every_file: bool = False) -> DataFrame:
     """The experiment table: every row unchanged, columns in declared order.
 
     Null, NaN and infinite features are kept; nothing is dropped, deduplicated
     or reordered. Fails naming ``path`` when it cannot be read, and names the
-    column when one is missing or has another type.
+    column when one is missing or has another type; with ``every_file`` also
+    when only one of the table's files is at fault.
     """
-    return read_table(spark, path, trial_schema(roles))
+    table = read_table(spark, path, trial_schema(roles))
+    if every_file:
+        check_files(spark, path, trial_schema(roles))
+    return table
