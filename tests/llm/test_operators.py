@@ -275,3 +275,10 @@ def test_empty_tables(spark):
     assert quality_rules.quality_rules(empty).count() == 0
     assert mixing.mixed_documents(empty).count() == 0
     assert surrogates.with_surrogates(empty, "k").count() == 0
+
+
+def test_letters_of_an_unknown_script_still_get_a_language():
+    model = language.LanguageModel.learn([("aa", "kalo", 5), ("bb", "mire", 5)])
+    found = model.label(["\u0531\u0532\u0533 \u0534\u0535", "12 34 !", None, "kalo kalo"])
+    assert [r["lang"] in ("aa", "bb") for r in found] == [True, False, False, True]
+    assert all(0 <= r["score"] <= 1 for r in found)

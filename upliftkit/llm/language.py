@@ -112,8 +112,11 @@ class LanguageModel:
             letters.append(own[1])
             words.append(len(own[1]))
         for i, path, weight in zip(chunk, _best_paths(scores, words), letters):
-            if not weight.any() or not any(c.isalpha() for c in texts[i]):
+            if not len(path) or not any(c.isalpha() for c in texts[i]):
                 continue
+            if not weight.any():
+                # Letters of other scripts only: every word counts alike.
+                weight = np.ones(len(path))
             share = np.bincount(path, weights=weight, minlength=len(self.languages)) / weight.sum()
             best = int(share.argmax())
             cuts = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(path)]
