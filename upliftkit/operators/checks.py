@@ -82,7 +82,9 @@ def feature_drift(trial: DataFrame, requests: DataFrame, features=FEATURES) -> D
     values up to any number (Kolmogorov-Smirnov). Only valid requests count,
     redeliveries once.
     """
-    live = parse_requests(requests.select("request_id", "body").distinct(), features).where("is_valid")
+    # One struct for all values, aggregated after parsing: otherwise each value would parse the body again.
+    parsed = parse_requests(requests.select("request_id", "body"), features)
+    live = parsed.groupBy("request_id", "body").agg(F.min(F.struct("is_valid", *features)).alias("r")).select("r.*").where("is_valid")
     both = _values(trial, features, "1 AS t, 0 AS r").unionByName(_values(live, features, "0 AS t, 1 AS r"))
     counts = both.groupBy("feature", "value").agg(F.sum("t").alias("t"), F.sum("r").alias("r"))
     return run(
