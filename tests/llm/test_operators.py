@@ -248,6 +248,19 @@ def test_license_notices_are_placed():
     assert found[0][0]["start"] == 3 and found[0][0]["contained"] == 1.0
 
 
+def test_license_notices_of_a_few_words_are_found():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    long = "All rights reserved. No part of this publication may be reproduced without permission."
+    found = index.find(["Some text. All rights reserved.", "all rights reserved", long, "all the rights are reserved", "rights reserved"])
+    assert [[(f["license"], f["start"], f["words"]) for f in x] for x in found] == [
+        [("Proprietary", 2, 3)],
+        [("Proprietary", 0, 3)],
+        [("Proprietary", 0, 13)],
+        [],
+        [],
+    ]
+
+
 PAGE = """<html><head><title>No</title></head><body><header>Site</header><nav><a href=x>Home</a></nav>
 <div class="cookie-notice">We use cookies</div><{0}><h1>A  title</h1><p>First&nbsp;part &amp; more of a long
 paragraph that has many words<br>in it.<p>Short.<div class="ad">Buy</div><p>Last <b>bold</b> part of the text, long enough to count.

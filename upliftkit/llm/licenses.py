@@ -8,6 +8,8 @@ its shingles with a template (Jaccard) is retrieved with a probability of
 1 - (1 - 0.8 ** ROWS) ** BANDS = 0.9999. A retrieved template counts when the
 window really holds at least ``CONTAINED`` of its shingles.
 
+A notice of fewer than five words is one shingle as wide as itself.
+
 Minima over windows of any length come from minima over lengths that double,
 so a text is passed over a few times for each signature row, whatever the
 number of templates.
@@ -51,6 +53,7 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     ("Proprietary", "All rights reserved. No part of this publication may be reproduced without permission"),
+    ("Proprietary", "All rights reserved"),
 ]
 
 FOUND = "array<struct<license: string, template: int, start: int, words: int, contained: double>>"
@@ -70,32 +73,44 @@ class TemplateIndex:
     """Finds ``templates`` (license, text) in texts."""
 
     def __init__(self, templates: list[tuple[str, str]]):
-        self.templates = [(name, roll(hash_all(_tokens(text)), SHINGLE)) for name, text in templates]
-        if any(not len(s) for _, s in self.templates):
-            raise ValueError(f"A template needs at least {SHINGLE} words.")
-        self.lengths = sorted({len(s) for _, s in self.templates})
-        # For each length and band, the templates by band value, and a table that most other values fail.
-        self.bands: dict[tuple[int, int], tuple[np.ndarray, dict[int, list[int]]]] = {}
-        for n, (_, shingles) in enumerate(self.templates):
+        self.templates: list[tuple[str, int, np.ndarray]] = []
+        # For each shingle width, the template lengths in shingles.
+        self.lengths: dict[int, list[int]] = {}
+        # For each width, length and band, the templates by band value, and a table that most other values fail.
+        self.bands: dict[tuple[int, int, int], tuple[np.ndarray, dict[int, list[int]]]] = {}
+        for n, (name, text) in enumerate(templates):
+            hashes = hash_all(_tokens(text))
+            if not len(hashes):
+                raise ValueError("A template needs at least one word.")
+            width = min(SHINGLE, len(hashes))
+            shingles = roll(hashes, width)
+            self.templates.append((name, width, shingles))
+            self.lengths[width] = sorted({len(shingles), *self.lengths.get(width, ())})
             for band in range(BANDS):
                 value = sum(int(mix(shingles, band * ROWS + r).min()) * (2 * r + 1) for r in range(ROWS)) % 2**64
-                quick, exact = self.bands.setdefault((len(shingles), band), (np.zeros(1 << 16, dtype=bool), {}))
+                quick, exact = self.bands.setdefault((width, len(shingles), band), (np.zeros(1 << 16, dtype=bool), {}))
                 quick[value & 0xFFFF] = True
                 exact.setdefault(value, []).append(n)
 
     def find(self, texts: list[str | None]) -> list[list[dict]]:
         """Templates in each text with their place; of overlapping hits of one template the fullest.
 
+        A notice inside a longer one of the same license is part of that one.
         Texts are laid end to end, so that short ones share each pass.
         """
-        shingles = [roll(hash_all(_tokens(t)), SHINGLE) if t else np.zeros(0, np.uint64) for t in texts]
+        hashes = [hash_all(_tokens(t)) if t else np.zeros(0, np.uint64) for t in texts]
+        best: list[dict[tuple[int, int], dict]] = [{} for _ in texts]
+        for width in self.lengths:
+            self._find_by_width(width, [roll(h, width) for h in hashes], best)
+        return [_outermost(list(found.values())) for found in best]
+
+    def _find_by_width(self, width: int, shingles: list[np.ndarray], best: list[dict[tuple[int, int], dict]]) -> None:
         ends = np.cumsum([len(s) for s in shingles])
         line = np.concatenate([*shingles, np.zeros(0, np.uint64)])
-        best: list[dict[tuple[int, int], dict]] = [{} for _ in texts]
         for at in range(0, len(line), _PART):
             # Parts overlap by the longest template, so none is cut.
-            for n, start in sorted(self._retrieve(line[at : at + _PART + self.lengths[-1]])):
-                name, template = self.templates[n]
+            for n, start in sorted(self._retrieve(width, line[at : at + _PART + self.lengths[width][-1]])):
+                name, _, template = self.templates[n]
                 start += at
                 of = int(np.searchsorted(ends, start, side="right"))
                 contained = float(np.isin(template, line[start : min(start + len(template), ends[of])]).mean())
@@ -104,17 +119,18 @@ class TemplateIndex:
                 start -= int(ends[of]) - len(shingles[of])
                 near = next((k for k in best[of] if k[0] == n and start - k[1] < len(template)), (n, start))
                 if near not in best[of] or best[of][near]["contained"] < contained:
-                    words = len(template) + SHINGLE - 1
+                    words = len(template) + width - 1
                     best[of][near] = {"license": name, "template": n, "start": start, "words": words, "contained": contained}
-        return [sorted(found.values(), key=lambda f: (f["start"], f["template"])) for found in best]
 
-    def _retrieve(self, shingles: np.ndarray) -> set[tuple[int, int]]:
+    def _retrieve(self, width: int, shingles: np.ndarray) -> set[tuple[int, int]]:
         found = set()
-        for band in range(BANDS):
+        lengths = self.lengths[width]
+        # Windows of one shingle are equal or share nothing, so one band tells.
+        for band in range(BANDS if lengths[-1] > 1 else 1):
             values: dict[int, np.ndarray] = {}
             for r in range(ROWS):
                 low, size = mix(shingles, band * ROWS + r), 1
-                for length in self.lengths:
+                for length in lengths:
                     while 2 * size <= length and len(low) > size:
                         low = np.minimum(low[:-size], low[size:])
                         size *= 2
@@ -123,12 +139,23 @@ class TemplateIndex:
                         least = np.minimum(low[:ends], low[length - size : length - size + ends]) * np.uint64(2 * r + 1)
                         values[length] = values[length] + least if length in values else least
             for length, value in values.items():
-                quick, exact = self.bands[length, band]
+                quick, exact = self.bands[width, length, band]
                 for start in np.flatnonzero(quick[(value & np.uint64(0xFFFF)).astype(np.int64)]).tolist():
                     found.update((n, start) for n in exact.get(int(value[start]), ()))
         return found
 
 
+def _outermost(found: list[dict]) -> list[dict]:
+    """``found`` in order of place, without notices that lie inside another of their license."""
+    kept, reach = [], {}
+    for f in sorted(found, key=lambda f: (f["start"], -f["words"], f["template"])):
+        end = f["start"] + f["words"]
+        if end > reach.get(f["license"], 0):
+            reach[f["license"]] = end
+            kept.append(f)
+    return sorted(kept, key=lambda f: (f["start"], f["template"]))
+
+
 @lru_cache(maxsize=1)
 def _index(templates: tuple[tuple[str, str], ...]) -> TemplateIndex:
     return TemplateIndex(list(templates))
