@@ -186,6 +186,16 @@ def test_colliding_surrogates_are_told_apart(spark):
     assert len({r.text for r in out}) == 120
 
 
+def test_values_with_few_surrogates_get_longer_ones(spark):
+    # Invented addresses and numbers: more one-letter names than letters, and phone numbers without separators.
+    rows = [(i, f"a@x{i}.example") for i in range(60)] + [(100, "Call +442071234567 now"), (101, "Call +12125550187 now")]
+    out = {r.doc_id: r.text for r in surrogates.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "k1").collect()}
+    assert len(set(out.values())) == 62
+    assert all(re.fullmatch(r"[a-z]\d*@example\.net", out[i]) for i in range(60))
+    assert re.fullmatch(r"Call \+44\d{10} now", out[100]) and "2071234567" not in out[100]
+    assert re.fullmatch(r"Call \+1\d{10} now", out[101]) and "2125550187" not in out[101]
+
+
 def test_benchmark_items_are_found_despite_edits(spark):
     rng = random.Random(3)
     items = [(i, prose(rng, 40)) for i in range(5)] + [(7, None), (8, "")]

@@ -41,6 +41,12 @@ SYLLABLES = {
     "cyrillic": "ба бе бо ва ве во га го да де до за ка ке ко ла ле ло ма ме мо на не но па пе ра ре ро са се со та те то",
 }
 
+#: Country code of a phone number, which its surrogate keeps.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
+#: Attempts that keep a value's length; later ones add a character each, so there is always a free surrogate.
+SAME_LENGTH = 4
+
 #: Patterns by kind. Of two that match at one place, the earlier wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -91,15 +97,16 @@ def surrogate_sql(kind: str, value: str, attempt: str, key: str) -> str:
             ELSE c END"""
         return f"array_join(transform(split({text}, ''), (c, i) -> {letter}), '')"
 
+    longer = f"repeat('0', greatest(0, {attempt} - {SAME_LENGTH - 1}))"
     octets = ", ".join(f"conv(substr(d, {2 * i + 1}, 2), 16, 10)" for i in range(4))
     return f"""element_at(transform(array({digest}), d -> CASE
-        WHEN {kind} = 'email' THEN concat({same_form(f"substring_index({value}, '@', 1)")}, '@example.net')
+        WHEN {kind} = 'email' THEN concat({same_form(f"concat(substring_index({value}, '@', 1), {longer})")}, '@example.net')
         WHEN {kind} = 'ip' THEN concat_ws('.', {octets})
         WHEN {kind} = 'phone' AND {value} RLIKE r'^\\+' THEN
-            concat(regexp_extract({value}, r'^\\+\\d+', 0), {same_form(f"regexp_replace({value}, r'^[+][0-9]+', '')")})
+            concat(regexp_extract({value}, r'{COUNTRY_CODE}', 0), {same_form(f"concat(regexp_replace({value}, r'{COUNTRY_CODE}', ''), {longer})")})
         WHEN {kind} IN ('female', 'male', 'surname') THEN
             IF({value} RLIKE r'\\p{{IsCyrillic}}', {name('cyrillic')}, {name('latin')})
-        ELSE {same_form(value)} END), 1)"""
+        ELSE {same_form(f"concat({value}, {longer})")} END), 1)"""
 
 
 def _kind_sql(hit: str) -> str:
