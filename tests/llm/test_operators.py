@@ -196,6 +196,21 @@ def test_values_with_few_surrogates_get_longer_ones(spark):
     assert re.fullmatch(r"Call \+1\d{10} now", out[101]) and "2125550187" not in out[101]
 
 
+def test_people_with_different_given_names_stay_different(spark):
+    # Invented people: every listed name and as many others, all with one surname.
+    rows, genders = [], {"Mrs.": "female", "Mr.": "male", "Г-жа": "female", "Г-н": "male"}
+    for title, gender in genders.items():
+        script = "latin" if title.endswith(".") else "cyrillic"
+        listed = surrogates.GIVEN_NAMES[gender, script].split()
+        surname = "Smith" if script == "latin" else "Петров"
+        rows += [(f"{title} {n} {surname}", title, n) for n in [*listed, *(n + n[1:] for n in listed)]]
+    out = surrogates.with_surrogates(spark.createDataFrame(rows, "text string, title string, given string"), "k1").collect()
+    names = {(r.title, r.given): r.text.split(" ")[1] for r in out}
+    assert len(set(names.values())) == len(rows)
+    assert not set(names.values()) & {r[2] for r in rows}
+    assert all(bool(re.fullmatch("[А-Яа-я]+", n)) == title.startswith("Г") for (title, _), n in names.items())
+
+
 def test_benchmark_items_are_found_despite_edits(spark):
     rng = random.Random(3)
     items = [(i, prose(rng, 40)) for i in range(5)] + [(7, None), (8, "")]

@@ -35,7 +35,18 @@ GIVEN_NAMES = {
     ("male", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Игорь Максим Олег Павел Роман",
 }
 
-#: Syllables of made-up surnames.
+#: Endings of made-up given names, which tell their gender; they come into use when the listed names are taken.
+ENDINGS = {
+    ("female", "latin"): "lia na nia ra ria sa tta via",
+    ("male", "latin"): "bert din lf mar nd rik ston vin",
+    ("female", "cyrillic"): "лия на ния ра рия са та вия",
+    ("male", "cyrillic"): "берт дин льф мар нд рик стон вин",
+}
+
+#: Kinds of name parts. No two of them share a surrogate, whatever their kinds.
+NAME_KINDS = "'female', 'male', 'surname'"
+
+#: Syllables of made-up names.
 SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga go ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se so ta te to va ve vo",
     "cyrillic": "ба бе бо ва ве во га го да де до за ка ке ко ла ле ло ма ме мо на не но па пе ра ре ро са се со та те то",
@@ -79,10 +90,16 @@ def surrogate_sql(kind: str, value: str, attempt: str, key: str) -> str:
 
     def name(script: str) -> str:
         syllables = [_choice(SYLLABLES[script], "d", i) for i in range(4)]
-        # Later attempts make longer surnames, so there is always a free one.
-        surname = f"initcap(concat({', '.join(syllables)}, substr(translate(d, '0123456789', 'bdfgklmnrs'), 40, {attempt})))"
-        female, male = (_choice(GIVEN_NAMES[g, script], "d", 5) for g in ("female", "male"))
-        return f"CASE {kind} WHEN 'female' THEN {female} WHEN 'male' THEN {male} ELSE {surname} END"
+        # Later attempts make longer names, so there is always a free one.
+        more = f"""array_join(transform(filter(split(substr(d, 65, {attempt}), ''), c -> c != ''), c -> element_at(
+            split('{SYLLABLES[script]}', ' '), CAST(conv(c, 16, 10) AS INT) + 1)), '')"""
+        surname = f"initcap(concat({', '.join(syllables)}, {more}))"
+
+        def given(gender: str) -> str:
+            made_up = f"initcap(concat({syllables[0]}, {more}, {_choice(ENDINGS[gender, script], 'd', 4)}))"
+            return f"IF({attempt} = 0, {_choice(GIVEN_NAMES[gender, script], 'd', 5)}, {made_up})"
+
+        return f"CASE {kind} WHEN 'female' THEN {given('female')} WHEN 'male' THEN {given('male')} ELSE {surname} END"
 
     # Each digit or letter is replaced by one of its class; tokens keep to hexadecimal digits where they had only those.
     hexadecimal = f"{value} RLIKE '^([0-9a-f]+|[0-9A-F]+)$'"
@@ -125,21 +142,21 @@ def _parts_sql(hits: str) -> str:
 
 def _colliding(values: DataFrame, key: str) -> DataFrame:
     """The values whose first surrogate is taken, with the attempt that gives each a free one."""
-    taken = values.select("kind", F.col("value").alias("surrogate"))
+    # Name parts are told apart across their kinds, other values within theirs.
+    among = F.expr(f"IF(kind IN ({NAME_KINDS}), 'name', kind)").alias("among")
+    taken = values.select(among, F.col("value").alias("surrogate"))
     open_, settled, attempt = values, None, 0
     while True:
-        tried = open_.withColumn("surrogate", F.expr(surrogate_sql("kind", "value", str(attempt), key)))
-        if attempt == 0:
-            # Given names are drawn from short lists, so different people may share them, as in life.
-            tried = tried.where("kind NOT IN ('female', 'male')")
-        free = tried.join(taken, ["kind", "surrogate"], "left_anti")
-        first = free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")).withColumn("attempt", F.lit(attempt)).checkpoint()
+        tried = open_.select("*", among, F.expr(surrogate_sql("kind", "value", str(attempt), key)).alias("surrogate")).checkpoint()
+        free = tried.join(taken, ["among", "surrogate"], "left_anti")
+        first = free.groupBy("among", "surrogate").agg(F.min(F.struct("value", "kind")).alias("of"))
+        first = first.select("among", "surrogate", "of.kind", "of.value", F.lit(attempt).alias("attempt")).checkpoint()
         open_ = tried.select("kind", "value").join(first, ["kind", "value"], "left_anti").checkpoint()
         if attempt:
             settled = first if settled is None else settled.unionByName(first)
         if open_.isEmpty():
-            return first.limit(0) if settled is None else settled
-        taken = taken.unionByName(first.select("kind", "surrogate"))
+            return (first.limit(0) if settled is None else settled).select("kind", "value", "attempt")
+        taken = taken.unionByName(first.select("among", "surrogate"))
         attempt += 1
 
 
