@@ -196,6 +196,27 @@ def test_values_with_few_surrogates_get_longer_ones(spark):
     assert re.fullmatch(r"Call \+1\d{10} now", out[101]) and "2125550187" not in out[101]
 
 
+def test_every_mention_of_a_name_is_replaced(spark):
+    # Invented people.
+    text = (
+        "Mr. John Smith called. Smith said John's friend is out. Dr. Anna O'Neill met Frau Prof. Anna O'Neill; "
+        "O'Neill and Smithson left. Prof. Lee came."
+    )
+    rows = [(1, text), (2, "Smith and Lee are not known here.")]
+    out = {r.doc_id: r for r in surrogates.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "k1").collect()}
+    form = (
+        r"Mr\. (\w+) (\w+) called\. (\w+) said (\w+)'s friend is out\. Dr\. (\w+) (\w+) met Frau Prof\. (\w+) (\w+); "
+        r"(\w+) and Smithson left\. Prof\. (\w+) came\."
+    )
+    found = re.fullmatch(form, out[1].text)
+    assert found
+    john, smith, smith2, john2, anna, neill, anna2, neill2, neill3, lee = found.groups()
+    assert (john, smith, anna, neill, neill) == (john2, smith2, anna2, neill2, neill3)
+    assert anna in surrogates.GIVEN_NAMES["female", "latin"].split()
+    assert len({john, smith, anna, neill, lee, "John", "Smith", "Anna", "Lee"}) == 9
+    assert (out[1].n_replaced, out[2].n_replaced, out[2].text) == (7, 0, rows[1][1])
+
+
 def test_people_with_different_given_names_stay_different(spark):
     # Invented people: every listed name and as many others, all with one surname.
     rows, genders = [], {"Mrs.": "female", "Mr.": "male", "Г-жа": "female", "Г-н": "male"}

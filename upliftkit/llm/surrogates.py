@@ -1,8 +1,8 @@
 """Replace personal data in text by surrogates: made-up values of the same kind and form.
 
 E-mail addresses, phone numbers, card and account numbers, network addresses,
-access tokens and names after a form of address are found by patterns. Each
-gets a value derived from a secret key and the original alone, so one original
+access tokens and names after a form of address are found by patterns, and so
+is every other mention of such a name in the same text. Each gets a value derived from a secret key and the original alone, so one original
 has the same surrogate wherever it stands (coreference), and nobody without
 the key can go back. Digits stay digits and letters stay letters of their
 case; a given name stays of its gender and script.
@@ -24,15 +24,24 @@ from pyspark.sql import functions as F
 from upliftkit.config import checkpoint_root, table_path
 
 #: Forms of address, which tell that a name follows and its gender.
-FEMALE_ADDRESS = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Г-жа|г-жа|Госпожа|госпожа"
+FEMALE_ADDRESS = "Mrs|Ms|Miss|Dra|Frau|Madame|Mme|Señora|Sra|Signora|Г-жа|г-жа|Госпожа|госпожа"
 MALE_ADDRESS = "Mr|Herr|Monsieur|Señor|Sr|Signor|Г-н|г-н|Господин|господин"
 
+#: Titles of either gender.
+TITLES = "Dr|Prof|Doctor|Professor|Doktor|Docteur|Professeur|Д-р|д-р|Доктор|доктор|Проф|проф|Профессор|профессор"
+
+#: One or more forms of address, as in "Frau Dr. ", and a part of a name, without a possessive "'s".
+ADDRESS = rf"(?:(?:{FEMALE_ADDRESS}|{MALE_ADDRESS}|{TITLES})\.? )++"
+NAME_PART = r"\p{Lu}(?:\p{L}|['’-](?=\p{L}{2}))+"
+
 #: Given names by gender and script, for surrogates.
 GIVEN_NAMES = {
     ("female", "latin"): "Ada Alma Anna Carla Clara Elena Emma Eva Flora Greta Irene Julia Laura Lena Maria Marta Nina Nora Olga Paula Rosa Sara Tina Vera",
     ("male", "latin"): "Adam Albert Anton Bruno Carl David Emil Erik Felix Frank Hugo Ivan Jonas Leo Lukas Mario Martin Max Oscar Paul Peter Robert Simon Victor",
     ("female", "cyrillic"): "Алла Анна Вера Галина Дарья Елена Инна Ирина Лидия Мария Нина Ольга",
     ("male", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Игорь Максим Олег Павел Роман",
+    ("either", "latin"): "Alexis Ariel Blair Casey Chris Dana Jamie Jordan Kim Morgan Noel Quinn Robin Sascha Taylor Toni",
+    ("either", "cyrillic"): "Валя Женя Паша Саша Слава Шура",
 }
 
 #: Endings of made-up given names, which tell their gender; they come into use when the listed names are taken.
@@ -41,10 +50,12 @@ ENDINGS = {
     ("male", "latin"): "bert din lf mar nd rik ston vin",
     ("female", "cyrillic"): "лия на ния ра рия са та вия",
     ("male", "cyrillic"): "берт дин льф мар нд рик стон вин",
+    ("either", "latin"): "lou ly mi nel ri rin ris sha",
+    ("either", "cyrillic"): "лу ли ми нель ри рин рис ша",
 }
 
 #: Kinds of name parts. No two of them share a surrogate, whatever their kinds.
-NAME_KINDS = "'female', 'male', 'surname'"
+NAME_KINDS = "'female', 'male', 'either', 'surname'"
 
 #: Syllables of made-up names.
 SYLLABLES = {
@@ -67,14 +78,13 @@ PATTERNS = {
     "phone": r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<![\d\p{L}])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     "card": r"(?<![\d.,-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<!\p{{L}})(?:{FEMALE_ADDRESS}|{MALE_ADDRESS})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<!\p{{L}}){ADDRESS}{NAME_PART}(?: {NAME_PART})?",
 }
 ANY = "|".join(PATTERNS.values())
 
 #: Every hit holds one of these; most texts hold none, which one quick pass tells.
-HINT = (
-    r"[@0-9]|(?<!\p{L})(?:M(?:rs?|s|iss|adame|me|onsieur)|Frau|Herr|S(?:eñora?|ra?|ignora?)|[Гг](?:-(?:жа|н)|оспо(?:жа|дин)))[. ]"
-)
+_ADDRESSES = f"{FEMALE_ADDRESS}|{MALE_ADDRESS}|{TITLES}"
+HINT = rf"[@0-9]|(?=[{''.join(sorted({a[0] for a in _ADDRESSES.split('|')}))}])(?<!\p{{L}})(?:{_ADDRESSES})[. ]"
 
 
 def _choice(words: str, digest: str, skip: int) -> str:
@@ -99,7 +109,8 @@ def surrogate_sql(kind: str, value: str, attempt: str, key: str) -> str:
             made_up = f"initcap(concat({syllables[0]}, {more}, {_choice(ENDINGS[gender, script], 'd', 4)}))"
             return f"IF({attempt} = 0, {_choice(GIVEN_NAMES[gender, script], 'd', 5)}, {made_up})"
 
-        return f"CASE {kind} WHEN 'female' THEN {given('female')} WHEN 'male' THEN {given('male')} ELSE {surname} END"
+        genders = " ".join(f"WHEN '{g}' THEN {given(g)}" for g in ("female", "male", "either"))
+        return f"CASE {kind} {genders} ELSE {surname} END"
 
     # Each digit or letter is replaced by one of its class; tokens keep to hexadecimal digits where they had only those.
     hexadecimal = f"{value} RLIKE '^([0-9a-f]+|[0-9A-F]+)$'"
@@ -121,7 +132,7 @@ def surrogate_sql(kind: str, value: str, attempt: str, key: str) -> str:
         WHEN {kind} = 'ip' THEN concat_ws('.', {octets})
         WHEN {kind} = 'phone' AND {value} RLIKE r'^\\+' THEN
             concat(regexp_extract({value}, r'{COUNTRY_CODE}', 0), {same_form(f"concat(regexp_replace({value}, r'{COUNTRY_CODE}', ''), {longer})")})
-        WHEN {kind} IN ('female', 'male', 'surname') THEN
+        WHEN {kind} IN ({NAME_KINDS}) THEN
             IF({value} RLIKE r'\\p{{IsCyrillic}}', {name('cyrillic')}, {name('latin')})
         ELSE {same_form(f"concat({value}, {longer})")} END), 1)"""
 
@@ -131,13 +142,48 @@ def _kind_sql(hit: str) -> str:
     return f"CASE {cases} ELSE 'card' END"
 
 
-def _parts_sql(hits: str) -> str:
-    """SQL for the parts ``(kind, value)`` of an array of hits: a name has a given name and a surname, others are whole."""
-    gender = f"IF(h RLIKE '^({FEMALE_ADDRESS})[. ]', 'female', 'male')"
-    names = "split(regexp_replace(h, r'^[^ ]+ ', ''), ' ')"
-    return f"""flatten(transform({hits}, h -> transform(array({_kind_sql('h')}), k -> IF(k = 'name',
-        transform({names}, (v, i) -> named_struct('kind', IF(i = size({names}) - 1, 'surname', {gender}), 'value', v)),
-        array(named_struct('kind', k, 'value', h))))[0]))"""
+def _name_parts_sql(hit: str) -> str:
+    """SQL for the parts ``(kind, value)`` of a name with its forms of address: a given name and a surname, or a surname."""
+    gender = f"""CASE WHEN a RLIKE '(^| )({FEMALE_ADDRESS})[. ]' THEN 'female' WHEN a RLIKE '(^| )({MALE_ADDRESS})[. ]' THEN 'male'
+        ELSE 'either' END"""
+    return f"""transform(array(regexp_extract({hit}, r"^{ADDRESS}", 0)), a -> transform(array(split(substr({hit}, length(a) + 1), ' ')),
+        names -> transform(names, (v, i) -> named_struct('kind', IF(i = size(names) - 1, 'surname', {gender}), 'value', v)))[0])[0]"""
+
+
+def _with_hits(docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with what is to be replaced.
+
+    Adds ``_pattern``, which finds the hits of the text, ``_hits``, and
+    ``_parts``, the parts ``(kind, value)`` of each hit.
+    """
+    # A given name after a title takes the gender that the same text gives it elsewhere.
+    gendered = "get(filter(_names, n -> n.value = p.value AND n.kind IN ('female', 'male')), 0)"
+    return (
+        docs.withColumn(
+            "_found",
+            F.expr(f"""IF(`{text_col}` RLIKE r'{HINT}', regexp_extract_all(`{text_col}`, r"{ANY}", 0), CAST(array() AS ARRAY<STRING>))"""),
+        )
+        # Surnames come first, since a name that is both is mostly mentioned as one.
+        .withColumn(
+            "_names",
+            F.expr(f"""sort_array(array_distinct(flatten(transform(
+                filter(_found, h -> h RLIKE r"^{ADDRESS}"), h -> {_name_parts_sql('h')}))), false)"""),
+        )
+        .withColumn(
+            "_pattern",
+            F.expr(f"""IF(size(_names) = 0, r"{ANY}", concat(r"{ANY}|(?<!\\p{{L}})(?:", array_join(
+                array_sort(array_distinct(_names.value), (a, b) -> length(b) - length(a)), '|'), r")(?!\\p{{L}})"))"""),
+        )
+        .withColumn("_hits", F.expr(f"IF(size(_names) = 0, _found, regexp_extract_all(`{text_col}`, _pattern, 0))"))
+        .withColumn(
+            "_parts",
+            F.expr(f"""transform(_hits, h -> CASE
+                WHEN h RLIKE r"^{ADDRESS}" THEN transform({_name_parts_sql('h')}, p -> IF(p.kind = 'either', coalesce({gendered}, p), p))
+                WHEN exists(_names, n -> n.value = h) THEN slice(filter(_names, n -> n.value = h), 1, 1)
+                ELSE array(named_struct('kind', {_kind_sql('h')}, 'value', h)) END)"""),
+        )
+        .drop("_found", "_names")
+    )
 
 
 def _colliding(values: DataFrame, key: str) -> DataFrame:
@@ -170,29 +216,25 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     if not key.replace("-", "").replace("_", "").isalnum():
         raise ValueError("The key may hold letters, digits, - and _ only.")
     checkpoint_root(docs.sparkSession)
-    hits = f"""IF(`{text_col}` RLIKE r'{HINT}', regexp_extract_all(`{text_col}`, r"{ANY}", 0), CAST(array() AS ARRAY<STRING>))"""
-    found = docs.select(F.expr(hits).alias("hits")).where("size(hits) > 0")
-    values = found.select(F.expr(f"inline({_parts_sql('hits')})")).distinct().checkpoint()
+    marked = _with_hits(docs, text_col)
+    values = marked.select(F.expr("inline(flatten(_parts))")).distinct().checkpoint()
     again = _colliding(values, key)
 
-    marked = docs.withColumn("_hits", F.expr(f"coalesce({hits}, CAST(array() AS ARRAY<STRING>))"))
     if again.isEmpty():
         marked = marked.withColumn("_tries", F.expr("CAST(map() AS MAP<STRING, INT>)"))
     else:
-        # The few texts with a colliding value learn its attempt.
-        own = docs.select(F.xxhash64(text_col).alias("_text"), F.expr(hits).alias("hits")).where("size(hits) > 0")
-        own = own.select("_text", F.expr(f"inline({_parts_sql('hits')})")).distinct()
+        # The texts with a colliding value learn its attempt.
+        own = marked.where("size(_hits) > 0").select(F.xxhash64(text_col).alias("_text"), F.expr("inline(flatten(_parts))")).distinct()
         tries = own.join(again, ["kind", "value"]).groupBy("_text").agg(
             F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "value"), "attempt"))).alias("_tries")
         )
         marked = marked.withColumn("_text", F.xxhash64(text_col)).join(tries, "_text", "left").drop("_text")
 
     part = surrogate_sql("p.kind", "p.value", "coalesce(try_element_at(_tries, concat_ws('|', p.kind, p.value)), 0)", key)
-    replaced = f"""transform(_hits, hit -> concat(
-        IF(hit RLIKE r"^(?:{PATTERNS['name']})$", concat(substring_index(hit, ' ', 1), ' '), ''),
-        array_join(transform({_parts_sql('array(hit)')}, p -> {part}), ' ')))"""
+    replaced = f"""transform(_parts, (parts, i) -> concat(
+        regexp_extract(_hits[i], r"^{ADDRESS}", 0), array_join(transform(parts, p -> {part}), ' ')))"""
     text = f"""IF(size(_hits) = 0, `{text_col}`, array_join(zip_with(
-        split(`{text_col}`, r"{ANY}", -1), _new, (between, new) -> concat(between, coalesce(new, ''))), ''))"""
+        split(`{text_col}`, _pattern, -1), _new, (between, new) -> concat(between, coalesce(new, ''))), ''))"""
     out = marked.withColumn("_new", F.expr(replaced)).withColumn(text_col, F.expr(text))
     return out.withColumn("n_replaced", F.size("_hits")).select(*[c for c in docs.columns if c != "n_replaced"], "n_replaced")
 
