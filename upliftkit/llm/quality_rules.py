@@ -2,7 +2,7 @@
 
 Menus, footers and notices stand on many documents of one host. Lines are
 normalised and hashed, and the distinct documents of the host that hold each
-are counted. A line above both limits is boilerplate. A document that loses
+are counted. A line above the limits is boilerplate. A document that loses
 most of its words with such lines is depleted and is rejected.
 
 Copies of one text count once, so a text that was delivered many times does
@@ -22,9 +22,12 @@ from upliftkit.llm.words import GAP, sql_words
 #: A line is boilerplate when it stands in more than this share of its host's distinct documents ...
 LINE_SHARE = 0.1
 
-#: ... and in more than this many of them.
+#: ... and in more than this many of them ...
 LINE_DOCS = 10
 
+#: ... or in more than this many, whatever their share: a large host has footers on a small part of its documents.
+MANY_DOCS = 40
+
 #: A document is depleted when less than this share of its words is left, or fewer than ``LEAST_WORDS``.
 LEFT_SHARE = 0.3
 
@@ -98,7 +101,7 @@ def quality_rules(
     boilerplate = (
         spread.where(F.col("count") > LINE_DOCS)
         .join(sizes, spread.host.eqNullSafe(sizes.host))
-        .where(F.col("count") > LINE_SHARE * F.col("docs"))
+        .where((F.col("count") > MANY_DOCS) | (F.col("count") > LINE_SHARE * F.col("docs")))
         .select("line")
     )
     # Documents with one content and host have the same lines, so each is looked up once.
