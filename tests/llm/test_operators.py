@@ -132,12 +132,13 @@ def test_boilerplate_lines_deplete_a_document(spark):
     assert not got[99].base_failed and not got[99].kept
 
 
-def test_boilerplate_of_a_large_host_is_found(spark):
+def test_boilerplate_of_a_large_host_is_removed(spark):
     rng = random.Random(9)
     footer = "About us and  our Partners"
     bodies = [f"{prose(rng, 20)}\n\n{prose(rng, 20)}" for _ in range(1000)]
     rows = [(i, f"{b}\n{footer}" if i < 60 else b, "host") for i, b in enumerate(bodies)] + [(1000, None, "host")]
     got = {r.id: r for r in quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [got[i].clean_text for i in range(1001)] == [*bodies, None]
     assert [got[i].n_boilerplate_words for i in (0, 59, 60, 1000)] == [5, 5, 0, 0]
     assert all(got[i].kept for i in range(1000))
 

@@ -2,13 +2,13 @@
 
 Menus, footers and notices stand on many documents of one host. Lines are
 normalised and hashed, and the distinct documents of the host that hold each
-are counted. A line above the limits is boilerplate. A document that loses
-most of its words with such lines is depleted and is rejected.
+are counted. A line above the limits is boilerplate and is removed. A document
+that loses most of its words with such lines is depleted and is rejected.
 
 Copies of one text count once, so a text that was delivered many times does
-not make its own lines boilerplate. Everything is a DataFrame expression: the
-texts are read once and reduced to counts and line hashes, and only those are
-shuffled.
+not make its own lines boilerplate. Everything is a DataFrame expression: a
+first pass reduces the texts to line hashes, and a second one removes the lines
+found and counts.
 """
 
 from __future__ import annotations
@@ -37,16 +37,40 @@ LEAST_WORDS = 10
 WINDOW = 5
 
 
-def _text_counts(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Counts and line hashes of each text, in array expressions that stay inside the row."""
+def _line_sql(line: str) -> str:
+    """SQL for the hash of a line of a ``host``, without regard to case and white space."""
+    return f"xxhash64(host IS NULL, host, trim(regexp_replace(lower({line}), r'{GAP}', ' ')))"
+
+
+def _boilerplate(docs: DataFrame, text_col: str, host_col: str) -> DataFrame:
+    """The boilerplate lines of each distinct text of a host that has any, as hashes."""
+    contents = (
+        docs.selectExpr(f"CAST(`{host_col}` AS STRING) AS host", f"coalesce(CAST(`{text_col}` AS STRING), '') AS text")
+        .selectExpr(
+            "host",
+            "xxhash64(host IS NULL, host, text) AS content",
+            rf"""array_distinct(transform(filter(split(text, '\n'), l -> l RLIKE r'[^\x20\x09-\x0D]'), l -> {_line_sql('l')})) AS lines""",
+        )
+        .groupBy("host", "content")
+        .agg(F.first("lines").alias("lines"))
+        .checkpoint()
+    )
+    held = contents.select("host", "content", F.explode("lines").alias("line"))
+    spread = held.groupBy("host", "line").count().where(F.col("count") > LINE_DOCS)
+    sizes = contents.groupBy("host").agg(F.count(F.lit(1)).alias("docs"))
+    repeated = (
+        spread.join(sizes, spread.host.eqNullSafe(sizes.host))
+        .where((F.col("count") > MANY_DOCS) | (F.col("count") > LINE_SHARE * F.col("docs")))
+        .select("line")
+    )
+    return held.select("content", "line").join(repeated, "line").groupBy("content").agg(F.collect_set("line").alias("gone"))
+
+
+def _text_counts(texts: DataFrame) -> DataFrame:
+    """``texts(id, text, clean_text)`` with counts, in array expressions that stay inside the row."""
     window = ", ".join(f"words[i + {k}]" for k in range(WINDOW))
     return (
-        docs.selectExpr(
-            f"`{id_col}` AS id",
-            f"CAST(`{host_col}` AS STRING) AS host",
-            f"coalesce(CAST(`{text_col}` AS STRING), '') AS text",
-            f"{sql_words(f'`{text_col}`')} AS words",
-        )
+        texts.selectExpr("id", "clean_text", "coalesce(text, '') AS text", f"{sql_words('text')} AS words")
         .selectExpr(
             "*",
             r"filter(split(text, '\n'), l -> l RLIKE r'[^\x20\x09-\x0D]') AS lines",
@@ -67,8 +91,7 @@ def _text_counts(docs: DataFrame, id_col: str, text_col: str, host_col: str) ->
         )
         .selectExpr(
             "id",
-            "host",
-            "xxhash64(text) AS content",
+            "clean_text",
             "CAST(size(words) AS BIGINT) AS n_words",
             "CAST(length(array_join(words, '')) AS BIGINT) AS word_chars",
             "CAST(length(text) - length(regexp_replace(text, '[#*$%&|<>]', '')) AS BIGINT) AS n_symbols",
@@ -76,9 +99,7 @@ def _text_counts(docs: DataFrame, id_col: str, text_col: str, host_col: str) ->
             # Each repeated window covers its words up to the next repeated one.
             f"""coalesce(aggregate(transform(repeated, (p, k) -> least({WINDOW}, coalesce(get(repeated, k + 1) - p, {WINDOW}))),
                 0L, (a, n) -> a + n), 0L) AS n_repeat_words""",
-            f"""transform(lines, l -> struct(
-                xxhash64(host IS NULL, host, trim(regexp_replace(lower(l), r'{GAP}', ' '))) AS line,
-                size({sql_words('l')}) AS words)) AS lines""",
+            f"CAST(size(words) - size({sql_words('clean_text')}) AS BIGINT) AS n_boilerplate_words",
         )
     )
 
@@ -86,7 +107,7 @@ def _text_counts(docs: DataFrame, id_col: str, text_col: str, host_col: str) ->
 def quality_rules(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
 ) -> DataFrame:
-    """Counts of every document, its words in boilerplate lines, and whether it is kept.
+    """Every document's text without boilerplate lines (``clean_text``), its counts, and whether it is kept.
 
     ``base_failed`` marks texts of fewer than ten words and texts with over a
     fifth of their words in repeated five-word windows. ``kept`` also needs the
@@ -94,31 +115,16 @@ def quality_rules(
     without a host form one host; repeated rows each get the same result.
     """
     checkpoint_root(docs.sparkSession)
-    counts = _text_counts(docs, id_col, text_col, host_col).checkpoint()
-    held = counts.select("host", "content", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
-    spread = held.groupBy("host", "line").count()
-    sizes = counts.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("docs"))
-    boilerplate = (
-        spread.where(F.col("count") > LINE_DOCS)
-        .join(sizes, spread.host.eqNullSafe(sizes.host))
-        .where((F.col("count") > MANY_DOCS) | (F.col("count") > LINE_SHARE * F.col("docs")))
-        .select("line")
-    )
-    # Documents with one content and host have the same lines, so each is looked up once.
-    contents = counts.select("host", "content", "lines").groupBy("host", "content").agg(F.first("lines").alias("lines"))
-    lost = (
-        contents.select(F.xxhash64(F.isnull("host"), "host", "content").alias("key"), F.explode("lines").alias("l"))
-        .select("key", "l.line", "l.words")
-        .join(boilerplate, "line")
-        .groupBy("key")
-        .agg(F.sum("words").alias("lost"))
-    )
-    keyed = counts.drop("lines").withColumn("key", F.xxhash64(F.isnull("host"), "host", "content"))
-    out = keyed.join(lost, "key", "left").withColumn("n_boilerplate_words", F.coalesce("lost", F.lit(0)))
+    texts = docs.selectExpr(f"`{id_col}` AS id", f"CAST(`{host_col}` AS STRING) AS host", f"CAST(`{text_col}` AS STRING) AS text")
+    texts = texts.withColumn("content", F.expr("xxhash64(host IS NULL, host, coalesce(text, ''))"))
+    clean = rf"""IF(gone IS NULL, text,
+        array_join(filter(split(text, '\n'), l -> NOT array_contains(gone, {_line_sql('l')})), '\n')) AS clean_text"""
+    out = _text_counts(texts.join(_boilerplate(docs, text_col, host_col), "content", "left").selectExpr("id", "text", clean))
     failed = f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > 20 * n_words"
     left = "n_words - n_boilerplate_words"
     return out.selectExpr(
         "id",
+        "clean_text",
         "n_words",
         "word_chars",
         "n_symbols",
@@ -132,4 +138,5 @@ def quality_rules(
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    return quality_rules(spark.read.parquet(table_path(data_dir, "documents"))).withColumnRenamed("id", "doc_id")
+    rules = quality_rules(spark.read.parquet(table_path(data_dir, "documents")))
+    return rules.drop("clean_text").withColumnRenamed("id", "doc_id")
