@@ -337,6 +337,17 @@ def test_main_text_leaves_out_everything_around_it(element):
     assert [main_text.main_text(x) for x in (None, "", "<p></p>", "just text")] == ["", "", "", "just text"]
 
 
+def test_main_text_holds_titles_and_all_sections():
+    long = "A long paragraph of the text that goes on for a good while, with many words in it."
+    body = f"<p>{long}</p>" * 12
+    titled = f"<body><nav><a href=x>Home</a></nav><div><h1>Title</h1><div>{body}</div></div><footer>Us</footer></body>"
+    assert main_text.main_text(titled).split("\n") == ["Title", *[long] * 12]
+    sections = f"<body><div><section>{body}</section><section><p>{long}</p></section></div></body>"
+    assert main_text.main_text(sections).split("\n") == [long] * 13
+    nested = f"<body><main><article>{body}</article><div>{body}</div></main></body>"
+    assert main_text.main_text(nested).split("\n") == [long] * 24
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert repeats.remove_repeats(empty).count() == 0

@@ -4,11 +4,12 @@ Articles have long stretches of text with few tags; menus, footers and lists
 of links have many tags around little text. Parser events cut a page into
 lines, one for each block of text. Each line's characters are divided by its
 tags, the ratios are smoothed over neighbouring lines with a Gaussian window,
-and a threshold separates them into two clusters. The lines above it vote for
-the regions that hold them: the innermost article, section or other container.
-All text of the elected region is kept, short lines between long ones
-included, except for what its element marks as something else: navigation,
-forms, adverts, notices, reader comments and the like.
+and a threshold separates them into two clusters. The smallest region (article,
+section or other container) that holds all lines above it and the headings
+before them is elected; inside an article or main element, that element is. All
+text of the elected region is kept, short lines between long ones included,
+except for what its element marks as something else: navigation, forms,
+adverts, notices, reader comments and the like.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ OTHER = frozenset(
 #: Elements that may be the region of the main text.
 REGION = frozenset("article body div main section td".split())
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 #: Words of a class, id or role that mark something other than main text.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|byline|comments?|complementary|consent|contentinfo"
@@ -69,11 +72,11 @@ ENDED_BY = {
 
 
 class _Lines(HTMLParser):
-    """Cuts a page into lines ``(text, tags, region)``; regions are numbered, and ``parents`` links each to its outer one."""
+    """Cuts a page into lines ``(text, tags, region, heading)``; regions are numbered, and ``parents`` links each to its outer one."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.parents, self.names = [0], [""]
         # Of each open element: its name, whether it holds other text, and its region.
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]
@@ -83,7 +86,7 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2]))
+            self.lines.append((text, self.tags, self.open[-1][2], any(name in HEADINGS for name, *_ in self.open)))
             self.tags = 0
         self.text = []
 
@@ -106,7 +109,7 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         _, other, region = self.open[-1]
-        in_article = any(self.names[r] in ("article", "main") for r in self._outer(region))
+        in_article = any(self.names[r] in ("article", "main") for r in self.outer(region))
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         other = other or tag in OTHER or hidden or tag == "header" and not in_article
@@ -117,7 +120,7 @@ class _Lines(HTMLParser):
             region = len(self.parents) - 1
         self.open.append((tag, other, region))
 
-    def _outer(self, region: int):
+    def outer(self, region: int):
         while region:
             yield region
             region = self.parents[region]
@@ -156,7 +159,9 @@ def _content_lines(ratios: np.ndarray) -> np.ndarray:
         if middle == threshold:
             break
         threshold = middle
-    return smooth >= threshold
+    high = smooth >= threshold
+    # Rounding can put the threshold above equal ratios.
+    return high if high.any() else ~high
 
 
 def main_text(html: str | None) -> str:
@@ -169,18 +174,22 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    texts, tags, regions = zip(*page.lines)
+    texts, tags, regions, headings = zip(*page.lines)
     sizes = np.array([len(t) for t in texts])
-    votes = np.where(_content_lines(sizes / np.maximum(1, np.array(tags))), sizes, 0)
-    inside = np.zeros(len(page.parents))
-    np.add.at(inside, list(regions), votes)
-    for r in range(len(inside) - 1, 0, -1):
-        inside[page.parents[r]] += inside[r]
-    # An article or main element with most of the votes is the region; else the innermost container with nearly all.
-    named = [r for r, n in enumerate(page.names) if n in ("article", "main") and inside[r] >= 0.5 * inside[0]]
-    region = named[-1] if named else max(r for r in range(len(inside)) if inside[r] >= 0.9 * inside[0])
+    content = _content_lines(sizes / np.maximum(1, np.array(tags)))
+    # A line as long as others of the cluster is in it too, whatever the tags between sections do to its ratio.
+    content |= sizes >= np.median(sizes[content]) / 2
+    last = int(np.flatnonzero(content)[-1])
+    held = {r for i, r in enumerate(regions[: last + 1]) if content[i] or headings[i]}
+    # Outer regions have lower numbers, so the deepest is replaced by its parent until one is left.
+    while len(held) > 1:
+        deepest = max(held)
+        held.remove(deepest)
+        held.add(page.parents[deepest])
+    region = held.pop()
+    region = next((r for r in page.outer(region) if page.names[r] in ("article", "main")), region)
     kept = {region}
-    for r in range(region + 1, len(inside)):
+    for r in range(region + 1, len(page.parents)):
         if page.parents[r] in kept:
             kept.add(r)
     return "\n".join(t for t, r in zip(texts, regions) if r in kept)
