@@ -167,6 +167,13 @@ def test_mixed_documents_repeat_rows_in_order(docs):
     assert {"doc_id", "text", "key", "mix_play"} <= set(mixed[0].asDict())
 
 
+def test_repeated_rows_each_count_in_the_mix(spark):
+    rows = [(1, "one two three", "a")] * 4 + [(2, "four five", "a"), (3, "six", "a")]
+    out = mixing.words_taken(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert Counter(r.id for r in out) == {1: 4, 2: 1, 3: 1}
+    assert sum(r.taken for r in out) == out[0].source_size == 15
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # Invented personal data.
     text = (

@@ -106,10 +106,19 @@ def mixed_documents(
     return rows.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: its size, its source's size and target, and the words that the mix takes from it."""
-    sized, taken = mix_plays(spark.read.parquet(table_path(data_dir, "documents")))
+def words_taken(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0
+) -> DataFrame:
+    """For every row of ``docs``: its size, its source's size and target, and the words that the mix takes from it."""
+    sized, taken = mix_plays(docs, id_col, text_col, source_col, seed)
     plays = taken.groupBy("key").agg(F.count(F.lit(1)).alias("plays"))
-    return sized.join(plays, "key", "left").selectExpr(
-        "id AS doc_id", "size", "source_size", "target", "size * coalesce(plays, 0) AS taken"
+    return (
+        sized.join(plays, "key", "left")
+        .withColumn("_copy", F.expr("explode(sequence(1L, rows))"))
+        .selectExpr("id", "size", "source_size", "target", "size * coalesce(plays, 0) AS taken")
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: its size, its source's size and target, and the words that the mix takes from it."""
+    return words_taken(spark.read.parquet(table_path(data_dir, "documents"))).withColumnRenamed("id", "doc_id")
