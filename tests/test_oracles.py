@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same
-from upliftkit.operators import binning, campaigns, checks, effects, evaluation, holdout, prepare, profile, scores
+from upliftkit.operators import binning, campaigns, checks, effects, evaluation, holdout, inference, prepare, profile, scores
 from upliftkit.plans import analysis, ingest
 from upliftkit.sources import csv_export
 
@@ -45,6 +45,7 @@ CASES = {
     "qini_uncertainty": (analysis.qini_uncertainty, campaigns.QINI_UNCERTAINTY_SQL),
     "audit_trial_table": (analysis.audit_trial_table, checks.AUDIT_TRIAL_TABLE_SQL),
     "randomization_check": (analysis.randomization_check, checks.RANDOMIZATION_CHECK_SQL),
+    "exposure_effect": (analysis.exposure_effect, inference.EXPOSURE_EFFECT_SQL),
     "uplift_drivers": (analysis.uplift_drivers, checks.UPLIFT_DRIVERS_SQL),
     "uplift_score": (analysis.uplift_score, scores.UPLIFT_SCORE_SQL),
     "recommend_treatment": (analysis.recommend_treatment, scores.RECOMMEND_TREATMENT_SQL),

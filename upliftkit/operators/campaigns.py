@@ -1,14 +1,15 @@
-"""Using stored model scores in a campaign: real probabilities, the paying threshold, and comparing models."""
+"""Using stored model scores in a campaign: real probabilities, the paying threshold, budgets, test groups, and comparing models."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upliftkit.functions.sql import lit, run
+from upliftkit.functions.sql import lit, q, run
 from upliftkit.operators.evaluation import rank_order
 from upliftkit.operators.holdout import DEFAULT_MODEL_TAG, HOLDOUT_SQL_CTE, distinct_scores
 from upliftkit.operators.ordering import grouped_running
+from upliftkit.schema import DEFAULT_ROLES, Roles
 
 #: Parts of the holdout that are left out in turn to estimate the error of a gain.
 ERROR_GROUPS = 20
@@ -104,6 +105,61 @@ def choose_targeting_threshold(scored: DataFrame, cost: float = 0.001) -> DataFr
     )
 
 
+def budget_policy(scored: DataFrame, prices: DataFrame, budget: int | None = None) -> DataFrame:
+    """The users to show the ad to within a budget: ``(unit_id, score, price, spent)``.
+
+    ``prices(unit_id, price)`` holds what showing the ad to a user costs, in
+    whole cents above 0; without a ``budget`` a tenth of all users' prices may
+    be spent. Users whom the ad is predicted to help are taken in order of
+    score by price, ties by id, for as long as the budget lasts. ``spent``
+    adds the prices up. Users without a price are left out.
+    """
+    users = run(
+        scored, f"SELECT unit_id, score, CAST(price AS BIGINT) AS price FROM {{t}} JOIN {{prices}} USING (unit_id) WHERE {_USABLE} AND price > 0", prices=prices
+    )
+    if budget is None:
+        budget = (users.agg(F.sum("price")).first()[0] or 0) // 10
+    ranked = grouped_running(users.where("score > 0"), [], [(F.col("score") / F.col("price")).desc(), F.col("unit_id").asc()], ("price",))
+    return ranked.where(F.col("cum_price") <= F.lit(int(budget))).select("unit_id", "score", "price", F.col("cum_price").alias("spent"))
+
+
+def audience_gain(trial: DataFrame, audience: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """``(users, incremental_conversions)``: what showing the ad to the ``audience(unit_id)`` gained in the experiment.
+
+    The conversions of its treated users, less those that as many control users had.
+    """
+    t, y = q(roles.treatment), q(roles.label)
+    return run(
+        trial,
+        f"""
+        WITH c AS (
+          SELECT count(1) AS users, count_if({t} = 1) AS nt, count_if({t} = 0) AS nc, count_if({t} = 1 AND {y} = 1) AS yt, count_if({t} = 0 AND {y} = 1) AS yc
+          FROM {{t}} t JOIN {{audience}} a ON t.{q(roles.unit_id)} = a.unit_id)
+        SELECT users, yt - coalesce(try_divide(CAST(yc AS DOUBLE) * nt, nc), 0D) AS incremental_conversions FROM c
+        """,
+        audience=audience.select("unit_id"),
+    )
+
+
+def policy_test_groups(arm_scores: DataFrame, model_tag: str = DEFAULT_MODEL_TAG, test: str = "policy-1") -> DataFrame:
+    """``(unit_id, test_group, show_ad)``: an online test of uplift targeting against showing everyone the ad.
+
+    A user's group depends on the id and the name of the ``test`` alone, so it
+    stays the same on reruns, for new models and whoever else takes part, and
+    is independent of the groups of other tests.
+    """
+    candidates = distinct_scores(arm_scores.where(F.col("model_tag") == model_tag)).where(_USABLE)
+    # Bits of a cryptographic digest are independent between tests, too.
+    digest = f"sha2(concat({lit(test)}, ':', CAST(unit_id AS STRING)), 256)"
+    return run(
+        candidates,
+        f"""
+        SELECT unit_id, test_group, test_group = 'treat all' OR p_treated - p_control > 0 AS show_ad
+        FROM (SELECT *, IF(substr({digest}, 1, 1) < '8', 'policy', 'treat all') AS test_group FROM {{t}})
+        """,
+    )
+
+
 def qini_uncertainty(scored: DataFrame) -> DataFrame:
     """Gain over random targeting per user, with its error range, for each ``model_tag``.
 

@@ -102,6 +102,23 @@ def feature_drift(trial: DataFrame, requests: DataFrame, features=FEATURES) -> D
     )
 
 
+def feature_deciles(rows: DataFrame, features=FEATURES) -> dict[str, list[float]]:
+    """The exact deciles of each feature's finite values, ascending and each once: at most nine numbers a feature."""
+    counts = _values(rows, features, "1 AS size").groupBy("feature", "value").agg(F.sum("size").alias("size"))
+    found = run(
+        grouped_running(counts, ["feature"], [F.col("value").asc()], ("size",)),
+        """
+        WITH totals AS (SELECT feature, max(cum_size) AS all_size FROM {t} GROUP BY feature)
+        SELECT c.feature, value FROM {t} c JOIN totals s ON c.feature = s.feature
+        WHERE least(9, 10 * cum_size div all_size) > (10 * (cum_size - size) div all_size)
+        """,
+    )
+    deciles: dict[str, list[float]] = {f: [] for f in features}
+    for feature, value in found.collect():
+        deciles[feature].append(value)
+    return {f: sorted(values) for f, values in deciles.items()}
+
+
 def uplift_drivers(trial: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Features ranked by how well one threshold separates users whom the ad moves much from the others.
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from upliftkit.config import scratch_path, table_path
-from upliftkit.operators import binning, campaigns, checks, effects, evaluation, prepare, profile, projection, scores
+from upliftkit.operators import binning, campaigns, checks, effects, evaluation, inference, prepare, profile, projection, scores
 from upliftkit.operators import holdout as holdout_ops
+from upliftkit.operators import uplift_tree as tree
 from upliftkit.operators.holdout import DEFAULT_MODEL_TAG
 from upliftkit.plans import tables
 from upliftkit.sources import trial as trial_source
@@ -311,3 +312,27 @@ def principal_components(
     comps = projection.fit_components(projection.valid_rows(trial), standardize=standardize)
     projection.pca_projection(trial, k, comps=comps).write.parquet(out_dir or scratch_path(spark, "components"))
     return projection.component_loadings(trial, comps, k)
+
+
+# Certainty of effects.
+
+def effect_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.effect_intervals(tables.trial(spark, data_dir))
+
+
+def exposure_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.exposure_effect(tables.trial(spark, data_dir))
+
+
+def adjusted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.adjusted_effect(tables.trial(spark, data_dir))
+
+
+def uplift_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tree.uplift_tree(tables.trial(spark, data_dir))
+
+
+def policy_test_groups(
+    spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODEL_TAG, test: str = "policy-1"
+) -> DataFrame:
+    return campaigns.policy_test_groups(tables.arm_scores(spark, data_dir), model_tag, test)
