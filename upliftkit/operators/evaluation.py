@@ -99,7 +99,10 @@ def uplift_by_bin(scored: DataFrame, n_bins: int = 5, num_partitions: int | None
         scored.select("unit_id", "score", "treatment", "conversion"), rank_order(), num_partitions=num_partitions
     )
     n = ordered.total_rows()
-    ranked = ordered.with_rank("rank").withColumn("bin", bin_of_rank(F.col("rank"), n, n_bins))
+    return _rates_by_bin(ordered.with_rank("rank").withColumn("bin", bin_of_rank(F.col("rank"), n, n_bins)))
+
+
+def _rates_by_bin(ranked: DataFrame) -> DataFrame:
     t, y = F.col("treatment"), F.col("conversion")
     agg = ranked.groupBy("bin").agg(
         F.count(F.lit(1)).alias("users"),
@@ -186,7 +189,12 @@ def qini_table(scored: DataFrame, pcts=QINI_PCTS, group_cols=(), num_partitions=
 
 def qini_and_policy_tables(scored: DataFrame, num_partitions=None) -> tuple[DataFrame, DataFrame]:
     """The Qini table and the policy table from one ordering of the holdout."""
-    qs = q_at_cutoffs(scored, {"qini": (QINI_PCTS, QINI_CUT), "policy": (POLICY_PCTS, POLICY_CUT)}, (), num_partitions)
+    return _tables_at_cutoffs(
+        q_at_cutoffs(scored, {"qini": (QINI_PCTS, QINI_CUT), "policy": (POLICY_PCTS, POLICY_CUT)}, (), num_partitions)
+    )
+
+
+def _tables_at_cutoffs(qs: DataFrame) -> tuple[DataFrame, DataFrame]:
     qini = run(
         qs,
         "SELECT CAST(pct AS INT) AS top_pct, q AS incremental_conversions, q_total * pct / 100.0D AS random_baseline, "
@@ -200,6 +208,37 @@ def qini_and_policy_tables(scored: DataFrame, num_partitions=None) -> tuple[Data
     return qini, policy
 
 
+def rank_and_bin(scored: DataFrame, n_bins: int = 5) -> DataFrame:
+    """``scored`` with each user's ``rank`` and ``bin`` by predicted uplift."""
+    ordered = order_rows(scored, rank_order())
+    return ordered.with_rank("rank").withColumn("bin", bin_of_rank(F.col("rank"), ordered.total_rows(), n_bins))
+
+
+def tables_of_ranking(ranked: DataFrame) -> dict[str, DataFrame]:
+    """``uplift_by_bin``, ``qini_table`` and ``policy_table`` from rows that have their ``rank`` and ``bin`` already.
+
+    Each row only needs the number of cutoffs below its rank, so nothing is ordered again.
+    """
+    n = ranked.count()
+    cuts = [("qini", p, (p * (n - 1)) // 100 + 1) for p in QINI_PCTS] + [("policy", p, p * n // 100) for p in POLICY_PCTS]
+    ends = sorted({k for *_, k in cuts} | {n})
+    wanted = ", ".join(f"('{kind}', {p}, {k}L, {ends.index(k)})" for kind, p, k in cuts)
+    qs = run(
+        _indicators(ranked, ["rank"]),
+        f"""
+        WITH parts AS (
+          SELECT size(filter(array({', '.join(f'{k}L' for k in ends)}), k -> k < rank)) AS i, {', '.join(f'sum({c}) AS {c}' for c in _IND)}
+          FROM {{t}} GROUP BY i
+        ), wanted AS (SELECT * FROM VALUES {wanted}, ('total', 100, {n}L, {len(ends) - 1}) AS w(kind, pct, k, j)),
+        sums AS (SELECT kind, pct, k, {', '.join(f'sum({c}) AS {c}' for c in _IND)} FROM wanted LEFT JOIN parts ON i <= j AND k > 0 GROUP BY kind, pct, k),
+        q AS (SELECT kind, pct, k, coalesce(yt - coalesce(try_divide(CAST(yc AS DOUBLE) * nt, nc), 0D), 0D) AS q FROM sums)
+        SELECT *, (SELECT max(q) FROM q WHERE kind = 'total') AS q_total FROM q WHERE kind <> 'total'
+        """,
+    ).checkpoint()
+    qini, policy = _tables_at_cutoffs(qs)
+    return {"uplift_by_bin": _rates_by_bin(ranked), "qini_table": qini, "policy_table": policy}
+
+
 def qini_curve(qini: DataFrame, group_cols=()) -> DataFrame:
     """``(series, top_pct, value)``: model and random series, each starting at the origin."""
     group_cols = list(group_cols)
