@@ -35,6 +35,11 @@ def decimal_value(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}' THEN try_cast({text} AS DOUBLE) END"
 
 
+def utc_day(time: str) -> str:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return f"CAST(to_utc_timestamp({time}, current_timezone()) AS DATE)"
+
+
 def run(df: DataFrame, text: str, **frames: DataFrame) -> DataFrame:
     """Run SQL ``text`` in which ``{t}`` names ``df`` (and ``{name}`` each of ``frames``)."""
     return df.sparkSession.sql(text, t=df, **frames)

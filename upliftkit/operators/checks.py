@@ -119,6 +119,21 @@ def feature_deciles(rows: DataFrame, features=FEATURES) -> dict[str, list[float]
     return {f: sorted(values) for f, values in deciles.items()}
 
 
+def feature_medians(rows: DataFrame, features=FEATURES) -> dict[str, tuple[float, float]]:
+    """The lower median of each feature's finite values, and the share of them at or below it; features without any are left out."""
+    counts = _values(rows, features, "1 AS size").groupBy("feature", "value").agg(F.sum("size").alias("size"))
+    found = run(
+        grouped_running(counts, ["feature"], [F.col("value").asc()], ("size",)),
+        """
+        WITH totals AS (SELECT feature, max(cum_size) AS all_size FROM {t} GROUP BY feature)
+        SELECT c.feature, min(struct(value, cum_size / all_size AS share)) AS m FROM {t} c JOIN totals s ON c.feature = s.feature
+        WHERE 2 * cum_size >= all_size GROUP BY c.feature
+        """,
+    )
+    medians = {r.feature: (r.m.value, r.m.share) for r in found.collect()}
+    return {f: medians[f] for f in features if f in medians}
+
+
 def uplift_drivers(trial: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Features ranked by how well one threshold separates users whom the ad moves much from the others.
 

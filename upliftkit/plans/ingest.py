@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upliftkit.config import scratch_path
+from upliftkit.config import scratch_path, stream_path
+from upliftkit.operators import checks, daily_users
 from upliftkit.plans import tables
 from upliftkit.sources import csv_export, report_store, requests
+from upliftkit.streaming import requests as streams
 
 
 def ingest_trial_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,9 +54,21 @@ def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_error_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running per-client request counts over the request stream; returns the final counts."""
-    from upliftkit.config import stream_path
-    from upliftkit.streaming import requests as stream_jobs
-
     base = out_dir or scratch_path(spark, "request-errors")
-    stream_jobs.request_error_counts(spark, stream_path(data_dir, "score_requests"), f"{base}/counts", f"{base}/checkpoint")
-    return stream_jobs.read_counts(spark, f"{base}/counts", stream_jobs.ERROR_COUNTS)
+    streams.request_error_counts(spark, stream_path(data_dir, "score_requests"), f"{base}/counts", f"{base}/checkpoint")
+    return streams.read_counts(spark, f"{base}/counts", streams.ERROR_COUNTS)
+
+
+def client_drift_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clients and days whose scoring requests no longer look like the experiment's users, from the request stream."""
+    medians = checks.feature_medians(tables.trial(spark, data_dir))
+    base = out_dir or scratch_path(spark, "drift")
+    streams.count_low_features(spark, stream_path(data_dir, "score_requests"), medians, f"{base}/counts", f"{base}/checkpoint")
+    return streams.drift_alerts(spark, f"{base}/counts", medians)
+
+
+def daily_profile(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Different users of the scoring endpoint by day and to date; ``store`` keeps a summary of each day."""
+    store = store or scratch_path(spark, "daily-users")
+    daily_users.add_days(tables.score_requests(spark, data_dir), store)
+    return daily_users.daily_profile(spark, store)
