@@ -250,6 +250,41 @@ def test_people_with_different_given_names_stay_different(spark):
     assert all(bool(re.fullmatch("[А-Яа-я]+", n)) == title.startswith("Г") for (title, _), n in names.items())
 
 
+def test_very_long_values_are_replaced(spark):
+    # Made-up values of a length that no person has; a pattern that needs the stack for each letter fails here.
+    n = 30_000
+    texts = [f"Mr. J{'o' * n} left", f"Mail x@{'a.' * n}example now", f"Mail {'b' * n}@c.example", "4" * n, f"token {'0f' * n}", f"+1 {'23 ' * n}", f"DE12 {'3456 ' * n}", "Mr. " * n, "O'N" * n]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(9)
+    out = {r.doc_id: r for r in surrogates.with_surrogates(rows, "k1").collect()}
+    assert len(out) == len(texts)
+    assert all(out[i].n_replaced == 1 for i in (0, 1, 2, 4)) and "oooo" not in out[0].text and "a.a." not in out[1].text
+
+
+def test_names_without_a_title_and_numbers_that_are_none(spark):
+    # Invented people and numbers.
+    texts = {
+        1: "Jane Doe and Doe's friend Peter O'Hara met. My name is Xaver Quux. Quux left.",
+        2: "Version 1.2.3.4 and v10.0.0.1 of 1700000000000 cost 5. ISBN 978-3-16-148410-0 or 9783161484100.",
+        3: "From 1.2.3.4 by 4000123412341 and 1700000000000123.",
+    }
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in surrogates.with_surrogates(rows, "k1").collect()}
+    found = re.fullmatch(r"(\w+) (\w+) and (\w+)'s friend (\w+) (\w+) met\. My name is (\w+) (\w+)\. (\w+) left\.", out[1])
+    assert found and found[2] == found[3] and found[7] == found[8]
+    assert not set(found.groups()) & {"Jane", "Doe", "Peter", "Xaver", "Quux"}
+    assert out[2] == texts[2]
+    assert re.fullmatch(r"From [\d.]+ by \d{13} and \d{16}\.", out[3]) and not set(out[3].split()) & {"1.2.3.4", "4000123412341", "1700000000000123."}
+
+
+def test_surrogate_key_comes_from_the_session(spark):
+    assert surrogates.surrogate_key(spark) != surrogates.surrogate_key(spark)
+    spark.conf.set(surrogates.KEY_SETTING, "secret-1")
+    try:
+        assert surrogates.surrogate_key(spark) == "secret-1"
+    finally:
+        spark.conf.unset(surrogates.KEY_SETTING)
+
+
 def test_benchmark_items_are_found_despite_edits(spark):
     rng = random.Random(3)
     items = [(i, prose(rng, 40)) for i in range(5)] + [(7, None), (8, "")]

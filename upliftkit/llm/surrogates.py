@@ -1,10 +1,11 @@
 """Replace personal data in text by surrogates: made-up values of the same kind and form.
 
 E-mail addresses, phone numbers, card and account numbers, network addresses,
-access tokens and names after a form of address are found by patterns, and so
-is every other mention of such a name in the same text. Each gets a value derived from a secret key and the original alone, so one original
-has the same surrogate wherever it stands (coreference), and nobody without
-the key can go back. Digits stay digits and letters stay letters of their
+access tokens and names are found by patterns: names after a form of address or
+an introduction, or with a common given name. So is every other mention of such
+a name in the same text. Each gets a value derived from a secret key and the
+original alone, so one original has the same surrogate wherever it stands
+(coreference), and nobody without the key can go back. Digits stay digits and letters stay letters of their
 case; a given name stays of its gender and script.
 
 Two originals must not end up with one surrogate, and none may be another's
@@ -13,16 +14,22 @@ a value that collides tries its next surrogate until all differ. Only those
 few values are joined back to the texts they stand in.
 
 Everything is SQL: a text is split at its hits and put together again inside
-its row.
+its row. Repeated groups in the patterns are possessive, as the others use a
+stack frame for each repetition and one very long name would exhaust the stack.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upliftkit.config import checkpoint_root, table_path
 
+#: Session setting with the secret key, for surrogates that stay the same from run to run.
+KEY_SETTING = "spark.upliftkit.surrogates.key"
+
 #: Forms of address, which tell that a name follows and its gender.
 FEMALE_ADDRESS = "Mrs|Ms|Miss|Dra|Frau|Madame|Mme|Señora|Sra|Signora|Г-жа|г-жа|Госпожа|госпожа"
 MALE_ADDRESS = "Mr|Herr|Monsieur|Señor|Sr|Signor|Г-н|г-н|Господин|господин"
@@ -30,9 +37,27 @@ MALE_ADDRESS = "Mr|Herr|Monsieur|Señor|Sr|Signor|Г-н|г-н|Господин|
 #: Titles of either gender.
 TITLES = "Dr|Prof|Doctor|Professor|Doktor|Docteur|Professeur|Д-р|д-р|Доктор|доктор|Проф|проф|Профессор|профессор"
 
-#: One or more forms of address, as in "Frau Dr. ", and a part of a name, without a possessive "'s".
-ADDRESS = rf"(?:(?:{FEMALE_ADDRESS}|{MALE_ADDRESS}|{TITLES})\.? )++"
-NAME_PART = r"\p{Lu}(?:\p{L}|['’-](?=\p{L}{2}))+"
+#: Up to four forms of address, as in "Frau Dr. ", and a part of a name, without a possessive "'s".
+ADDRESS = rf"(?:(?:{FEMALE_ADDRESS}|{MALE_ADDRESS}|{TITLES})\.? ){{1,4}}+"
+NAME_PART = r"\p{Lu}(?:\p{L}|['’-](?=\p{L}{2}))++"
+
+#: Words that introduce a full name.
+INTRODUCTION = r"(?:(?:[Mm]y name is|[Nn]ame:|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут) )"
+
+#: Common given names by gender. A capitalised word behind one is taken for a surname; names that are also plain words are left out.
+COMMON_NAMES = {
+    "female": "Alice Anna Anne Barbara Carmen Claire Elizabeth Emily Emma Hannah Helen Isabel Jane Jennifer Jessica Julia Karen"
+    " Katharina Laura Linda Lisa Lucía Margaret Maria Marie María Martha Mary Monika Nancy Patricia Petra Sabine Sandra Sarah Sophie Susan Ursula"
+    " Анна Екатерина Елена Мария Наталья Ольга Татьяна",
+    "male": "Andrew Antonio Brian Carlos Charles Christopher Daniel David Edward George Hans James Jean John José Joseph Joshua Juan Jürgen"
+    " Kevin Klaus Luis Matthew Michael Michel Miguel Paul Peter Philippe Pierre Richard Robert Steven Thomas William Wolfgang"
+    " Александр Алексей Андрей Владимир Дмитрий Иван Сергей",
+}
+COMMON = "(?:" + "|".join(" ".join(COMMON_NAMES.values()).split()) + ")"
+
+#: The start of a hit that is a name, and what stands before the name itself.
+BEFORE_NAME = f"(?:{ADDRESS}|{INTRODUCTION})"
+NAME_START = f"^(?:{BEFORE_NAME}|{COMMON} )"
 
 #: Given names by gender and script, for surrogates.
 GIVEN_NAMES = {
@@ -71,20 +96,22 @@ SAME_LENGTH = 4
 
 #: Patterns by kind. Of two that match at one place, the earlier wins.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "token": r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp|gho|ghs|sk|pk|xoxb|xoxp)[_-][A-Za-z0-9_-]{20,})\b",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
+    # Four numbers behind such a word are a version.
+    "ip": r"(?<![\d.])(?<!\b[Vv])(?<!(?:[Vv]ersion|[Rr]elease|[Ff]irmware|[Bb]uild) )(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "phone": r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<![\d\p{L}])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    "card": r"(?<![\d.,-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    # Thirteen digits can also be a time in milliseconds or a book's number.
+    "card": r"(?<![\d.,-])(?!(?:1\d{12}|97[89](?:[ -]?\d){10})(?![ -]?\d))\d(?:[ -]?\d){12,18}(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<!\p{{L}}){ADDRESS}{NAME_PART}(?: {NAME_PART})?",
+    "name": rf"(?<!\p{{L}})(?:{ADDRESS}{NAME_PART}(?: {NAME_PART})?|(?:{INTRODUCTION}{NAME_PART}|{COMMON}) {NAME_PART})",
 }
 ANY = "|".join(PATTERNS.values())
 
 #: Every hit holds one of these; most texts hold none, which one quick pass tells.
 _ADDRESSES = f"{FEMALE_ADDRESS}|{MALE_ADDRESS}|{TITLES}"
-HINT = rf"[@0-9]|(?=[{''.join(sorted({a[0] for a in _ADDRESSES.split('|')}))}])(?<!\p{{L}})(?:{_ADDRESSES})[. ]"
+HINT = rf"[@0-9]|(?<!\p{{L}})(?:{COMMON} \p{{Lu}}|{INTRODUCTION})|(?=[{''.join(sorted({a[0] for a in _ADDRESSES.split('|')}))}])(?<!\p{{L}})(?:{_ADDRESSES})[. ]"
 
 
 def _choice(words: str, digest: str, skip: int) -> str:
@@ -113,21 +140,22 @@ def surrogate_sql(kind: str, value: str, attempt: str, key: str) -> str:
         return f"CASE {kind} {genders} ELSE {surname} END"
 
     # Each digit or letter is replaced by one of its class; tokens keep to hexadecimal digits where they had only those.
-    hexadecimal = f"{value} RLIKE '^([0-9a-f]+|[0-9A-F]+)$'"
+    letters = f"IF({value} RLIKE '^([0-9a-f]+|[0-9A-F]+)$', 6, 26)"
     number = "CAST(ascii(substr(d, i % 128 + 1, 1)) * 31 + ascii(substr(d, (i + 61) % 128 + 1, 1)) AS INT)"
 
     def same_form(text: str) -> str:
         letter = f"""CASE
             WHEN c RLIKE '[0-9]' THEN CAST({number} % 10 AS STRING)
-            WHEN c RLIKE '[a-z]' THEN char(97 + {number} % IF({hexadecimal}, 6, 26))
-            WHEN c RLIKE '[A-Z]' THEN char(65 + {number} % IF({hexadecimal}, 6, 26))
+            WHEN c RLIKE '[a-z]' THEN char(97 + {number} % letters)
+            WHEN c RLIKE '[A-Z]' THEN char(65 + {number} % letters)
             WHEN c RLIKE r'\\p{{L}}' THEN char(97 + {number} % 26)
             ELSE c END"""
         return f"array_join(transform(split({text}, ''), (c, i) -> {letter}), '')"
 
     longer = f"repeat('0', greatest(0, {attempt} - {SAME_LENGTH - 1}))"
     octets = ", ".join(f"conv(substr(d, {2 * i + 1}, 2), 16, 10)" for i in range(4))
-    return f"""element_at(transform(array({digest}), d -> CASE
+    # What every letter needs is worked out once, in arrays of one element.
+    return f"""element_at(zip_with(array({digest}), array({letters}), (d, letters) -> CASE
         WHEN {kind} = 'email' THEN concat({same_form(f"concat(substring_index({value}, '@', 1), {longer})")}, '@example.net')
         WHEN {kind} = 'ip' THEN concat_ws('.', {octets})
         WHEN {kind} = 'phone' AND {value} RLIKE r'^\\+' THEN
@@ -143,15 +171,16 @@ def _kind_sql(hit: str) -> str:
 
 
 def _name_parts_sql(hit: str) -> str:
-    """SQL for the parts ``(kind, value)`` of a name with its forms of address: a given name and a surname, or a surname."""
+    """SQL for the parts ``(kind, value)`` of a name and what stands before it: a given name and a surname, or a surname."""
+    listed = " ".join(f"WHEN v IN ({', '.join(repr(n) for n in names.split())}) THEN '{g}'" for g, names in COMMON_NAMES.items())
     gender = f"""CASE WHEN a RLIKE '(^| )({FEMALE_ADDRESS})[. ]' THEN 'female' WHEN a RLIKE '(^| )({MALE_ADDRESS})[. ]' THEN 'male'
-        ELSE 'either' END"""
-    return f"""transform(array(regexp_extract({hit}, r"^{ADDRESS}", 0)), a -> transform(array(split(substr({hit}, length(a) + 1), ' ')),
+        {listed} ELSE 'either' END"""
+    return f"""transform(array(regexp_extract({hit}, r"^{BEFORE_NAME}", 0)), a -> transform(array(split(substr({hit}, length(a) + 1), ' ')),
         names -> transform(names, (v, i) -> named_struct('kind', IF(i = size(names) - 1, 'surname', {gender}), 'value', v)))[0])[0]"""
 
 
-def _with_hits(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` with what is to be replaced.
+def _with_hits(docs: DataFrame) -> DataFrame:
+    """``docs(row, text)`` with what is to be replaced.
 
     Adds ``_pattern``, which finds the hits of the text, ``_hits``, and
     ``_parts``, the parts ``(kind, value)`` of each hit.
@@ -161,24 +190,24 @@ def _with_hits(docs: DataFrame, text_col: str) -> DataFrame:
     return (
         docs.withColumn(
             "_found",
-            F.expr(f"""IF(`{text_col}` RLIKE r'{HINT}', regexp_extract_all(`{text_col}`, r"{ANY}", 0), CAST(array() AS ARRAY<STRING>))"""),
+            F.expr(f"""IF(text RLIKE r"{HINT}", regexp_extract_all(text, r"{ANY}", 0), CAST(array() AS ARRAY<STRING>))"""),
         )
         # Surnames come first, since a name that is both is mostly mentioned as one.
         .withColumn(
             "_names",
             F.expr(f"""sort_array(array_distinct(flatten(transform(
-                filter(_found, h -> h RLIKE r"^{ADDRESS}"), h -> {_name_parts_sql('h')}))), false)"""),
+                filter(_found, h -> h RLIKE r"{NAME_START}"), h -> {_name_parts_sql('h')}))), false)"""),
         )
         .withColumn(
             "_pattern",
             F.expr(f"""IF(size(_names) = 0, r"{ANY}", concat(r"{ANY}|(?<!\\p{{L}})(?:", array_join(
                 array_sort(array_distinct(_names.value), (a, b) -> length(b) - length(a)), '|'), r")(?!\\p{{L}})"))"""),
         )
-        .withColumn("_hits", F.expr(f"IF(size(_names) = 0, _found, regexp_extract_all(`{text_col}`, _pattern, 0))"))
+        .withColumn("_hits", F.expr(f"IF(size(_names) = 0, _found, regexp_extract_all(text, _pattern, 0))"))
         .withColumn(
             "_parts",
             F.expr(f"""transform(_hits, h -> CASE
-                WHEN h RLIKE r"^{ADDRESS}" THEN transform({_name_parts_sql('h')}, p -> IF(p.kind = 'either', coalesce({gendered}, p), p))
+                WHEN h RLIKE r"{NAME_START}" THEN transform({_name_parts_sql('h')}, p -> IF(p.kind = 'either', coalesce({gendered}, p), p))
                 WHEN exists(_names, n -> n.value = h) THEN slice(filter(_names, n -> n.value = h), 1, 1)
                 ELSE array(named_struct('kind', {_kind_sql('h')}, 'value', h)) END)"""),
         )
@@ -206,17 +235,25 @@ def _colliding(values: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data in ``text_col`` replaced, and the number of replacements as ``n_replaced``.
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret of the session's setting ``KEY_SETTING``; without one, a new secret, which only this run's surrogates share."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+
+
+def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
+    """``docs`` with personal data in ``text_col`` replaced, and the number of replacements as ``count_col``.
 
     Null and empty texts stay as they are. Repeated rows get equal results.
     ``key`` is the secret that surrogates depend on; it may hold letters,
-    digits, ``-`` and ``_``.
+    digits, ``-`` and ``_``. All other columns stay, whatever their names; a
+    table that has a ``count_col`` already is refused.
     """
     if not key.replace("-", "").replace("_", "").isalnum():
         raise ValueError("The key may hold letters, digits, - and _ only.")
+    if count_col in docs.columns:
+        raise ValueError(f"The table has a column {count_col} already; choose another count_col.")
     checkpoint_root(docs.sparkSession)
-    marked = _with_hits(docs, text_col)
+    marked = _with_hits(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
     values = marked.select(F.expr("inline(flatten(_parts))")).distinct().checkpoint()
     again = _colliding(values, key)
 
@@ -224,22 +261,23 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
         marked = marked.withColumn("_tries", F.expr("CAST(map() AS MAP<STRING, INT>)"))
     else:
         # The texts with a colliding value learn its attempt.
-        own = marked.where("size(_hits) > 0").select(F.xxhash64(text_col).alias("_text"), F.expr("inline(flatten(_parts))")).distinct()
+        own = marked.where("size(_hits) > 0").select(F.xxhash64("text").alias("_text"), F.expr("inline(flatten(_parts))")).distinct()
         tries = own.join(again, ["kind", "value"]).groupBy("_text").agg(
             F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "value"), "attempt"))).alias("_tries")
         )
-        marked = marked.withColumn("_text", F.xxhash64(text_col)).join(tries, "_text", "left").drop("_text")
+        marked = marked.withColumn("_text", F.xxhash64("text")).join(tries, "_text", "left").drop("_text")
 
     part = surrogate_sql("p.kind", "p.value", "coalesce(try_element_at(_tries, concat_ws('|', p.kind, p.value)), 0)", key)
     replaced = f"""transform(_parts, (parts, i) -> concat(
-        regexp_extract(_hits[i], r"^{ADDRESS}", 0), array_join(transform(parts, p -> {part}), ' ')))"""
-    text = f"""IF(size(_hits) = 0, `{text_col}`, array_join(zip_with(
-        split(`{text_col}`, _pattern, -1), _new, (between, new) -> concat(between, coalesce(new, ''))), ''))"""
-    out = marked.withColumn("_new", F.expr(replaced)).withColumn(text_col, F.expr(text))
-    return out.withColumn("n_replaced", F.size("_hits")).select(*[c for c in docs.columns if c != "n_replaced"], "n_replaced")
+        regexp_extract(_hits[i], r"^{BEFORE_NAME}", 0), array_join(transform(parts, p -> {part}), ' ')))"""
+    text = """IF(size(_hits) = 0, text, array_join(zip_with(
+        split(text, _pattern, -1), _new, (between, new) -> concat(between, coalesce(new, ''))), ''))"""
+    out = marked.withColumn("_new", F.expr(replaced)).withColumn("text", F.expr(text))
+    kept = [F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return out.select(*kept, F.size("_hits").alias(count_col))
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text of every document with personal data replaced, and how many values were."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    return with_surrogates(docs, "corpus-2026")
+    return with_surrogates(docs, surrogate_key(spark))
