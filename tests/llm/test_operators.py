@@ -398,10 +398,51 @@ def test_empty_tables(spark):
     assert quality_rules.quality_rules(empty).count() == 0
     assert mixing.mixed_documents(empty).count() == 0
     assert surrogates.with_surrogates(empty, "k").count() == 0
+    assert quality_model.score_quality(empty, quality_model.learn_quality(empty.selectExpr("text", "id AS quality"))).count() == 0
+    assert empty.select(language.identify(language.learn_languages(empty), empty.text)).count() == 0
+
+
+def test_texts_without_labels_get_a_defined_result(docs):
+    unlabelled = docs.selectExpr("text", "CAST(NULL AS STRING) AS lang", "CAST(NULL AS INT) AS quality")
+    found = unlabelled.select(language.identify(language.learn_languages(unlabelled), unlabelled.text).alias("f")).select("f.*").distinct().collect()
+    assert [tuple(r) for r in found] == [("und", 0.0, [])]
+    scores = quality_model.score_quality(unlabelled, quality_model.learn_quality(unlabelled))
+    assert {r.score for r in scores.collect()} == {0.5}
+
+
+def test_columns_of_any_name_stay(spark):
+    names = "row words stats _t _found _hits _parts _new _tries _text _pattern _of _key lot found n_chars".split()
+    rows = [(i, f"Some plain text number {i} without anything to find.", "s", *[f"{n}{i}" for n in names]) for i in range(5)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    benchmark = spark.createDataFrame([(1, "other words")], "item_id long, text string")
+    for out in (
+        surrogates.with_surrogates(docs, "k1").drop("n_replaced"),
+        quality_model.score_quality(docs, "0.5D").drop("score"),
+        decontaminate.without_leaks(docs.withColumn("leaks", docs.row), benchmark).drop("leaks"),
+        decontaminate.with_leaks(docs, benchmark).drop("leaks"),
+        mixing.mixed_documents(docs).drop("mix_position", "mix_play").distinct(),
+    ):
+        assert sorted(map(tuple, out.select(docs.columns).collect())) == rows
+    for refused in (
+        lambda: surrogates.with_surrogates(docs.withColumn("n_replaced", docs.row), "k1"),
+        lambda: quality_model.score_quality(docs.withColumn("score", docs.row), "0.5D"),
+        lambda: decontaminate.with_leaks(docs.withColumn("leaks", docs.row), benchmark),
+        lambda: mixing.mixed_documents(docs.withColumn("mix_play", docs.row)),
+    ):
+        with pytest.raises(ValueError, match="already"):
+            refused()
+
+
+def test_short_items_are_found_as_words_only(spark):
+    rows = [(1, "A party of articles"), (2, "Art for all"), (3, "modern art"), (4, "so-called art, perhaps")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.with_leaks(docs, spark.createDataFrame([(1, "art")], "item_id long, text string")).where("size(leaks) > 0")
+    assert {r.doc_id for r in found.collect()} == {2, 3, 4}
 
 
 def test_letters_of_an_unknown_script_still_get_a_language():
-    model = language.LanguageModel.learn([("aa", "kalo", 5), ("bb", "mire", 5)])
+    counts = {lang: language.letter_counts([word]) for lang, word in (("aa", "kalo"), ("bb", "mire"))}
+    model = language.LanguageModel.learn([(lang, i, n) for lang, c in counts.items() for i, n in enumerate(c) if n])
     found = model.label(["\u0531\u0532\u0533 \u0534\u0535", "12 34 !", None, "kalo kalo"])
     assert [r["lang"] in ("aa", "bb") for r in found] == [True, False, False, True]
     assert all(0 <= r["score"] <= 1 for r in found)

@@ -8,7 +8,8 @@ single pass over the text. Around each hit, Myers' bit-parallel algorithm
 computes the least edit distance between the whole item and any passage there.
 
 Items and documents are compared as lower-case words joined by single spaces,
-so case, punctuation and line breaks do not count as edits.
+so case, punctuation and line breaks do not count as edits. The spaces before
+and behind an item belong to it, so a short one is not found inside a word.
 """
 
 from __future__ import annotations
@@ -71,6 +72,7 @@ class ItemMatcher:
         at: dict[str, list[tuple[int, int]]] = {}
         for n, (item_id, text) in enumerate(items):
             budget = len(text) // EDIT_SHARE
+            text = f" {text} "
             masks: dict[str, int] = {}
             for i, c in enumerate(text):
                 masks[c] = masks.get(c, 0) | 1 << i
@@ -86,6 +88,7 @@ class ItemMatcher:
         """Each item that ``text`` holds within its error budget, with its least number of edits."""
         if not self.items:
             return []
+        text = f" {text} "
         starts: dict[int, set[int]] = {}
         for end, (size, places) in self.pieces.iter(text):
             for n, offset in places:
@@ -119,23 +122,26 @@ def _leaks(items: Broadcast, text: Column) -> Column:
     return leaks(text)
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``leaks``: the benchmark items inside each text, and their edits.
+def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", leaks_col: str = "leaks") -> DataFrame:
+    """``docs`` with a column ``leaks_col``: the benchmark items inside each text, and their edits.
 
     The benchmark goes to the executors in blocks of at most about
     ``BLOCK_CHARS`` characters; usually there is one. Items with a null or
     wordless text match nothing, and equal items are each reported. A null or
-    empty document text holds no item.
+    empty document text holds no item. All columns stay; a table that has a
+    ``leaks_col`` already is refused.
     """
+    if leaks_col in docs.columns:
+        raise ValueError(f"The table has a column {leaks_col} already; choose another leaks_col.")
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_CHARS) or 1
-    out = docs.withColumn("leaks", F.expr(f"CAST(array() AS {LEAKS})"))
+    out = docs.withColumn(leaks_col, F.expr(f"CAST(array() AS {LEAKS})"))
     for block in range(blocks):
         own = items.where(F.expr(f"pmod(xxhash64(item_id, text), {blocks}) = {block}")).distinct().collect()
         sent = spark.sparkContext.broadcast([(i, p) for i, t in own if (p := plain(t))])
-        out = out.withColumn("leaks", F.concat("leaks", _leaks(sent, F.col(text_col).cast("string"))))
+        out = out.withColumn(leaks_col, F.concat(leaks_col, _leaks(sent, F.col(text_col).cast("string"))))
         if block + 1 < blocks:
             # Ends this block's work before the next automaton is built.
             checkpoint_root(spark)
@@ -144,8 +150,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` that hold no benchmark item."""
-    return with_leaks(docs, benchmark, text_col).where("size(leaks) = 0").select(docs.columns)
+    """Rows of ``docs`` that hold no benchmark item, with all their columns, whatever their names."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return with_leaks(rows, benchmark).where("size(leaks) = 0").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

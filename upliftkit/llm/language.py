@@ -10,6 +10,7 @@ foreign passage does. The text's language is the one that labels most letters.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upliftkit.config import table_path
-from upliftkit.llm.words import GAP
 
 #: Cost of a change of language between two words, in the scores' unit (nats).
 SWITCH = 12.0
@@ -26,9 +26,6 @@ SWITCH = 12.0
 #: Labelled texts for each language that a model learns from, about.
 LEARN_TEXTS = 1500
 
-#: Most frequent words of those texts, for each language, that it keeps.
-LEARN_WORDS = 20_000
-
 UNKNOWN = "und"
 RESULT = "lang string, score double, spans array<struct<start: int, words: int, lang: string>>"
 
@@ -51,6 +48,11 @@ _SCRIPT_BIT = np.zeros(256, dtype=np.uint16)
 for _i, _leads in enumerate(SCRIPTS.values()):
     _SCRIPT_BIT[_leads] = 1 << _i
 
+#: Place of each first byte's script, and one behind them for other bytes.
+_SCRIPT_PLACE = np.full(256, len(SCRIPTS))
+for _i, _leads in enumerate(SCRIPTS.values()):
+    _SCRIPT_PLACE[_leads] = _i
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -61,6 +63,18 @@ def _triples(data: np.ndarray) -> np.ndarray:
     return ((b[:-2] * 0x9E3779B1) ^ (b[1:-1] * 0x85EBCA77) ^ (b[2:] * 0xC2B2AE3D)) >> 7 & (_SLOTS - 1)
 
 
+def letter_counts(texts: Iterable[str]) -> np.ndarray:
+    """How often each slot of letter triples occurs inside words, and behind them the letters of each script."""
+    total = np.zeros(_SLOTS + len(SCRIPTS), dtype=np.int64)
+    for text in texts:
+        data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), dtype=np.uint8)
+        space = _SPACE[data]
+        slots = _triples(np.where(space, np.uint8(32), data))[~space[1:-1]]
+        total[:_SLOTS] += np.bincount(slots, minlength=_SLOTS)
+        total[_SLOTS:] += np.bincount(_SCRIPT_PLACE[data], minlength=len(SCRIPTS) + 1)[: len(SCRIPTS)]
+    return total
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log-likelihood of letter triples and the scripts in use, by language."""
@@ -70,19 +84,13 @@ class LanguageModel:
     scripts: np.ndarray
 
     @classmethod
-    def learn(cls, counts: list[tuple[str, str, int]]) -> LanguageModel:
-        """From ``(language, word, count)``."""
+    def learn(cls, counts: list[tuple[str, int, int]]) -> LanguageModel:
+        """From ``(language, place, count)``, the counts of ``letter_counts`` that are not 0."""
         languages = sorted({lang for lang, _, _ in counts})
-        seen = np.zeros((_SLOTS, len(languages)))
-        scripts = np.zeros((len(SCRIPTS), len(languages)))
-        for k, lang in enumerate(languages):
-            own = [(w, n) for x, w, n in counts if x == lang]
-            data = np.frombuffer((" " + " ".join(w for w, _ in own) + " ").lower().encode(), dtype=np.uint8)
-            word = np.cumsum(data == 32) - 1
-            weight = np.array([n for _, n in own] + [0], dtype=float)[word]
-            np.add.at(seen[:, k], _triples(data), weight[1:-1])
-            for s in range(len(SCRIPTS)):
-                scripts[s, k] = weight[_SCRIPT_BIT[data] == 1 << s].sum()
+        table = np.zeros((_SLOTS + len(SCRIPTS), len(languages)))
+        for lang, place, n in counts:
+            table[place, languages.index(lang)] = n
+        seen, scripts = table[:_SLOTS], table[_SLOTS:]
         # Half a sighting for triples never seen keeps every score finite.
         scores = np.log((seen + 0.5) / (seen.sum(axis=0) + 0.5 * _SLOTS)).astype(np.float32)
         in_use = scripts >= 0.001 * np.maximum(scripts.sum(axis=0), 1)
@@ -91,6 +99,8 @@ class LanguageModel:
     def label(self, texts: list[str | None]) -> list[dict]:
         """Language, score and spans of each text."""
         out: list[dict] = [{"lang": UNKNOWN, "score": 0.0, "spans": []} for _ in texts]
+        if not self.languages:
+            return out
         data = {i: (" " + t.lower() + " ").encode("utf-8", "replace") for i, t in enumerate(texts) if t}
         # Texts of similar length are labelled side by side.
         chunk, size = [], 0
@@ -179,22 +189,28 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """A model from texts with known languages.
 
     About ``LEARN_TEXTS`` texts of each language are drawn by a hash of the
-    text, so the same table gives the same model. The words are counted on the
-    executors; at most ``LEARN_WORDS`` of each language reach the driver. Rows
-    whose text or language is null are left out.
+    text, so the same table gives the same model. Their letter triples are
+    counted on the executors, in a fixed number of slots for each language.
+    Rows whose text or language is null are left out. A model that learned from
+    no text knows no language, so every text gets ``und``.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = known.groupBy("lang").count()
     drawn = known.join(F.broadcast(sizes), "lang").where(
         F.expr(f"pmod(xxhash64(text), 1000000) < 1000000.0 * {LEARN_TEXTS} / count")
     )
-    words = drawn.select("lang", F.explode(F.split(F.lower("text"), GAP)).alias("word")).where("word <> ''")
-    counts = words.groupBy("lang", "word").count()
-    ranked = counts.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS place")
-    rows = ranked.where(F.col("place") <= LEARN_WORDS).select("lang", "word", "count").collect()
-    if not rows:
-        raise ValueError("No text with a known language to learn from.")
-    return LanguageModel.learn(sorted(map(tuple, rows)))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for lang, texts in batch.groupby("lang")["text"]:
+                totals[lang] = totals.get(lang, 0) + letter_counts(texts)
+        for lang, total in totals.items():
+            places = np.flatnonzero(total)
+            yield pd.DataFrame({"lang": lang, "place": places, "n": total[places]})
+
+    counts = drawn.select("lang", "text").mapInPandas(count, "lang string, place long, n long")
+    return LanguageModel.learn(sorted(map(tuple, counts.groupBy("lang", "place").agg(F.sum("n")).collect())))
 
 
 def identify(model: LanguageModel, text: Column) -> Column:

@@ -96,13 +96,15 @@ def mixed_documents(
 ) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as often as they are played, in the order of the mix.
 
-    Adds ``mix_position`` and ``mix_play``.
+    Adds ``mix_position`` and ``mix_play``. All columns stay, whatever their
+    names; a table that has one of these two already is refused.
     """
+    if taken_names := {"mix_position", "mix_play"} & set(docs.columns):
+        raise ValueError(f"The table has a column {min(taken_names)} already.")
     _, taken = mix_plays(docs, id_col, text_col, source_col, seed)
     key = F.expr(f"xxhash64(`{id_col}` IS NULL, `{id_col}`, `{source_col}` IS NULL, `{source_col}`, `{text_col}`)")
-    taken = taken.select(F.col("key").alias("_key"), F.col("position").alias("mix_position"), F.col("play").alias("mix_play"))
-    rows = docs.drop("mix_position", "mix_play").withColumn("_of", key)
-    rows = rows.join(taken, F.col("_of") == F.col("_key")).drop("_of", "_key")
+    taken = taken.select("key", F.col("position").alias("mix_position"), F.col("play").alias("mix_play"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(taken, "key").select("row.*", "mix_position", "mix_play")
     return rows.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
 
 

@@ -64,17 +64,17 @@ def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
     """SQL for the probability of label 1, over the struct ``stats``.
 
     Learns from all rows of ``labelled`` that have a label; the caller bounds
-    their number. The sample is cut from its lineage, since the learners pass
-    over it many times.
+    their number. Without any, every text scores 0.5. The sample is cut from its
+    lineage, since the learners pass over it many times.
     """
     checkpoint_root(labelled.sparkSession)
     names = list(STATISTICS)
     rows = with_statistics(labelled.where(F.col(label_col).isNotNull()), text_col)
     rows = rows.select(F.col(label_col).cast("double").alias("label"), "stats")
-    rows = rows.withColumn("features", array_to_vector(F.array(*[f"stats.{n}" for n in names]))).coalesce(4).checkpoint()
+    rows = rows.withColumn("features", array_to_vector(F.array(*[f"stats.{n}" for n in names]))).repartition(4).checkpoint()
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not sizes:
-        raise ValueError("No labelled document to learn from.")
+        return "0.5D"
     if len(sizes) == 1:
         return f"{min(1.0, max(0.0, next(iter(sizes))))!r}D"
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, minInstancesPerNode=5)
@@ -89,8 +89,14 @@ def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
 
 
 def score_quality(docs: DataFrame, score: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability of good quality; empty and null texts are scored like any other."""
-    return with_statistics(docs, text_col).withColumn("score", F.expr(score)).drop("stats")
+    """``docs`` with ``score``, the probability of good quality; empty and null texts are scored like any other.
+
+    All columns stay, whatever their names; a table that has a ``score`` already is refused.
+    """
+    if "score" in docs.columns:
+        raise ValueError("The table has a column score already.")
+    rows = with_statistics(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
+    return rows.select("row.*", F.expr(score).alias("score"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
