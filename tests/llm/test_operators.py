@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -390,6 +391,49 @@ def test_main_text_holds_titles_and_all_sections():
     assert main_text.main_text(nested).split("\n") == [long] * 24
 
 
+LINE = "A long paragraph of the text that goes on for a good while, with many words in it."
+STORY = f"<p>{LINE}</p>" * 6
+
+
+def lines_of(page):
+    return main_text.main_text(page).replace(LINE, "+").split("\n")
+
+
+@pytest.mark.parametrize("wrapper", ['form id="aspnetForm"', 'div class="layout has-sidebar"', 'div class="widget-area"', 'section id="banner"'])
+def test_marks_on_a_wrapper_keep_its_article(wrapper):
+    inner = f'<nav>Home</nav><div><h1>T</h1><p class="byline">By Ann</p>{STORY}</div><div class="sidebar"><p>More to read</p></div>'
+    page = f"<body><a href=#>Skip</a><{wrapper}>{inner}</{wrapper.split()[0]}></body>"
+    assert lines_of(page) == ["T", "By Ann", *"++++++"]
+    # Long comments of readers are not the article, however long they are.
+    talk = f"<article>{STORY}</article>" * 9
+    assert lines_of(f'<body><article><h1>T</h1>{STORY}</article><div id="comments">{talk}</div></body>') == ["T", *"++++++"]
+    assert main_text.main_text('<body><div class="ad">Buy now</div></body>') == ""
+
+
+def test_clusters_choose_among_regions():
+    # None of these pages marks what is around the text; only its long lines tell where it is.
+    links = "<div><a>Home</a><br><a>News</a></div><div><ul><li><a>One</a><li><a>Two</a></ul></div>"
+    assert lines_of(f"<body>{links}<div><h2>T</h2>{STORY}</div>{links}</body>") == ["T", *"++++++"]
+    teaser = "<article><h3>Other</h3><p>Short one.</p></article>"
+    assert lines_of(f"<body>{teaser}<div><h2>T</h2>{STORY}</div>{teaser}</body>") == ["T", *"++++++"]
+    assert lines_of(f"<body>{teaser}<article><h2>T</h2>{STORY}</article>{teaser}</body>") == ["T", *"++++++"]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    n = 40_000
+    start = time.process_time()
+    assert main_text.main_text("<div>" * n + f"<p>{LINE}" + "</div>" * n) == LINE
+    assert main_text.main_text("<b>" * n + LINE + "</i>" * n + "<p></p>" * n) == LINE
+    assert time.process_time() - start < 20
+
+
+def test_pages_through_spark(spark):
+    rows = [(1, f"<article>{STORY}</article>", "x"), (2, None, "x"), (3, "", "x"), (1, f"<article>{STORY}</article>", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    got = pages.select("page_id", main_text.extract_main_text(pages.html).alias("t")).collect()
+    assert Counter((r.page_id, r.t.count(LINE)) for r in got) == {(1, 6): 2, (2, 0): 1, (3, 0): 1}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert repeats.remove_repeats(empty).count() == 0

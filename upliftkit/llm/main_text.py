@@ -9,13 +9,17 @@ section or other container) that holds all lines above it and the headings
 before them is elected; inside an article or main element, that element is. All
 text of the elected region is kept, short lines between long ones included,
 except for what its element marks as something else: navigation, forms,
-adverts, notices, reader comments and the like.
+adverts, notices, reader comments and the like. Such a mark says nothing where
+it stands on a wrapper of the whole article, as in ``class="has-sidebar"``.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from heapq import heapify, heappop, heappush
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,6 +31,9 @@ from upliftkit.config import table_path
 #: Lines whose ratios are smoothed together, to each side of a line.
 SMOOTHING = 2
 
+#: Characters that tell an article from an advert or a notice, where a page holds nothing else.
+LEAST_ARTICLE = 200
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Elements whose text runs on within a line.
@@ -37,7 +44,7 @@ INLINE = frozenset(
 
 #: Elements that never hold main text.
 OTHER = frozenset(
-    "aside audio button canvas datalist dialog fieldset footer form head iframe menu nav noembed noframes noscript"
+    "aside audio button canvas datalist dialog footer head iframe menu nav noembed noframes noscript"
     " object option script select style svg template textarea title video".split()
 )
 
@@ -48,13 +55,16 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Words of a class, id or role that mark something other than main text.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|byline|comments?|complementary|consent|contentinfo"
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
     r"|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|outbrain|pagination|popup"
     r"|promo|promoted|related|replies|search|share|sharing|sidebar|signup|skip|social|sponsor|sponsored|subscribe"
     r"|taboola|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
 
+#: Words that mark what readers or partners wrote, however much of the page it is.
+FOREIGN = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|outbrain|related|replies|taboola)(?:$|[\s_-])", re.IGNORECASE)
+
 #: Elements that an open element of the first kind ends when one of the second starts.
 ENDED_BY = {
     "p": frozenset(
@@ -71,59 +81,83 @@ ENDED_BY = {
 }
 
 
+class _Open(NamedTuple):
+    """An open element, with what holds for all text in it."""
+
+    name: str = ""
+    dropped: bool = False
+    mark: int = 0
+    region: int = 0
+    in_article: bool = False
+    in_heading: bool = False
+    # Place of the innermost open block.
+    block: int = 0
+
+
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    region: int
+    mark: int
+    heading: bool
+    title: bool
+    in_article: bool
+
+
 class _Lines(HTMLParser):
-    """Cuts a page into lines ``(text, tags, region, heading)``; regions are numbered, and ``parents`` links each to its outer one."""
+    """Cuts a page into lines. Regions and marks are numbered from 1; ``parents`` and ``marks`` link each to its outer one."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[_Line] = []
         self.parents, self.names = [0], [""]
-        # Of each open element: its name, whether it holds other text, and its region.
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
+        self.marks, self.foreign = [0], [False]
+        self.open = [_Open()]
+        self.count: Counter[str] = Counter()
         self.text: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2], any(name in HEADINGS for name, *_ in self.open)))
+            at = self.open[-1]
+            self.lines.append(_Line(text, self.tags, at.region, at.mark, at.in_heading, self.count["h1"] > 0, at.in_article))
             self.tags = 0
         self.text = []
 
+    def close_from(self, at: int) -> None:
+        self.count.subtract(element.name for element in self.open[at:])
+        del self.open[at:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
             self.text.append(" ")
-        if tag in INLINE and not attrs:
-            if tag not in VOID:
-                self.open.append((tag, *self.open[-1][1:]))
-            return
         if tag not in INLINE:
             self.end_line()
             # A block ends a paragraph or item that was left open, with the inline elements in it.
-            at = len(self.open) - 1
-            while at and self.open[at][0] in INLINE:
-                at -= 1
-            if tag in ENDED_BY.get(self.open[at][0], ()):
-                del self.open[at:]
+            at = self.open[-1].block
+            if tag in ENDED_BY.get(self.open[at].name, ()):
+                self.close_from(at)
         if tag in VOID:
             return
-        _, other, region = self.open[-1]
-        in_article = any(self.names[r] in ("article", "main") for r in self.outer(region))
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        around = self.open[-1]
+        mark, region = around.mark, around.region
+        words = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        other = other or tag in OTHER or hidden or tag == "header" and not in_article
-        other = other or tag not in ("html", "body", "article", "main") and bool(marks and MARKS.search(marks))
+        marked = tag in ("form", "fieldset") or tag == "header" and not around.in_article
+        if hidden or marked or tag not in ("html", "body", "article", "main") and words and MARKS.search(words):
+            self.marks.append(mark)
+            self.foreign.append(bool(FOREIGN.search(words)))
+            mark = len(self.marks) - 1
         if tag in REGION:
             self.parents.append(region)
             self.names.append(tag)
             region = len(self.parents) - 1
-        self.open.append((tag, other, region))
-
-    def outer(self, region: int):
-        while region:
-            yield region
-            region = self.parents[region]
+        article, heading = around.in_article or tag in ("article", "main"), around.in_heading or tag in HEADINGS
+        block = around.block if tag in INLINE else len(self.open)
+        self.open.append(_Open(tag, around.dropped or tag in OTHER, mark, region, article, heading, block))
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -132,17 +166,38 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
+        if not self.count[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
+            if self.open[at].name == tag:
+                self.close_from(at)
                 return
-            if tag in INLINE and self.open[at][0] not in INLINE:
+            if tag in INLINE and self.open[at].name not in INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        if not self.open[-1].dropped:
             self.text.append(data)
 
+    def main_lines(self) -> list[_Line]:
+        """The lines outside marked elements. A mark around most of the page's own text does not count."""
+        size, leading = [0] * len(self.marks), [False] * len(self.marks)
+        for line in self.lines:
+            size[line.mark] += len(line.text)
+            leading[line.mark] |= line.title or line.in_article
+        own = sum(n for n, foreign in zip(size, self.foreign) if not foreign)
+        clear = [True] + [False] * (len(self.marks) - 1)
+        # Inner marks have higher numbers; the text of one that does not count belongs to the next outer one.
+        for mark in range(len(self.marks) - 1, 0, -1):
+            alone = 10 * size[0] < size[mark] >= LEAST_ARTICLE or leading[mark] and not leading[0]
+            if not self.foreign[mark] and 2 * size[mark] > own and alone:
+                clear[mark] = True
+                size[self.marks[mark]] += size[mark]
+                leading[self.marks[mark]] |= leading[mark]
+        for mark in range(1, len(self.marks)):
+            clear[mark] &= clear[self.marks[mark]]
+        return [line for line in self.lines if clear[line.mark]]
+
 
 def _content_lines(ratios: np.ndarray) -> np.ndarray:
     """Lines of the upper of two clusters of smoothed ratios."""
@@ -172,27 +227,36 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.main_lines()
+    if not lines:
         return ""
-    texts, tags, regions, headings = zip(*page.lines)
-    sizes = np.array([len(t) for t in texts])
-    content = _content_lines(sizes / np.maximum(1, np.array(tags)))
+    sizes = np.array([len(line.text) for line in lines])
+    content = _content_lines(sizes / np.maximum(1, np.array([line.tags for line in lines])))
     # A line as long as others of the cluster is in it too, whatever the tags between sections do to its ratio.
     content |= sizes >= np.median(sizes[content]) / 2
-    last = int(np.flatnonzero(content)[-1])
-    held = {r for i, r in enumerate(regions[: last + 1]) if content[i] or headings[i]}
+    # Titles and the headings right before such lines are part of the text, those of teasers are not.
+    held, follows = set(), False
+    for line, is_content in zip(reversed(lines), reversed(content.tolist())):
+        follows = is_content or follows and line.heading
+        if follows or held and line.title:
+            held.add(line.region)
     # Outer regions have lower numbers, so the deepest is replaced by its parent until one is left.
+    deepest = [-region for region in held]
+    heapify(deepest)
     while len(held) > 1:
-        deepest = max(held)
-        held.remove(deepest)
-        held.add(page.parents[deepest])
-    region = held.pop()
-    region = next((r for r in page.outer(region) if page.names[r] in ("article", "main")), region)
-    kept = {region}
-    for r in range(region + 1, len(page.parents)):
-        if page.parents[r] in kept:
-            kept.add(r)
-    return "\n".join(t for t, r in zip(texts, regions) if r in kept)
+        region = -heappop(deepest)
+        held.remove(region)
+        if page.parents[region] not in held:
+            held.add(page.parents[region])
+            heappush(deepest, -page.parents[region])
+    elected = outer = held.pop()
+    while outer and page.names[outer] not in ("article", "main"):
+        outer = page.parents[outer]
+    kept = {outer or elected}
+    for region in range(1, len(page.parents)):
+        if page.parents[region] in kept:
+            kept.add(region)
+    return "\n".join(line.text for line in lines if line.region in kept)
 
 
 def extract_main_text(html: Column) -> Column:
