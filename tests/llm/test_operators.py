@@ -338,14 +338,44 @@ def test_quality_rules_learn_a_threshold(spark):
     assert got[1] > 0.7 > 0.3 > got[2] and 0 <= got[3] == got[4] <= 1
 
 
-def test_license_notices_are_placed():
-    index = licenses.TemplateIndex(licenses.TEMPLATES)
+def test_license_notices_are_placed(spark):
     notice = "This work is licensed under the GNU General Public License, version 3."
     texts = ["one two three " + notice, None, "", notice.replace("work", "thing") + " x" * 9, "a plain text of some words only"]
-    found = index.find(texts)
-    # One changed word leaves six of the notice's eight shingles, which is too few.
-    assert [[f["license"] for f in x] for x in found] == [["GPL-3.0"], [], [], [], []]
-    assert found[0][0]["start"] == 3 and found[0][0]["contained"] == 1.0
+    rows = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string")
+    found = [r.f for r in rows.select("doc_id", licenses.find_licenses(rows.text).alias("f")).orderBy("doc_id").collect()]
+    assert [[f.license for f in x] for x in found] == [["GPL-3.0"], [], [], ["GPL-3.0"], [], ["GPL-3.0"]]
+    assert found[0][0].start == 3 and found[0][0].contained == 1.0 and found[3][0].contained < 1
+
+
+def test_common_notices_are_found():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    cases = {
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "licensed under the Apache License 2.0": "Apache-2.0",
+        "Licensed under the BSD 2-Clause License.": "BSD-2-Clause",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or"
+        " distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.": "Unlicense",
+    }
+    assert [[f["license"] for f in x] for x in index.find(list(cases))] == [[name] for name in cases.values()]
+
+
+def test_edited_notices_match_comparing_all_windows():
+    rng = random.Random(11)
+    index, wanted, kept, edited = licenses.TemplateIndex(licenses.TEMPLATES), 0, 0, 0
+    for n, (name, text) in enumerate(licenses.TEMPLATES * 6):
+        said = " ".join(w if rng.random() > 0.03 else rng.choice(["", "other", f"{w} {w}"]) for w in text.split())
+        page = f"{prose(rng, 20)} {said} {prose(rng, 20)}"
+        found = any(f["license"] == name for f in index.find([page])[0])
+        edited += found
+        # The share of the template's shingles in the best of all windows, without hashes.
+        words, own = (re.findall("[a-z0-9]+", t.lower()) for t in (page, text))
+        width = next((w for least, w in licenses.SHINGLES.items() if len(own) >= least), len(own))
+        cut = lambda w: [tuple(w[i : i + width]) for i in range(len(w) - width + 1)]
+        template, all_ = cut(own), cut(words)
+        best = max(len([s for s in template if s in set(all_[i : i + len(template)])]) for i in range(len(all_))) / len(template)
+        if best >= licenses.CONTAINED:
+            wanted, kept = wanted + 1, kept + found
+    assert kept >= 0.98 * wanted and edited >= 0.9 * 6 * len(licenses.TEMPLATES)
 
 
 def test_license_notices_of_a_few_words_are_found():

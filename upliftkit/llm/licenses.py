@@ -1,14 +1,16 @@
 """License notices in documents: MinHash over sliding windows, then exact containment.
 
 A notice is a few words in the middle of a text, so whole texts cannot be
-compared with it. For each template length, every window of as many five-word
-shingles is given a MinHash signature. Bands of signature rows retrieve
+compared with it. For each template length, every window of as many shingles
+is given a MinHash signature. One changed word spoils as many shingles as a
+shingle has words, so those of short notices are narrower than the five words
+that whole license texts have. Bands of signature rows retrieve
 templates: with ``BANDS`` bands of ``ROWS`` rows, a window that shares 80% of
 its shingles with a template (Jaccard) is retrieved with a probability of
 1 - (1 - 0.8 ** ROWS) ** BANDS = 0.9999. A retrieved template counts when the
 window really holds at least ``CONTAINED`` of its shingles.
 
-A notice of fewer than five words is one shingle as wide as itself.
+A notice of up to five words is one shingle as wide as itself.
 
 Minima over windows of any length come from minima over lengths that double,
 so a text is passed over a few times for each signature row, whatever the
@@ -28,20 +30,68 @@ from pyspark.sql import functions as F
 from upliftkit.config import table_path
 from upliftkit.llm.words import hash_all, mix, roll
 
-SHINGLE = 5
+#: Words of a shingle, by the least words of the templates that have it.
+SHINGLES = {40: 5, 16: 3, 6: 2}
 BANDS = 9
 ROWS = 2
 CONTAINED = 0.8
 
-#: Notices by the SPDX identifier of their license.
+#: Licenses whose machine-readable notice, "SPDX-License-Identifier: MIT", is looked for.
+IDENTIFIERS = (
+    "Apache-2.0 MIT BSD-2-Clause BSD-3-Clause ISC Unlicense GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0 MPL-2.0 EPL-2.0"
+    " CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0"
+).split()
+
+#: Notices, and whole texts of the short licenses, by the SPDX identifier of their license.
 TEMPLATES = [
+    *((name, f"SPDX-License-Identifier: {name}") for name in IDENTIFIERS),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License 2.0"),
+    ("Apache-2.0", "Released under the Apache License 2.0"),
     ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation"
+        " files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy,"
+        " modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software"
+        " is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be"
+        " included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY"
+        " KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND"
+        " NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,"
+        " WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR"
+        " OTHER DEALINGS IN THE SOFTWARE.",
+    ),
     ("MIT", "This project is licensed under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
     ("MIT", "Released under the MIT License"),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided"
+        " that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("ISC", "Licensed under the ISC License"),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile,"
+        " sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or"
+        " non-commercial, and by any means.",
+    ),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-2-Clause", "Licensed under the Simplified BSD License"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "Licensed under the GNU General Public License v3.0"),
+    ("GPL-2.0", "Licensed under the GNU General Public License v2.0"),
+    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License v3.0"),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License v2.1"),
+    (
+        "LGPL",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    ),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License v3.0"),
     ("GPL-3.0", "either version 3 of the License, or (at your option) any later version"),
     ("GPL-2.0", "either version 2 of the License, or (at your option) any later version"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -82,7 +132,7 @@ class TemplateIndex:
             hashes = hash_all(_tokens(text))
             if not len(hashes):
                 raise ValueError("A template needs at least one word.")
-            width = min(SHINGLE, len(hashes))
+            width = next((w for least, w in SHINGLES.items() if len(hashes) >= least), len(hashes))
             shingles = roll(hashes, width)
             self.templates.append((name, width, shingles))
             self.lengths[width] = sorted({len(shingles), *self.lengths.get(width, ())})
