@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from upliftkit.operators import evaluation
+from upliftkit.plans import analysis
 
 # Ten ranked users: (unit_id = rank, score, treatment, conversion, bin of 5, Q).
 TEN = [
@@ -111,3 +113,16 @@ def test_user_rows_never_meet_in_one_task(ten):
                 assert any("Aggregate" in b for b in subtree), "\n".join(lines[i : i + 3])
         plan = "\n".join(lines)
         assert "PythonUDF" not in plan and "MapInPandas" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_version_summary_agrees_with_the_single_measures(spark):
+    folder = data_dir("sf0.01")
+    found = {r.model_tag: r for r in analysis.evaluate_model_version(spark, folder).collect()}
+    assert len(found) == 3
+    for tag in ("tl-2026-02-b", "tl-2026-03-shadow"):
+        r, auc = found[tag], {x.treatment: x.auc for x in analysis.auc_by_arm(spark, folder, tag).collect()}
+        policies = {x.policy: x.incremental_conversions for x in analysis.policy_table(spark, folder, tag).collect()}
+        assert r.users == analysis.join_holdout_scores(spark, folder, tag).count()
+        assert (r.auc_treated, r.auc_control) == (pytest.approx(auc[1]), pytest.approx(auc[0]))
+        assert (r.q_total, r.q_top10) == (pytest.approx(policies["Target top 100%"]), pytest.approx(policies["Target top 10%"]))
+        assert r.qini_coefficient == pytest.approx(analysis.qini_coefficient(spark, folder, tag).first().normalized)
