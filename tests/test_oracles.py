@@ -26,6 +26,7 @@ CASES = {
     "exact_duplicates": (analysis.exact_duplicates, profile.EXACT_DUPLICATES_SQL),
     "feature_duplicates": (analysis.feature_duplicates, profile.FEATURE_DUPLICATES_SQL),
     "join_holdout_scores": (analysis.join_holdout_scores, holdout.JOIN_HOLDOUT_SCORES_SQL),
+    "bucketed_holdout": (analysis.bucketed_holdout, holdout.BUCKETED_HOLDOUT_SQL),
     "rank_by_uplift": (analysis.rank_by_uplift, evaluation.RANK_BY_UPLIFT_SQL),
     "uplift_bins": (analysis.uplift_bins, evaluation.UPLIFT_BINS_SQL),
     "uplift_by_bin": (analysis.uplift_by_bin, evaluation.UPLIFT_BY_BIN_SQL),

@@ -57,3 +57,9 @@ WITH s AS (
 """
 
 JOIN_HOLDOUT_SCORES_SQL = HOLDOUT_SQL_CTE + "SELECT * FROM h"
+
+BUCKETED_HOLDOUT_SQL = """
+SELECT unit_id, s.model_tag, a.treatment, a.conversion, s.p_treated, s.p_control, s.p_treated - s.p_control AS score
+FROM (SELECT DISTINCT unit_id, model_tag, p_treated, p_control FROM arm_scores) s JOIN ad_trial a USING (unit_id)
+WHERE s.p_treated IS NOT NULL AND s.p_control IS NOT NULL
+"""

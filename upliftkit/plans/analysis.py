@@ -15,6 +15,7 @@ from upliftkit.operators import uplift_tree as tree
 from upliftkit.operators.holdout import DEFAULT_MODEL_TAG
 from upliftkit.plans import tables
 from upliftkit.sources import trial as trial_source
+from upliftkit.sources.bucketed import bucket_count, in_buckets
 
 
 # Treatment effects over the whole experiment.
@@ -98,6 +99,23 @@ def join_holdout_scores(spark: SparkSession, data_dir: str, model_tag: str = DEF
     return scored_holdout(spark, data_dir, model_tag)
 
 
+def bucketed_holdout(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """The scored holdout of every model version, from tables kept in buckets by user.
+
+    For evaluations that run again and again: outcomes and scores are written
+    once for each state of their tables, and joining them then moves no rows
+    between executors. Columns as in ``join_holdout_scores``, with
+    ``model_tag``.
+    """
+    trial, scores_ = tables.trial(spark, data_dir), tables.arm_scores(spark, data_dir)
+    buckets = buckets or bucket_count(trial)
+    return holdout_ops.join_holdout_scores(
+        in_buckets(trial.select("unit_id", "treatment", "conversion"), "holdout_outcomes", "unit_id", buckets, trial),
+        in_buckets(scores_.select("unit_id", "model_tag", "p_treated", "p_control"), "holdout_scores", "unit_id", buckets, scores_),
+        model_tag=None,
+    )
+
+
 def rank_by_uplift(spark: SparkSession, data_dir: str, model_tag: str = DEFAULT_MODEL_TAG) -> DataFrame:
     return evaluation.rank_by_uplift(scored_holdout(spark, data_dir, model_tag))
 
