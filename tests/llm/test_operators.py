@@ -162,6 +162,43 @@ def test_mix_comes_near_its_targets(spark):
     assert [r.key for r in taken.orderBy("position").collect()] == [r.key for r in mixing.mix_plays(frame)[1].orderBy("position").collect()]
 
 
+def test_mix_matches_plain_fair_queueing(spark):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, rng.randint(1, 20)), rng.choice(["a"] * 8 + ["b", "c", "d", None])) for i in range(400)]
+    sized, taken = mixing.mix_plays(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    sized, taken = {r.key: r for r in sized.collect()}, taken.orderBy("position").collect()
+    # Share the words by weight; whoever would get more than three times its words stops there, and the rest share anew.
+    words_of = Counter()
+    for _, text, source in rows:
+        words_of[source] += len(words(text))
+    sources = sorted(words_of, key=lambda s: (s is None, s or ""))
+    weight = {s: i % 3 + 1 for i, s in enumerate(sources)}
+    total, target = sum(words_of.values()), {}
+    while True:
+        free = [s for s in sources if s not in target]
+        share = (total - sum(target.values())) / sum(weight[s] for s in free)
+        full = [s for s in free if share * weight[s] > 3 * words_of[s]]
+        target |= {s: 3 * words_of[s] for s in full} if full else {s: share * weight[s] for s in free}
+        if not full:
+            break
+    assert {r.source: r.target for r in sized.values()} == pytest.approx(target)
+    # Play each source in its own order, by the words played so far over its target, until the budget is used up.
+    plays, played = [], Counter()
+    for r in taken:
+        row = sized[r.key]
+        played[row.source] += row.size
+        plays.append((played[row.source] / target[row.source], r.key, r.play))
+    assert [p[0] for p in plays] == pytest.approx(sorted(p[0] for p in plays))
+    left = total - sum(played.values())
+    assert 0 <= left <= 20
+    for source in sources:
+        order = [r for r in taken if sized[r.key].source == source]
+        for play in range(1, 3):
+            again = [r.key for r in order if r.play == play]
+            assert again == [r.key for r in order if r.play == 0][: len(again)]
+        assert abs(played[source] - target[source]) <= 40
+
+
 def test_mixed_documents_repeat_rows_in_order(docs):
     mixed = mixing.mixed_documents(docs).collect()
     assert [r.mix_position for r in mixed] == sorted(r.mix_position for r in mixed)
@@ -300,18 +337,53 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert decontaminate.without_leaks(docs, benchmark.limit(0)).count() == 6
 
 
+def table_edits(pattern, text):
+    """Least edits between a pattern and any part of a text, from the whole distance table."""
+    column = list(range(len(pattern) + 1))
+    best = len(pattern)
+    for c in text:
+        new = [0]
+        for i, p in enumerate(pattern):
+            new.append(min(column[i] + (p != c), column[i + 1] + 1, new[i] + 1))
+        column = new
+        best = min(best, column[-1])
+    return best
+
+
+def test_found_items_match_comparing_all_items_with_all_texts():
+    rng = random.Random(14)
+    say = lambda n: " ".join(rng.choice(["ab", "ba", "abba", "b", "aab"]) for _ in range(n))
+    for _ in range(60):
+        items = [(i, say(rng.randint(1, 14))) for i in range(4)]
+        text = list(f"{say(6)} {rng.choice(items)[1]} {say(6)}")
+        for _ in range(rng.randint(0, 3)):
+            text[rng.randrange(len(text))] = rng.choice("ab ")
+        text = decontaminate.plain("".join(text))
+        edits = [(i, table_edits(f" {item} ", f" {text} ")) for i, item in items]
+        near = [(i, e) for (i, e), (_, item) in zip(edits, items) if e <= len(item) // decontaminate.EDIT_SHARE]
+        assert decontaminate.ItemMatcher(items).find(text) == near
+
+
+def test_a_benchmark_in_blocks_finds_the_same_items(spark, monkeypatch):
+    rng = random.Random(15)
+    items = [(i, prose(rng, 12)) for i in range(12)]
+    rows = [(i, " ".join([prose(rng, 5), *(t for _, t in rng.sample(items, i % 4)), prose(rng, 5)]), "x") for i in range(30)]
+    rows += [rows[3], (90, None, "x"), (91, "", "x"), (92, rows[2][1], "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    key = lambda r: (r.doc_id, r.found, sorted(r.leaks))
+    whole = decontaminate.with_leaks(docs, benchmark)
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 300)
+    blocks = decontaminate.with_leaks(docs, benchmark)
+    assert blocks.columns == whole.columns == ["doc_id", "text", "found", "leaks"]
+    assert sorted(map(key, blocks.collect())) == sorted(map(key, whole.collect()))
+
+
 def test_bit_parallel_edits_match_the_distance_table():
     rng = random.Random(4)
     for _ in range(200):
         pattern, text = ("".join(rng.choice("abc") for _ in range(rng.randint(1, n))) for n in (9, 30))
-        column = list(range(len(pattern) + 1))
-        best = len(pattern)
-        for c in text:
-            new = [0]
-            for i, p in enumerate(pattern):
-                new.append(min(column[i] + (p != c), column[i + 1] + 1, new[i] + 1))
-            column = new
-            best = min(best, column[-1])
+        best = table_edits(pattern, text)
         masks = {c: sum(1 << i for i, p in enumerate(pattern) if p == c) for c in set(pattern)}
         assert decontaminate.least_edits(masks, len(pattern), text) == best
 

@@ -126,10 +126,11 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", le
     """``docs`` with a column ``leaks_col``: the benchmark items inside each text, and their edits.
 
     The benchmark goes to the executors in blocks of at most about
-    ``BLOCK_CHARS`` characters; usually there is one. Items with a null or
-    wordless text match nothing, and equal items are each reported. A null or
-    empty document text holds no item. All columns stay; a table that has a
-    ``leaks_col`` already is refused.
+    ``BLOCK_CHARS`` characters; usually there is one. With more, each block
+    reads the texts and keeps only what it finds, and the findings are joined
+    to the rows at the end. Items with a null or wordless text match nothing,
+    and equal items are each reported. A null or empty document text holds no
+    item. All columns stay; a table that has a ``leaks_col`` already is refused.
     """
     if leaks_col in docs.columns:
         raise ValueError(f"The table has a column {leaks_col} already; choose another leaks_col.")
@@ -137,16 +138,26 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", le
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_CHARS) or 1
-    out = docs.withColumn(leaks_col, F.expr(f"CAST(array() AS {LEAKS})"))
-    for block in range(blocks):
+    text = F.col(text_col).cast("string")
+
+    def block_leaks(block: int) -> Column:
         own = items.where(F.expr(f"pmod(xxhash64(item_id, text), {blocks}) = {block}")).distinct().collect()
-        sent = spark.sparkContext.broadcast([(i, p) for i, t in own if (p := plain(t))])
-        out = out.withColumn(leaks_col, F.concat(leaks_col, _leaks(sent, F.col(text_col).cast("string"))))
-        if block + 1 < blocks:
-            # Ends this block's work before the next automaton is built.
-            checkpoint_root(spark)
-            out = out.checkpoint()
-    return out
+        return _leaks(spark.sparkContext.broadcast([(i, p) for i, t in own if (p := plain(t))]), text)
+
+    if blocks == 1:
+        return docs.withColumn(leaks_col, block_leaks(0))
+    # Equal texts hold the same items, so a digest of the text stands for its rows.
+    digest = F.sha2(text, 256)
+    found = None
+    checkpoint_root(spark)
+    for block in range(blocks):
+        hits = docs.select(digest.alias("digest"), block_leaks(block).alias("found")).where("size(found) > 0")
+        # Ends this block's work before the next automaton is built.
+        hits = hits.dropDuplicates(["digest"]).checkpoint()
+        found = hits if found is None else found.union(hits)
+    found = found.groupBy("digest").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("digest")).join(found, "digest", "left")
+    return rows.select("row.*", F.coalesce("found", F.expr(f"CAST(array() AS {LEAKS})")).alias(leaks_col))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
