@@ -119,7 +119,8 @@ def _leaks(items: Broadcast, text: Column) -> Column:
         matcher = _matcher(items)
         return pd.Series([[{"item_id": i, "edits": e} for i, e in matcher.find(plain(t))] for t in texts], dtype=object)
 
-    return leaks(text)
+    # Spark would search each text again for every filter on the result; it never repeats a nondeterministic function.
+    return leaks.asNondeterministic()(text)
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", leaks_col: str = "leaks") -> DataFrame:
