@@ -6,6 +6,10 @@ their counts, so a default value that a tenth of all rows hold is one row.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,11 +106,47 @@ def feature_drift(trial: DataFrame, requests: DataFrame, features=FEATURES) -> D
     )
 
 
+#: Low bits of a double without which values count together in the first of two passes.
+COARSE_BITS = 42
+
+
+def _value_counts(rows: DataFrame, features, whole: dict[str, list[float]]) -> DataFrame:
+    """``(feature, value, size)`` of the finite values, rounded towards zero to about three digits unless they round to one of ``whole``."""
+    features = list(features)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = []
+            for f in features:
+                value = batch[f].to_numpy("f8", na_value=np.nan)
+                value = value[np.isfinite(value)] + 0.0
+                coarse = (value.view("i8") >> COARSE_BITS << COARSE_BITS).view("f8")
+                found, size = np.unique(np.where(np.isin(coarse, whole.get(f, [])), value, coarse), return_counts=True)
+                counts.append((np.full(len(found), f, "O"), found, size))
+            yield pd.DataFrame(dict(zip(("feature", "value", "size"), map(np.concatenate, zip(*counts)))))
+
+    counts = rows.select(*[F.col(q(f)).cast("double").alias(f) for f in features]).mapInPandas(count, "feature string, value double, size long")
+    return counts.groupBy("feature", "value").agg(F.sum("size").alias("size"))
+
+
+def _by_rank(rows: DataFrame, features, find: str) -> list:
+    """What the query ``find`` picks by rank from the running counts of the features' exact values.
+
+    Rounding keeps the order, so the rounded values show where the wanted
+    ones lie. Only values there are then told apart, and the sorted table
+    stays small.
+    """
+    whole: dict[str, list[float]] = {}
+    for r in run(grouped_running(_value_counts(rows, features, whole), ["feature"], [F.col("value").asc()], ("size",)), find).collect():
+        whole.setdefault(r.feature, []).append(r.value)
+    return run(grouped_running(_value_counts(rows, features, whole), ["feature"], [F.col("value").asc()], ("size",)), find).collect()
+
+
 def feature_deciles(rows: DataFrame, features=FEATURES) -> dict[str, list[float]]:
     """The exact deciles of each feature's finite values, ascending and each once: at most nine numbers a feature."""
-    counts = _values(rows, features, "1 AS size").groupBy("feature", "value").agg(F.sum("size").alias("size"))
-    found = run(
-        grouped_running(counts, ["feature"], [F.col("value").asc()], ("size",)),
+    found = _by_rank(
+        rows,
+        features,
         """
         WITH totals AS (SELECT feature, max(cum_size) AS all_size FROM {t} GROUP BY feature)
         SELECT c.feature, value FROM {t} c JOIN totals s ON c.feature = s.feature
@@ -114,23 +154,24 @@ def feature_deciles(rows: DataFrame, features=FEATURES) -> dict[str, list[float]
         """,
     )
     deciles: dict[str, list[float]] = {f: [] for f in features}
-    for feature, value in found.collect():
+    for feature, value in found:
         deciles[feature].append(value)
     return {f: sorted(values) for f, values in deciles.items()}
 
 
 def feature_medians(rows: DataFrame, features=FEATURES) -> dict[str, tuple[float, float]]:
     """The lower median of each feature's finite values, and the share of them at or below it; features without any are left out."""
-    counts = _values(rows, features, "1 AS size").groupBy("feature", "value").agg(F.sum("size").alias("size"))
-    found = run(
-        grouped_running(counts, ["feature"], [F.col("value").asc()], ("size",)),
+    found = _by_rank(
+        rows,
+        features,
         """
         WITH totals AS (SELECT feature, max(cum_size) AS all_size FROM {t} GROUP BY feature)
-        SELECT c.feature, min(struct(value, cum_size / all_size AS share)) AS m FROM {t} c JOIN totals s ON c.feature = s.feature
-        WHERE 2 * cum_size >= all_size GROUP BY c.feature
+        SELECT feature, m.value, m.share FROM (
+          SELECT c.feature, min(struct(value, cum_size / all_size AS share)) AS m FROM {t} c JOIN totals s ON c.feature = s.feature
+          WHERE 2 * cum_size >= all_size GROUP BY c.feature)
         """,
     )
-    medians = {r.feature: (r.m.value, r.m.share) for r in found.collect()}
+    medians = {r.feature: (r.value, r.share) for r in found}
     return {f: medians[f] for f in features if f in medians}
 
 
