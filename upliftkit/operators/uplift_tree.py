@@ -2,14 +2,18 @@
 
 The candidate thresholds are each feature's deciles, so a row's features
 become a dozen small numbers. Each level of the tree is then one
-aggregation: the counts of every node, feature and tenth. They do not grow
-with the table, and the best splits follow from them on the driver.
+aggregation: the counts of every node, feature and tenth, added up in each
+task first. They do not grow with the table, and the best splits follow from
+them on the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from upliftkit.functions.sql import finite, q, run
@@ -51,6 +55,31 @@ def best_split(tenths: dict[int, dict[int, Counts]], thresholds: list[list[float
     return best and best[1:]
 
 
+def _level_counts(rows: DataFrame, thresholds: list[list[float]], splits: dict[int, tuple[int, int]], level: int) -> DataFrame:
+    """``(node, feature, tenth, nt, nc, yt, yc)`` for the nodes of a level, from rows of ``t``, ``y`` and the features ``_0``, ``_1``, ..."""
+    shape = 2**level, len(thresholds), 1 + max(map(len, thresholds))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((5, *shape), "i8")
+        for rows in batches:
+            tenths = [np.searchsorted(cuts, rows[f"_{i}"].to_numpy("f8")) for i, cuts in enumerate(thresholds)]
+            node = np.ones(len(rows), "i8")
+            for n, (f, place) in sorted(splits.items()):
+                node = np.where(node == n, 2 * n + (tenths[f] > place), node)
+            here, t, y = node >= shape[0], rows["t"].to_numpy(), rows["y"].to_numpy()
+            for sums, who in zip(total, (here, here & (t == 1), here & (t == 0), here & (t == 1) & (y == 1), here & (t == 0) & (y == 1))):
+                at = np.flatnonzero(who)
+                start = (node[at] - shape[0]) * shape[2]
+                for f, tenth in enumerate(tenths):
+                    sums[:, f] += np.bincount(start + tenth[at], minlength=shape[0] * shape[2]).reshape(shape[0], shape[2])
+        node, feature, tenth = np.nonzero(total[0])
+        counts = dict(zip(("nt", "nc", "yt", "yc"), total[1:, node, feature, tenth]))
+        yield pd.DataFrame({"node": node + shape[0], "feature": feature, "tenth": tenth, **counts})
+
+    found = rows.mapInPandas(count, "node int, feature int, tenth int, nt long, nc long, yt long, yc long")
+    return found.groupBy("node", "feature", "tenth").sum("nt", "nc", "yt", "yc")
+
+
 def uplift_tree(trial: DataFrame, depth: int = DEPTH, least_share: float = LEAST_SHARE, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """``(node, feature, threshold, users, uplift)`` of every node of the tree.
 
@@ -65,23 +94,14 @@ def uplift_tree(trial: DataFrame, depth: int = DEPTH, least_share: float = LEAST
     valid = trial.where(" AND ".join(finite(q(f)) for f in features))
     deciles = feature_deciles(valid, features)
     thresholds = [deciles[f] for f in features]
-    tenth = ", ".join(
-        "CAST(" + (" + ".join(f"IF({q(f)} > {v!r}D, 1, 0)" for v in cuts) or "0") + " AS TINYINT)" for f, cuts in zip(features, thresholds)
-    )
     t, y = q(roles.treatment), q(roles.label)
-    rows = run(valid, f"SELECT {t} AS t, {y} AS y, array({tenth}) AS tenths FROM {{t}}")
+    rows = run(valid, f"SELECT {t} AS t, {y} AS y, {', '.join(f'CAST({q(f)} AS DOUBLE) AS _{i}' for i, f in enumerate(features))} FROM {{t}}")
 
-    found, node, least = {}, "1", (0.0, 0.0)
+    found, least = {}, (0.0, 0.0)
     splits: dict[int, tuple[int, int]] = {}
     for level in range(depth + 1):
         counts: dict[int, dict[int, dict[int, Counts]]] = {}
-        sums = run(
-            rows,
-            f"""SELECT node, feature, tenth, count_if(t = 1), count_if(t = 0), count_if(t = 1 AND y = 1), count_if(t = 0 AND y = 1)
-                FROM (SELECT {node} AS node, posexplode(tenths) AS (feature, tenth), t, y FROM {{t}})
-                WHERE node >= {2**level} GROUP BY node, feature, tenth""",
-        )
-        for n, feature, tenth_of, *own in sums.collect():
+        for n, feature, tenth_of, *own in _level_counts(rows, thresholds, splits, level).collect():
             counts.setdefault(n, {}).setdefault(feature, {})[tenth_of] = tuple(own)
         for n, by_feature in counts.items():
             total = tuple(map(sum, zip(*by_feature[0].values())))
@@ -90,10 +110,8 @@ def uplift_tree(trial: DataFrame, depth: int = DEPTH, least_share: float = LEAST
                 least = least_share * total[0], least_share * total[1]
             if level < depth and (split := best_split(by_feature, thresholds, least)):
                 splits[n] = split
-        moves = " ".join(f"WHEN {n} THEN {2 * n} + IF(tenths[{f}] > {place}, 1, 0)" for n, (f, place) in splits.items() if n >= 2**level)
-        if not moves:
+        if not any(n >= 2**level for n in splits):
             break
-        node = f"CASE {node} {moves} ELSE 0 END"
     out = []
     for n, (nt, nc, yt, yc) in sorted(found.items()):
         feature, place = splits.get(n, (None, None))
