@@ -133,3 +133,15 @@ def test_test_groups_are_stable_and_independent(spark):
         assert 0.45 < len(own) / 4000 < 0.55
         assert 0.45 < sum(two[i].test_group == "policy" for i in own) / len(own) < 0.55
     assert all(r.show_ad == (r.test_group == "treat all" or i % 7 / 7 > 0.5) for i, r in one.items())
+
+
+def test_left_out_groups_are_counted_where_the_users_are(spark, users):
+    scored = spark.createDataFrame(users).selectExpr("unit_id", "treatment", "conversion", "IF(unit_id % 2 = 0, 'a', 'b') AS model_tag", "f0 AS score", "0.5D AS p_treated", "0.5D AS p_control")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = campaigns.qini_uncertainty(scored)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    users_by_group = next(i for i, line in enumerate(plan) if "posexplode" in line)
+    assert "BroadcastHashJoin" in next(line for line in reversed(plan[:users_by_group]) if "Join" in line)

@@ -167,7 +167,8 @@ def qini_uncertainty(scored: DataFrame) -> DataFrame:
     by the number of users. Its standard error comes from leaving out each of
     ``ERROR_GROUPS`` groups of users in turn (a jackknife). The holdout is
     ordered once: a user's rank without a group is the full rank less the
-    group's users up to there.
+    group's users up to there. The sizes, one row for each model
+    version, go to every task: the few versions cannot spread the users' rows.
     """
     groups = range(ERROR_GROUPS)
     members = ", ".join(f"IF(pmod(unit_id, {ERROR_GROUPS}) = {g}, 1, 0) AS g{g}" for g in groups)
@@ -182,7 +183,7 @@ def qini_uncertainty(scored: DataFrame) -> DataFrame:
                  posexplode(transform(array({', '.join(f'cum_g{g}' for g in groups)}, 0L), x -> rank - x)) AS (left_out, place)
           FROM {{t}}
         ), tenths AS (
-          SELECT p.model_tag, left_out, n - out[left_out] AS n, out[left_out] > 0 AS has_rows,
+          SELECT /*+ BROADCAST(s) */ p.model_tag, left_out, n - out[left_out] AS n, out[left_out] > 0 AS has_rows,
                  greatest(1, (10 * (place - 1) + n - out[left_out] - 2) div greatest(1, n - out[left_out] - 1)) AS tenth,
                  treatment, conversion
           FROM placed p JOIN {{sizes}} s ON p.model_tag = s.model_tag WHERE own <> left_out
