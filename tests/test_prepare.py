@@ -87,3 +87,32 @@ def test_quotas_are_exact_at_any_size():
     assert split_quotas({0: 970_000_000_001, 1: 30_000_000_002}, 0.2) == {0: 194_000_000_001, 1: 6_000_000_000}
     assert split_quotas({0: 3, 1: 3}, 0.5) == {0: 1, 1: 2}
     assert split_quotas({}, 0.2) == {}
+
+
+def test_split_takes_the_smallest_keys_in_few_jobs(spark, monkeypatch):
+    # Made-up ids: some repeat, one is missing.
+    ids = [None, *range(400), *[7] * 30]
+    df = spark.createDataFrame([(u, int(i % 9 == 0)) for i, u in enumerate(ids)], "unit_id long, conversion int").repartition(3)
+    spark.sparkContext.setJobGroup("split", "split")
+    prepare.stratified_split(df)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("split")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 8
+    keyed = df.select("conversion", "unit_id", prepare.split_key("unit_id", 42).alias("_h"))
+    quotas = {r.conversion: (r["count"], r["count"] // 4) for r in df.groupBy("conversion").count().collect()}
+    rows = sorted(keyed.collect(), key=lambda r: (r._h, r.unit_id is not None, r.unit_id or 0))
+    want = {c: [(r._h, r.unit_id) for r in rows if r.conversion == c][n - 1] for c, (_, n) in quotas.items()}
+    for keys in (10_000, 5):
+        monkeypatch.setattr(prepare, "ORDERED_KEYS", keys)
+        assert prepare.class_thresholds(keyed, "conversion", "unit_id", quotas) == want
+
+
+def test_weights_leave_users_where_they_are(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        users = spark.range(400, numPartitions=8).selectExpr("id AS unit_id", "1 AS treatment", "CAST(id % 50 = 0 AS INT) AS conversion")
+        parts = prepare.balanced_weights(users).groupBy(F.spark_partition_id()).count().collect()
+        assert sorted(r["count"] for r in parts) == [50] * 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
