@@ -107,6 +107,17 @@ def test_split_takes_the_smallest_keys_in_few_jobs(spark, monkeypatch):
         assert prepare.class_thresholds(keyed, "conversion", "unit_id", quotas) == want
 
 
+def test_split_counts_classes_and_hashes_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "ORDERED_KEYS", 100)
+    df = spark.range(3000).selectExpr("id AS unit_id", "CAST(id % 9 = 0 AS INT) AS conversion")
+    spark.sparkContext.setJobGroup("one-pass split", "split")
+    split = prepare.stratified_split(df)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one-pass split")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 4
+    assert split.where("split = 'test'").count() == 600
+
+
 def test_weights_leave_users_where_they_are(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

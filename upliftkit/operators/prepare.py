@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from fractions import Fraction
 from functools import reduce
 
@@ -88,13 +89,19 @@ def split_key(unit_id: str, seed: int) -> Column:
     return F.shiftright(F.xxhash64(F.lit(seed), F.col(unit_id)), 11)
 
 
-def class_thresholds(keyed: DataFrame, label: str, unit_id: str, quotas: dict) -> dict:
+def count_parts(keyed: DataFrame, label: str, bits: int) -> list:
+    """Rows of each label value by ``_part``, the hash without its last ``bits`` bits."""
+    return keyed.groupBy(label, F.shiftright("_h", bits).alias("_part")).count().collect()
+
+
+def class_thresholds(keyed: DataFrame, label: str, unit_id: str, quotas: dict, counted: list | None = None) -> dict:
     """For each label value, the largest ``(_h, unit_id)`` key among its ``quota`` smallest.
 
     Exact selection without sorting the table: rows are counted by the leading
     bits of the hash, which leaves a narrow range of hashes for each class, and
     again within that range while it holds many rows. Only the keys of the last
-    ranges are put in order. ``quotas`` are ``{label: (rows, quota)}``; returns
+    ranges are put in order. ``quotas`` are ``{label: (rows, quota)}``, and
+    ``counted`` the rows by leading bits if they were counted already. Returns
     ``{label: (h, unit_id)}``, where a class with quota 0 is absent.
     """
     # The first and last hash of each class's range, the rows in it, and the wanted key's place among them.
@@ -109,7 +116,7 @@ def class_thresholds(keyed: DataFrame, label: str, unit_id: str, quotas: dict) -
     bits = HASH_BITS
     while bits and (wide := [c for c in ranges if ranges[c][2] > ORDERED_KEYS]):
         bits = max(0, bits - COUNTED_BITS)
-        counted = keyed.where(within(wide)).groupBy(label, F.shiftright("_h", bits).alias("_part")).count().collect()
+        counted = counted or count_parts(keyed.where(within(wide)), label, bits)
         for c in wide:
             place = ranges[c][3]
             for part, n in sorted((r["_part"], r["count"]) for r in counted if r[label] == c):
@@ -117,6 +124,7 @@ def class_thresholds(keyed: DataFrame, label: str, unit_id: str, quotas: dict) -
                     ranges[c] = part << bits, ((part + 1) << bits) - 1, n, place
                     break
                 place -= n
+        counted = None
     keys = keyed.where(within(ranges)).groupBy(label, "_h", unit_id).count().collect()
     cuts = {}
     for c, (*_, place) in ranges.items():
@@ -146,9 +154,14 @@ def stratified_split(
     """
     label, uid = roles.label, roles.unit_id
     keyed = df.select(uid, label, *keep, split_key(uid, seed).alias("_h"))
-    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    keys = keyed.select(uid, label, "_h")
+    # One pass counts the classes and the leading bits of their hashes.
+    counted = count_parts(keys, label, HASH_BITS - COUNTED_BITS)
+    counts = Counter()
+    for r in counted:
+        counts[r[label]] += r["count"]
     quotas = {c: (counts[c], quota) for c, quota in split_quotas(counts, test_share).items()}
-    cuts = class_thresholds(keyed.select(uid, label, "_h"), label, uid, quotas)
+    cuts = class_thresholds(keys, label, uid, quotas, counted)
     key = F.struct(F.col("_h"), F.col(uid))
     is_test = F.lit(False)
     for c, (h, u) in cuts.items():
