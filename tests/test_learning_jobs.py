@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,27 @@ def test_half_written_bundle_is_trained_anew(spark, folder, monkeypatch):
     assert predict_arms(bundle, learning.tables.trial(spark, folder)).where("p_treated IS NOT NULL").count() == 1498
 
 
+def test_model_is_saved_while_test_users_are_scored(spark, folder, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    for name in ("save_bundle", "predict_both"):
+        monkeypatch.setattr(learning, name, lambda *a, step=getattr(learning, name), **b: (both.wait(), step(*a, **b))[1])
+    assert learning.train_to(spark, learning.tables.trial(spark, folder), str(tmp_path), FASTER).count() == 2
+
+
+def test_training_without_its_summary_is_done_anew(spark, folder, monkeypatch):
+    def interrupted(path):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(learning, "mark_complete", interrupted)
+    with pytest.raises(KeyboardInterrupt):
+        learning.trained_bundle(spark, folder, FASTER)
+    monkeypatch.undo()
+    calls, train = [], learning.train_to
+    monkeypatch.setattr(learning, "train_to", lambda *a: calls.append(1) or train(*a))
+    base, _ = learning.trained_bundle(spark, folder, FASTER)
+    assert calls == [1] and spark.read.parquet(f"{base}/{learning.SUMMARY}").count() == 2
+
+
 def test_model_copy_scores_like_the_original(spark, folder, monkeypatch):
     monkeypatch.setattr(learning.trained_bundle, "__defaults__", (FAST,))
     _, bundle = learning.trained_bundle(spark, folder)
