@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import threading
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +100,14 @@ def test_model_is_saved_while_test_users_are_scored(spark, folder, tmp_path, mon
     assert learning.train_to(spark, learning.tables.trial(spark, folder), str(tmp_path), FASTER).count() == 2
 
 
+def test_saved_model_is_loaded_while_test_users_are_ranked(spark, folder, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    for name in ("load_bundle", "auc_by_arm"):
+        monkeypatch.setattr(learning, name, lambda *a, step=getattr(learning, name): (both.wait(), step(*a))[1])
+    base, bundle = learning.trained_bundle(spark, folder, replace(FASTER, max_trees=1))
+    assert len(bundle.stages) == 3 and spark.read.parquet(f"{base}/{learning.SUMMARY}").where("auc > 0 AND trees_kept = 1").count() == 2
+
+
 def test_training_without_its_summary_is_done_anew(spark, folder, monkeypatch):
     def interrupted(path):
         raise KeyboardInterrupt
